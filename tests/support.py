@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import re
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -114,6 +115,27 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def without_broadcasts(spark: SparkSession):
+    """Plan joins as they would be planned for large tables, and keep their tasks apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return settings_changed(spark, settings)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after the result has been computed and adapted."""
     result.collect()

@@ -10,7 +10,11 @@ from pathlib import Path
 STATEMENTS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def expand(statement: str) -> str:
+    """A statement with the others that it names written out."""
+    return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{equivalent_sql(included[1])})", statement)
+
+
 def equivalent_sql(name: str) -> str:
     """One self-contained statement over views that are named like the tables."""
-    text = STATEMENTS[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{equivalent_sql(included[1])})", text)
+    return expand(STATEMENTS[name].read_text(encoding="utf-8"))

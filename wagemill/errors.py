@@ -27,3 +27,7 @@ class UnloadableRowsError(WagemillError):
 
 class ConstraintError(WagemillError):
     """Tables break a key, not-null or foreign key rule."""
+
+
+class ConvergenceError(WagemillError):
+    """A model did not reach the accuracy that it promises."""

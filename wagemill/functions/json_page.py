@@ -7,36 +7,42 @@ PAGE_SIZE = 1000
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
-_FLAT_OBJECTS = rf'^\[(?:\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}},?+)*+\]\z'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})'
+_FLAT_OBJECTS = rf'^\[(?:\{{(?:{_STRING}|[^"{{}}\[\]])*+\}},?+)*+\]\z'
 
+_PAGE = "struct<value: array<map<string, string>>>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ENVELOPE = "page struct<value: array<struct<unread: string>>>, closed boolean, corrupt string"
 
 
-def record_count(http_status: Column, body: Column) -> Column:
-    """The number of records on a sound page; null for any other response.
+def record_keys(http_status: Column, body: Column) -> Column:
+    """The keys of each record on a sound page, in the order written; null for any other response.
 
     A page is sound if its status is 200 and its body is a JSON object whose `value` is absent, null
     or a list of at most `PAGE_SIZE` flat objects.
     """
     # Spark ignores whatever follows a JSON value. Inside an envelope, such text is a syntax error.
-    envelope = F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}')), _ENVELOPE, _STRICT)
+    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
+    envelope = F.from_json(wrapped, f"page {_PAGE}, closed boolean, corrupt string", _STRICT)
 
-    def count(parsed: Column) -> Column:
-        records = parsed.page.value
+    def keys_if_sound(parsed: Column) -> Column:
+        records = F.coalesce(parsed.page.value, F.array())
         is_object = parsed.corrupt.isNull() & parsed.closed & parsed.page.isNotNull()
-        is_flat = F.get_json_object(body, "$.value").rlike(_FLAT_OBJECTS)
-        return F.when(is_object & records.isNull(), 0).when(
-            is_object & (F.size(records) <= PAGE_SIZE) & is_flat, F.size(records)
-        )
+        is_flat = ~F.exists(records, _may_be_nested) | F.get_json_object(body, "$.value").rlike(_FLAT_OBJECTS)
+        return F.when(is_object & (F.size(records) <= PAGE_SIZE) & is_flat, F.transform(records, F.map_keys))
 
     # Passing the envelope through a lambda parses it once, however many of its fields are read.
-    return F.when(http_status == 200, F.transform(F.array(envelope), count)[0])
+    return F.when(http_status == 200, F.transform(F.array(envelope), keys_if_sound)[0])
+
+
+def _may_be_nested(record: Column) -> Column:
+    """Spark reads a nested value as its JSON text, so only such text makes a second look at the body necessary."""
+    return record.isNull() | F.exists(
+        F.map_values(record), lambda text: text.isNotNull() & (text.startswith("{") | text.startswith("["))
+    )
 
 
 def page_records(body: Column) -> Column:
@@ -45,13 +51,4 @@ def page_records(body: Column) -> Column:
     Numbers are put in quotes first. Spark would otherwise pass them through a double and turn
     `12345678.90` into `1.23456789E7`.
     """
-    return _records(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'))
-
-
-def record_keys(body: Column) -> Column:
-    """The keys of each record of a sound page, in the order written."""
-    return F.transform(_records(body), F.map_keys)
-
-
-def _records(body: Column) -> Column:
-    return F.from_json(body, "value array<map<string, string>>").value
+    return F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), _PAGE).value

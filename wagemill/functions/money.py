@@ -12,17 +12,21 @@ from wagemill.schema import CLEAN_MONEY, FACT_BENEFITS, GROUP_TOTAL, ROW_TOTAL,
 
 STORAGE_LIMIT = 10**10
 
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"^{SPACE}*+({_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?){SPACE}*+\z"
-# Valid numbers that are zero to the cent, but whose exponent Spark's cast refuses or labours over.
-_VANISHING = rf"^{SPACE}*+(?={_DIGITS}[eE])(?:[+-]?[0.]++[eE][+-]?\d++|{_DIGITS}[eE]-\d++){SPACE}*+\z"
+# The part of a padded number that goes to the cast. Spark refuses a zero with a large exponent, and labours
+# over exponents of five digits and more, so the part ends where the rest can no longer change the cents.
+_PLAIN = r"\d++\.?+\d*+\z"
+_ZERO = rf"[+-]?(?:0++\.?0*+|\.0++)(?=[eE][+-]?\d++{SPACE}*+\z)"
+_GENERAL = rf"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,4}})?(?=\d*+{SPACE}*+\z)"
+_NUMBER = rf"^{SPACE}*+({_PLAIN}|{_ZERO}|{_GENERAL})"
 
 
 def parse_number(text: Column) -> Column:
-    """Read a number, ignoring commas and padding, to cents (half away from zero). Other text is null."""
-    bare = F.replace(text, F.lit(","))
-    number = F.nullif(F.regexp_extract(bare, _NUMBER, 1), F.lit("")).try_cast(CLEAN_MONEY)
-    return F.coalesce(number, F.when(bare.rlike(_VANISHING), 0))
+    """Read a number, ignoring commas and padding, to cents (half away from zero). Other text is null.
+
+    It is one match and one cast on purpose: the code for ten amounts must fit a method that the JVM compiles.
+    """
+    number = F.regexp_extract(F.replace(text, F.lit(",")), _NUMBER, 1)
+    return F.nullif(number, F.lit("")).try_cast(CLEAN_MONEY)
 
 
 def parse_money(text: Column) -> Column:

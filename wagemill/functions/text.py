@@ -40,7 +40,7 @@ def strip(text: Column) -> Column:
 
 def is_missing(text: Column) -> Column:
     """Whether a raw field is null or, exactly as written, a missing marker."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | (F.find_in_set(text, F.lit(",".join(MISSING_MARKERS))) > 0)
 
 
 def null_if_missing(text: Column) -> Column:

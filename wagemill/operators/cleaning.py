@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero, parse_money
 from wagemill.functions.text import null_if_missing, or_empty, strip, title_case
+from wagemill.operators.frames import computed_once
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,7 +28,8 @@ def _text_columns(records: DataFrame) -> list[str]:
 
 def parse_amounts(records: DataFrame) -> DataFrame:
     """Turn the amounts that are still text into exact money; unreadable text becomes null."""
-    return _rewrite(records, [name for name in _text_columns(records) if name in CLEAN_AMOUNTS], parse_money)
+    amounts = [column for column in _text_columns(records) if column in CLEAN_AMOUNTS]
+    return computed_once(_rewrite(records, amounts, parse_money))
 
 
 def zero_missing_amounts(records: DataFrame) -> DataFrame:

@@ -1,51 +1,56 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.frames import checkpoint_and_measure
-from wagemill.operators.skew import salt, with_group_figures
+from wagemill.operators.frames import checkpoint, checkpoint_and_measure
+from wagemill.operators.skew import lookup, salt, with_group_figures
+
+
+def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops, direction or repeats, each with a salt, and their number."""
+    pairs = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs, size = checkpoint_and_measure(pairs.withColumn("_salt", salt("a", "b")), F.count("*").alias("edges"))
+    return pairs, size["edges"]
 
 
-def _choose_parents(ends: DataFrame, level: int) -> DataFrame:
+def _choose_parents(edges: DataFrame, level: int) -> DataFrame:
     """Each node's `parent`: whichever of itself and its neighbours comes first in this level's order."""
 
-    def ordered(node: str):
+    def ordered(node: str) -> Column:
         # Links usually point at a group's lowest id, so the first level follows the ids themselves.
-        return F.struct((F.xxhash64(node, F.lit(level)) if level else F.col(node)).alias("place"), F.col(node).alias("id"))
+        place = F.xxhash64(node, F.lit(level)) if level else F.col(node)
+        return F.struct(place.alias("place"), F.col(node).alias("id"))
 
-    return ends.groupBy("node").agg(
-        F.least(F.min(ordered("other")), ordered("node")).id.alias("parent"),
-        F.collect_set("_salt").alias("salts"),
-    )
+    ends = edges.select(F.expr("stack(2, a, b, b, a) AS (node, other)"), "_salt")
+    parent = F.least(F.min(ordered("other")), ordered("node"))["id"]
+    return checkpoint(ends.groupBy("node").agg(parent.alias("parent"), F.collect_set("_salt").alias("salts")))
+
+
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their parents. Joining on the salt spreads a hub over many tasks."""
+    salted = parents.select("node", "parent", F.explode_outer("salts").alias("_salt"))
+    for end in "ab":
+        edges = edges.join(salted.withColumnRenamed("node", end), [end, "_salt"])
+        edges = edges.withColumn(end, F.col("parent")).drop("parent")
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of an edge list with columns `a` and `b`: its `component` (lowest node) and that one's `size`.
+    """For each `node` on an edge from `a` to another node `b`: its `component` (lowest node) and that one's `size`.
 
     Each level merges the nodes that choose the same parent. The order changes from level to level, so
     even a long chain shrinks by a constant factor each time, and finished components drop out.
     """
+    edges, remaining = _simple_graph(edges)
     levels = []
-    for level in count():
-        pairs = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, size = checkpoint_and_measure(pairs.distinct().withColumn("_salt", salt("a", "b")), F.count("*").alias("edges"))
-        if levels and not size["edges"]:
-            break
-        ends = edges.select(F.expr("stack(2, a, b, b, a) AS (node, other)"), "_salt")
-        parents = _choose_parents(ends, level)
-        levels.append(parents.drop("salts"))
-        # A parent is listed under each salt of its node's edges, which spreads a hub over many tasks.
-        salted = parents.select("node", "parent", F.explode_outer("salts").alias("_salt"))
-        for end in "ab":
-            edges = edges.join(salted.withColumnRenamed("node", end), [end, "_salt"])
-            edges = edges.withColumn(end, F.col("parent")).drop("parent")
-
-    roots = levels.pop()
+    while remaining or not levels:
+        levels.append(_choose_parents(edges, len(levels)))
+        edges, remaining = _simple_graph(_contract(edges, levels[-1]))
+
+    roots = levels.pop().select("node", "parent")
     for parents in reversed(levels):
-        followed = parents.join(roots.toDF("parent", "root"), "parent", "left")
+        followed = lookup(parents, roots.toDF("parent", "root"), ["parent"], spread_by="node")
         roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    figures = {"component": (F.min, F.col("node")), "size": (F.sum, F.lit(1))}
-    return with_group_figures(roots, ["parent"], spread_by="node", **figures).drop("parent")
+    figures = {"component": (F.min, "node"), "size": (F.sum, F.lit(1))}
+    return with_group_figures(checkpoint(roots), ["parent"], spread_by="node", **figures).drop("parent")

@@ -29,18 +29,24 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(texts, F.lit(24 * len(rows.columns)))), F.lit(0)).alias("bytes")
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Checkpoint one side of a join and measure it. Past the limit it joins through a shuffle instead."""
+def broadcast_within(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark one side of a join for broadcast if its size allows. Past the limit it joins through a shuffle."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint one side of a join and measure it, so that a small one spares the other side its shuffle."""
     rows, size = checkpoint_and_measure(rows, size_in_bytes(rows))
-    return F.broadcast(rows) if size["bytes"] <= limit_bytes else rows
+    return broadcast_within(rows, size["bytes"])
 
 
-def computed_once(*columns: Column | str) -> Column:
-    """Select costly columns so that a later filter reads their values instead of computing them again.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator that fences off the costly columns before it.
 
-    Catalyst copies a projection's expressions into every filter it pushes down, but not a generator's.
+    Catalyst then cannot copy their expressions into later filters, and their generated code gets a method
+    of its own. Fused with later steps it would outgrow the size up to which the JVM compiles a method.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagemill.session import shuffle_tasks
+
 
 def _signatures(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     """Per text and position: hashes of the text `whole`, with that letter `masked`, and with it `deleted`.
@@ -13,7 +15,7 @@ def _signatures(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFr
     from running XORs, so the work grows only linearly with the length of a text.
     """
     place = F.col("place")
-    letters = spellings.repartition("spelling").select(
+    letters = spellings.repartition(shuffle_tasks(spellings.sparkSession), "spelling").select(
         "spelling", F.xxhash64(*block).alias("block"), F.posexplode(F.split(text, "")).alias("place", "letter")
     )
     here, one_back = F.xxhash64("letter", place), F.xxhash64("letter", place - 1)
@@ -38,17 +40,20 @@ def one_edit_pairs(spellings: DataFrame, text: str, block: Sequence[str]) -> Dat
     """The pairs `a`, `b` of `spelling` ids in one block whose texts differ by exactly one code point.
 
     Texts must be non-empty and distinct within a block. Two texts share a signature only if they are one
-    edit apart, so the joins produce no more than the answer, however large a block is. The edit distance
-    is taken at the end only to rule out a collision of hashes.
+    edit apart, so the joins produce no more than the answer, however large a block is. The texts themselves
+    are compared at the end only to rule out a collision of hashes.
     """
-    signatures = _signatures(spellings, text, block)
+    # Spark sizes exploded rows as it does their source, and would broadcast them without the hint.
+    signatures = _signatures(spellings, text, block).hint("merge")
 
-    def side(name: str, signature: str, of: DataFrame = signatures) -> DataFrame:
-        return of.select(F.col("spelling").alias(name), F.col(signature).alias("signature"))
+    def meeting(kind: str, partners: DataFrame, partner_kind: str) -> DataFrame:
+        edited = signatures.selectExpr("spelling AS a", "place", f"{kind} AS signature")
+        return edited.join(partners.selectExpr("spelling AS b", f"{partner_kind} AS signature"), "signature")
 
-    replaced = side("a", "masked").join(side("b", "masked"), "signature").where("a < b")
-    inserted = side("a", "deleted").join(side("b", "whole", signatures.where("place = 0")), "signature")
-    pairs = replaced.unionByName(inserted).select("a", "b").distinct()
+    replaced = meeting("masked", signatures, "masked").where("a < b")
+    shortened = meeting("deleted", signatures.where("place = 0"), "whole")
+    pairs = replaced.unionByName(shortened).groupBy("a", "b").agg(F.min("place").alias("place"))
     for end in "ab":
         pairs = pairs.join(spellings.select(F.col("spelling").alias(end), F.col(text).alias(f"text_{end}")), end)
-    return pairs.where(F.levenshtein("text_a", "text_b", 1) == 1).select("a", "b")
+    rest_a, rest_b = (F.overlay(f"text_{end}", F.lit(""), F.col("place") + 1, F.lit(1)) for end in "ab")
+    return pairs.where((rest_a == rest_b) | (rest_a == F.col("text_b"))).select("a", "b")

@@ -44,7 +44,7 @@ def lookup(
 
 
 def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **figures: tuple[Callable, Column]
+    rows: DataFrame, keys: Sequence[str], /, spread_by: str, **figures: tuple[Callable, Column | str]
 ) -> DataFrame:
     """Give each row aggregates of its group, like a window, without bringing a group to one task.
 

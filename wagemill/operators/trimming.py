@@ -7,43 +7,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import ratio
-from wagemill.operators.frames import BROADCAST_LIMIT_BYTES, checkpoint, checkpoint_and_measure, size_in_bytes
-from wagemill.operators.quantiles import boxes, inside_fences
+from wagemill.operators.frames import (
+    broadcast_if_small,
+    broadcast_within,
+    checkpoint,
+    checkpoint_and_measure,
+    size_in_bytes,
+    union_all,
+)
+from wagemill.operators.quantiles import fences, inside_fences, midpoint_position, quantile_columns
 from wagemill.operators.ranking import value_ranks
 
 
 def trim_outliers(rows: DataFrame, amount: str, group: Sequence[str]) -> DataFrame:
     """Per group, what is left once no value lies outside the fences of the remaining values.
 
-    The values are ranked once. What remains is always one stretch of those ranks, so each pass only moves
-    the two ends of a group's stretch, and nothing is sorted or shuffled again.
+    The values are ranked once. What remains is always one stretch of those ranks, `kept` long from `start`,
+    so each pass only moves its two ends, and nothing is sorted again. `rounds` counts the passes that did.
     """
     group = list(group)
     ranks = checkpoint(value_ranks(rows, amount, group))
-    stretches = ranks.groupBy(*group).agg(
-        F.min("below").alias("start"), F.sum("ties").alias("kept"), F.lit(0).alias("rounds")
-    )
-    for finished in count():
-        moving = F.count_if(F.col("rounds") == finished).alias("moving")
-        stretches, state = checkpoint_and_measure(stretches, moving, size_in_bytes(stretches))
-        per_group = F.broadcast if 2 * state["bytes"] <= BROADCAST_LIMIT_BYTES else checkpoint
-        remaining = (
-            ranks.join(per_group(stretches), group)
-            .withColumn("below", F.col("below") - F.col("start"))
-            .where((F.col("below") >= 0) & (F.col("below") < F.col("kept")))
-        )
-        if not state["moving"]:
-            return _summary(remaining, group)
-        limits = boxes(remaining.withColumn("size", F.col("kept")), group)
+    in_stretch = (F.col("below") - F.col("start")).between(0, F.col("kept") - 1)
+    renumbered = {"below": F.col("below") - F.col("start"), "size": F.col("kept")}
+    quartiles, limits = quantile_columns({"q1": 0.25, "q3": 0.75}, midpoint_position), fences()
+    ends = [F.min("below").alias("start"), F.sum("ties").alias("kept")]
+
+    stretches, settled = ranks.groupBy(*group).agg(*ends, F.lit(True).alias("moved")), []
+    for passes in count(-1):
+        stretches, state = checkpoint_and_measure(stretches, F.max("moved").alias("moved"), size_in_bytes(stretches))
+        settled.append(stretches.where("NOT moved").withColumn("rounds", F.lit(passes)))
+        if not state["moved"]:
+            return _summary(ranks.join(broadcast_if_small(union_all(settled)), group).where(in_stretch), group)
+        remaining = ranks.join(broadcast_within(stretches.where("moved"), state["bytes"]), group).where(in_stretch)
+        boxes = remaining.withColumns(renumbered).groupBy(*group, "start", "kept").agg(*quartiles).withColumns(limits)
         stretches = (
-            remaining.join(per_group(limits.select(*group, "low_fence", "high_fence")), group)
-            .where(inside_fences("value"))
+            ranks.join(broadcast_within(boxes, 2 * state["bytes"]), group)
+            .where(in_stretch & inside_fences("value"))
             .groupBy(*group)
-            .agg(
-                F.min(F.col("start") + F.col("below")).alias("start"),
-                F.sum("ties").alias("kept"),
-                (F.max("rounds") + (F.sum("ties") < F.max("kept")).cast("int")).alias("rounds"),
-            )
+            .agg(*ends, (F.sum("ties") < F.max("kept")).alias("moved"))
         )
 
 

@@ -39,7 +39,7 @@ def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     The verdict is the first that applies of `bad_year`, `bad_amount` and `overflow`, or else `ok`. Only
     `ok` rows have a year and amounts, which take their fact names. Amounts may come as text or as
-    numbers; an absent or blank one is null. `source` holds the row as it came.
+    numbers; an absent or blank one is null. `source` holds any other row as it came.
     """
     if absent := [column for column in ("src_row", *EMPLOYEE_KEY) if column not in rows.columns]:
         raise HeaderError(f"Clean rows lack the columns {', '.join(absent)}")
@@ -50,10 +50,9 @@ def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep,
         *EMPLOYEE_KEY,
         F.struct("*").alias("source"),
-        computed_once(
-            _year(rows).alias("fiscal_year"), *(money.alias(fact) for fact, (money, _) in amounts.items())
-        ),
-    )
+        _year(rows).alias("fiscal_year"),
+        *(money.alias(fact) for fact, (money, _) in amounts.items()),
+    ).transform(computed_once)
     unreadable = reduce(or_, (F.col(fact).isNull() & filled for fact, (_, filled) in amounts.items()))
     verdict = (
         F.when(F.col("fiscal_year").isNull(), "bad_year")
@@ -61,7 +60,7 @@ def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .when(is_too_large(F.greatest(*FACT_AMOUNTS)) | is_too_large(F.least(*FACT_AMOUNTS)), "overflow")
         .otherwise("ok")
     )
-    return parsed.withColumn("verdict", verdict).select(
+    return computed_once(parsed.withColumn("verdict", verdict)).select(
         "src_row",
         *keep,
         "verdict",
@@ -70,7 +69,7 @@ def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         or_empty("job_title").alias("job_title"),
         F.when(is_loadable(), F.col("fiscal_year")).alias("fiscal_year"),
         *(F.when(is_loadable(), F.col(fact).cast(STORED_MONEY)).alias(fact) for fact in FACT_AMOUNTS),
-        "source",
+        F.when(~is_loadable(), F.col("source")).alias("source"),
     )
 
 

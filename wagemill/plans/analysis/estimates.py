@@ -36,11 +36,13 @@ def stratified_sample(selected: DataFrame, size: int = 200, seed: int = 0) -> Da
     first drawn within salted shares of a department, so a large one never meets in a single task.
     """
     draw = (F.xxhash64(F.lit(seed), "fact_id"), "fact_id")
-    share = Window.partitionBy("department", salt("fact_id"))
+    share = Window.partitionBy("department", "_salt")
     department = Window.partitionBy("department")
     population = F.sum(F.when(F.col("place") == 1, F.col("share_rows"))).over(department)
     return (
-        selected.withColumns({"place": F.row_number().over(share.orderBy(*draw)), "share_rows": F.count("*").over(share)})
+        selected.withColumn("_salt", salt("fact_id"))
+        .withColumn("place", F.row_number().over(share.orderBy(*draw)))
+        .withColumn("share_rows", F.count("*").over(share))
         .where(F.col("place") <= size)
         .withColumn("weight", F.greatest(population / size, F.lit(1.0)))
         .withColumn("place", F.row_number().over(department.orderBy(*draw)))

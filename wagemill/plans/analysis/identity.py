@@ -7,6 +7,7 @@ from wagemill.operators.components import connected_components
 from wagemill.operators.frames import checkpoint
 from wagemill.operators.similarity import one_edit_pairs
 from wagemill.operators.skew import with_group_figures
+from wagemill.session import shuffle_tasks
 from wagemill.sources.tables import read_warehouse
 
 _JOB = ("department_id", "job_title_id")
@@ -25,13 +26,12 @@ def similar_names(employees: DataFrame) -> DataFrame:
     spellings = holders.where(F.col("id") == F.col("spelling"))
 
     equal = spellings.where(F.col("holders") > 1).selectExpr("spelling AS a", "spelling AS b")
-    tiles = (
+    pairs = (
         one_edit_pairs(spellings, "name", _JOB)
         .unionByName(equal)
         .join(spellings.selectExpr("spelling AS a", "tiles AS tiles_a"), "a")
         .join(spellings.selectExpr("spelling AS b", "tiles AS tiles_b"), "b")
     )
-    pairs = tiles
     for end in "ab":
         members = holders.select(
             F.col("spelling").alias(end),
@@ -39,7 +39,8 @@ def similar_names(employees: DataFrame) -> DataFrame:
             F.struct("id", "name").alias(f"holder_{end}"),
         )
         pairs = pairs.withColumn(f"tile_{end}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{end}") - 1)))
-        pairs = pairs.join(members, [end, f"tile_{end}"])
+        tile = [end, f"tile_{end}"]
+        pairs = pairs.repartition(shuffle_tasks(employees.sparkSession), *tile).join(members, tile)
 
     first, second = F.least("holder_a", "holder_b"), F.greatest("holder_a", "holder_b")
     return pairs.where("a != b OR holder_a.id < holder_b.id").select(

@@ -67,8 +67,10 @@ def bridge(wide: DataFrame) -> DataFrame:
         money_sum(current - prior).alias("stayer_change"),
         money_sum(current).alias("current_comp"),
     )
-    headcounts = (F.sum(F.col("stayers") + F.col(moved)).over(Window.partitionBy(year)) for moved in ("joiners", "leavers"))
-    return departments.withColumn("fewest", F.least(*headcounts)).where(F.col("fewest") > 0).drop("fewest")
+    this_year, year_before = (
+        F.sum(F.col("stayers") + F.col(moved)).over(Window.partitionBy(year)) > 0 for moved in ("joiners", "leavers")
+    )
+    return departments.withColumn("has_both", this_year & year_before).where("has_both").drop("has_both")
 
 
 def spend_forecast(wide: DataFrame) -> DataFrame:

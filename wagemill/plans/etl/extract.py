@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.errors import HeaderError
-from wagemill.functions.json_page import page_records, record_keys
+from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import broadcast_if_small, checkpoint, no_rows, union_all
 from wagemill.schema import typed
 from wagemill.session import run_together, scratch_folder
 from wagemill.sources.csv_files import read_written_csv, write_csv
-from wagemill.sources.feed import PAGE, assess, is_sound, scan_status, scanned_pages
+from wagemill.sources.feed import PAGE, assess, scan_status, scanned_pages
 from wagemill.sources.headers import MAX_HEADERS
 from wagemill.sources.raw import RawYears, numbered_fields
 from wagemill.sources.releases import Releases
-from wagemill.sources.tables import read_table
+from wagemill.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def extract(pages: DataFrame, root: str) -> dict:
     releases = Releases(pages.sparkSession, root)
     previous, folder = releases.latest(), releases.new_folder()
 
-    keys = F.when(is_sound(), F.array_distinct(F.flatten(record_keys(F.col("body")))))
+    keys = F.array_distinct(F.flatten("record_keys"))
     assessed = checkpoint(assess(pages).select("page_id", *PAGE, "record_count", keys.alias("keys")))
     status = checkpoint(scan_status(assessed))
     scanned, years = run_together(
@@ -51,9 +51,10 @@ def extract(pages: DataFrame, root: str) -> dict:
     writes = [partial(write_csv, failed_scans, releases.path(f"{folder}/failed_scans"))]
     files, fetched = [], 0
     for year, records, _ in sorted(years):
-        files.append({"fiscal_year": year, "path": f"{folder}/compensation_{year}", "headers": headers[year]})
+        path = f"{folder}/compensation_{year}"
+        files.append({"fiscal_year": year, "path": path, "headers": headers[year]})
         year_pages = pages.where(F.col("fiscal_year") == year).join(scanned, "page_id")
-        writes.append(partial(write_csv, _as_file(year_pages, headers[year], fetched), releases.path(files[-1]["path"])))
+        writes.append(partial(write_csv, _as_file(year_pages, headers[year], fetched), releases.path(path)))
         fetched += records
     run_together(pages.sparkSession, *writes)
 
@@ -127,7 +128,7 @@ def read_landed(spark: SparkSession, root: str) -> RawYears:
 def extract_feed_to_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land `feed_pages` as raw CSV, and list every filled field of the landed records."""
     output = output or scratch_folder(spark, "raw")
-    extract(read_table(spark, data_dir, "feed_pages"), output)
+    extract(read_for_parsing(spark, data_dir, "feed_pages"), output)
     landed = read_landed(spark, output)
     by_year = (F.when(F.col("fiscal_year") == year, F.lit(names)) for year, names in landed.headers.items())
     headers = F.coalesce(*by_year, F.lit(None).cast("array<string>"))

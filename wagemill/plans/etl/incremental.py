@@ -17,7 +17,7 @@ from wagemill.operators.wide import wide_rows
 from wagemill.plans.etl.load import admit
 from wagemill.schema import EMPLOYEE_KEY, FACT_KEY, PRIMARY_KEYS
 from wagemill.session import run_together, scratch_folder
-from wagemill.sources.tables import read_loadable, read_table, read_warehouse
+from wagemill.sources.tables import read_for_parsing, read_loadable, read_table, read_warehouse
 from wagemill.sources.warehouse_store import WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def load_append_merge(
 ) -> DataFrame:
     """Merge `load_rows` into the warehouse, and list every fact afterwards with where it came from."""
     store = _copy_of_warehouse(spark, data_dir, output)
-    ids = merge_rows(read_table(spark, data_dir, "load_rows"), store, strict)
+    ids = merge_rows(read_for_parsing(spark, data_dir, "load_rows"), store, strict)
     is_added = ids.is_new("compensation", "fact_id")
     return wide_rows(store.read()).select(
         F.when(is_added, "added").otherwise("stored").alias("origin"),
@@ -91,7 +91,7 @@ def reload_fiscal_year(
 ) -> DataFrame:
     """Replace a year's facts with those in `load_rows`, and total the warehouse by year and department."""
     store = _copy_of_warehouse(spark, data_dir, output)
-    reload_year(read_table(spark, data_dir, "load_rows"), store, year)
+    reload_year(read_for_parsing(spark, data_dir, "load_rows"), store, year)
     return (
         wide_rows(store.read())
         .groupBy("fiscal_year", "department")

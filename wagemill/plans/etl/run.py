@@ -17,7 +17,7 @@ from wagemill.schema import Warehouse
 from wagemill.session import scratch_folder
 from wagemill.sources.headers import ALIASES
 from wagemill.sources.raw import RawYears, read_raw_tables
-from wagemill.sources.tables import read_table
+from wagemill.sources.tables import read_for_parsing
 from wagemill.sources.warehouse_store import Progress, WarehouseStore
 
 STEP_NAMES = ("extract", "transform", "load", "etl")
@@ -73,7 +73,7 @@ def etl_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Extract, transform and load `feed_pages`, and return the wide view of the new warehouse."""
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = read_for_parsing(spark, data_dir, "feed_pages")
     job = Etl(spark, output or scratch_folder(spark, "etl"), pages=pages, strict=strict)
     job.run()
     return wide_rows(job.warehouse()).select(*WIDE_COLUMNS)

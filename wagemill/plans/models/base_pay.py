@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero
@@ -18,7 +18,7 @@ _PRIOR_ROWS = (1.0, 0.25, 2.0)
 _MEDIAN_ACCURACY = 1000
 
 
-def _median(column: str):
+def _median(column: str) -> Column:
     return F.percentile_approx(column, 0.5, _MEDIAN_ACCURACY)
 
 
@@ -56,7 +56,7 @@ def score_latest_year(wide: DataFrame) -> tuple[DataFrame, dict]:
     paid, years = checkpoint_and_measure(paid, F.min("fiscal_year").alias("first"), F.max("fiscal_year").alias("last"))
     columns = ["fact_id", *_JOB, "base_pay", "predicted_pay"]
     if years["first"] == years["last"]:
-        return paid.limit(0).withColumn("predicted_pay", F.lit(0.0)).select(*columns), {}
+        return paid.where(F.lit(False)).withColumn("predicted_pay", F.lit(0.0)).select(*columns), {}
 
     is_latest = F.col("fiscal_year") == years["last"]
     training, latest = paid.where(~is_latest), paid.where(is_latest)

@@ -6,23 +6,43 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.errors import ConvergenceError
 from wagemill.operators.frames import checkpoint_and_measure
 from wagemill.sources.tables import read_wide
 
 FACTORS = ["department", "job_title", "fiscal_year"]
-_MAX_ITERATIONS = 20_000
 
+_DAMPING = 1e-11
+_TOLERANCE = 1e-5
+_MAX_FITS = 100
 
-def _regression() -> Pipeline:
+
+def _with_dummies(cells: DataFrame) -> DataFrame:
     levels, indexes, dummies = ([f"{factor}_{form}" for factor in FACTORS] for form in ("level", "index", "dummies"))
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=levels, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=dummies),
-            VectorAssembler(inputCols=dummies, outputCol="features"),
-            LinearRegression(labelCol="log_comp", weightCol="row_count", tol=1e-14, maxIter=_MAX_ITERATIONS),
-        ]
-    )
+    # Levels become feature names, which may not be empty.
+    named = cells.withColumns({level: F.concat_ws("=", F.lit(name), name) for level, name in zip(levels, FACTORS)})
+    stages = [
+        StringIndexer(inputCols=levels, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=dummies),
+        VectorAssembler(inputCols=dummies, outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(named).transform(named).select(*cells.columns, "features")
+
+
+def _least_squares_residuals(cells: DataFrame) -> DataFrame:
+    """Take from `residual` all that the `features` can explain.
+
+    The effects are not unique, so the solver needs a trace of damping. Fitting what is left again, until no
+    fitted value moves, removes both that bias and any shortfall of the solver (iterated Tikhonov).
+    """
+    regression = LinearRegression(labelCol="residual", weightCol="row_count", regParam=_DAMPING, tol=1e-12)
+    for _ in range(_MAX_FITS):
+        fitted = regression.fit(cells).transform(cells)
+        fitted, step = checkpoint_and_measure(fitted, F.max(F.abs("prediction")).alias("largest"))
+        cells = fitted.withColumn("residual", F.col("residual") - F.col("prediction")).drop("prediction")
+        if step["largest"] < _TOLERANCE:
+            return cells
+    raise ConvergenceError(f"Fitted log pay still moves by {step['largest']} after {_MAX_FITS} fits")
 
 
 def expected_compensation(wide: DataFrame) -> DataFrame:
@@ -31,18 +51,13 @@ def expected_compensation(wide: DataFrame) -> DataFrame:
     Log compensation is fitted as a sum of the three effects. Least squares on the cells' means, weighted by
     their row counts, has the same solution as on the rows, so only one pass sees the facts.
     """
-    paid = wide.where(F.col("total_comp") > 0)
+    paid, actual = wide.where(F.col("total_comp") > 0), F.col("log_comp")
     means = paid.groupBy(*FACTORS).agg(F.count("*").alias("row_count"), F.avg(F.log("total_comp")).alias("log_comp"))
-    cells, size = checkpoint_and_measure(means, F.count("*").alias("cells"))
+    cells, size = checkpoint_and_measure(means.withColumn("residual", actual), F.count("*").alias("cells"))
     if size["cells"]:
-        # Levels become feature names, which may not be empty.
-        cells = cells.withColumns({f"{factor}_level": F.concat_ws("=", F.lit(factor), factor) for factor in FACTORS})
-        fitted = _regression().fit(cells).transform(cells)
-    else:
-        fitted = cells.withColumn("prediction", F.col("log_comp"))
-    return fitted.select(
-        *FACTORS, "row_count", F.exp("log_comp").alias("actual_comp"), F.exp("prediction").alias("expected_comp")
-    )
+        cells = _least_squares_residuals(_with_dummies(cells))
+    expected = F.exp(actual - F.col("residual"))
+    return cells.select(*FACTORS, "row_count", F.exp(actual).alias("actual_comp"), expected.alias("expected_comp"))
 
 
 def department_title_effects(spark: SparkSession, data_dir: str) -> DataFrame:

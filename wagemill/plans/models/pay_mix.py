@@ -52,8 +52,8 @@ def _train(points: DataFrame, k: int, seed: int) -> Centres:
     centroid = [or_zero(F.avg(name)) for name in COMPONENTS]
     pooled = points.groupBy(*cell).agg(F.array(*centroid).alias("features"), F.count("*").alias("weight"))
     cells, size = checkpoint_and_measure(pooled.select("features", "weight"), F.count("*").alias("cells"))
-    if not size["cells"]:
-        return []
+    if size["cells"] <= k:
+        return [cell.features for cell in cells.take(k)]
     model = KMeans(k=k, weightCol="weight", seed=seed, tol=1e-3).fit(cells)
     return sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
 
@@ -64,9 +64,10 @@ def learn_centres(points: DataFrame, k: int = 5, seed: int = 1) -> tuple[Centres
     While a centre is missing or attracts nothing, the mix furthest from all others becomes one.
     """
     centres = _train(points, k, seed)
+    furthest_mix = [F.max_by(name, "distance") for name in COMPONENTS]
+    figures = F.count("*").alias("size"), F.array(F.max("distance"), *furthest_mix).alias("furthest")
     while True:
-        furthest = F.max(F.struct("distance", *COMPONENTS)).alias("furthest")
-        clusters = sorted(assign(points, centres).groupBy("cluster_no").agg(F.count("*").alias("size"), furthest).collect())
+        clusters = sorted(assign(points, centres).groupBy("cluster_no").agg(*figures).collect())
         centres = [centres[cluster.cluster_no] for cluster in clusters]
         distance, *mix = max((cluster.furthest for cluster in clusters), default=[0])
         if len(centres) == k or distance == 0:

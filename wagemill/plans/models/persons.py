@@ -16,7 +16,7 @@ from wagemill.operators.frames import checkpoint
 from wagemill.operators.similarity import one_edit_pairs
 from wagemill.operators.skew import lookup, with_group_figures
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY, FACT_KEY
-from wagemill.sources.tables import read_table
+from wagemill.sources.tables import read_for_parsing
 
 # Cleaned names that say nothing about who was paid.
 PLACEHOLDER_NAMES = ("", "Withheld", "Redacted", "Unknown", "Vacant", "N/A", "Na", "Nan", "None", "Null")
@@ -137,4 +137,4 @@ def resolve_persons(raw: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NA
 
 def person_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real people behind `raw_pay`, despite typing slips, job changes, namesakes and withheld names."""
-    return resolve_persons(read_table(spark, data_dir, "raw_pay"))
+    return resolve_persons(read_for_parsing(spark, data_dir, "raw_pay"))

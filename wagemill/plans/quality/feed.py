@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagemill.functions.json_page import record_keys
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import checkpoint_and_measure
-from wagemill.sources.feed import assess, is_sound, scan_status
+from wagemill.sources.feed import assess, scan_status
 from wagemill.sources.headers import clean_names_of, snake_name_of
-from wagemill.sources.tables import read_table
+from wagemill.sources.tables import read_for_parsing
 
 
 def _key_usage(pages: DataFrame) -> DataFrame:
@@ -18,8 +17,7 @@ def _key_usage(pages: DataFrame) -> DataFrame:
     """
     layouts = (
         assess(pages)
-        .where(is_sound())
-        .select("fiscal_year", F.explode(record_keys(F.col("body"))).alias("keys"))
+        .select("fiscal_year", F.explode("record_keys").alias("keys"))
         .groupBy("fiscal_year", "keys")
         .count()
         .withColumn("names", F.transform("keys", snake_name_of))
@@ -54,9 +52,9 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 
 def feed_scan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each resource in `feed_pages`: whether its download is complete, and where a failed one resumes."""
-    return scan_status(assess(read_table(spark, data_dir, "feed_pages")))
+    return scan_status(assess(read_for_parsing(spark, data_dir, "feed_pages")))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of `feed_pages` that appear, vanish or change spelling from year to year."""
-    return schema_drift(read_table(spark, data_dir, "feed_pages"))
+    return schema_drift(read_for_parsing(spark, data_dir, "feed_pages"))

@@ -10,7 +10,7 @@ from wagemill.functions.text import is_missing, strip, title_case
 from wagemill.operators.cleaning import KEY_STEPS, clean
 from wagemill.operators.wide import year_choice
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY
-from wagemill.sources.tables import read_table
+from wagemill.sources.tables import read_for_parsing, read_table
 
 # 2^14 registers give a distinct count with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -100,7 +100,7 @@ def heavy_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 def money_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable, negative and oversized amounts in `raw_pay`, per year and amount."""
-    return money_profile(read_table(spark, data_dir, "raw_pay"))
+    return money_profile(read_for_parsing(spark, data_dir, "raw_pay"))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,9 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each department's employees in `raw_pay`, per year and over all years."""
-    return employee_estimates(read_table(spark, data_dir, "raw_pay"))
+    return employee_estimates(read_for_parsing(spark, data_dir, "raw_pay"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, departments and titles on 1% or more of `raw_pay`, such as a placeholder name."""
-    return heavy_keys(read_table(spark, data_dir, "raw_pay"))
+    return heavy_keys(read_for_parsing(spark, data_dir, "raw_pay"))

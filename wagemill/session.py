@@ -32,6 +32,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's shuffle width. A repartition that names it is not narrowed for its small input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach and which outlives them."""
     context = spark.sparkContext

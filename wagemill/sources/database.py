@@ -1,29 +1,38 @@
 """Delivering warehouse tables to a relational database over JDBC, and reading them back in parallel."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wagemill.errors import ConfigurationError
 from wagemill.operators.frames import checkpoint
-from wagemill.schema import FACT_AMOUNTS, FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, Warehouse
+from wagemill.schema import (
+    FACT_AMOUNTS,
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    STORED_MONEY,
+    TABLE_SCHEMAS,
+    UNIQUE_KEYS,
+    Warehouse,
+)
 from wagemill.session import is_local, run_together
 
 URL_SETTING = "spark.wagemill.jdbc.url"
 BATCH_ROWS = 10_000
 
-# Column types for text of any length, by JDBC subprotocol. Other databases get TEXT.
-_TEXT_TYPES = {"derby": "CLOB", "oracle": "CLOB", "db2": "CLOB", "sqlserver": "NVARCHAR(MAX)"}
+# The type of a department or title under a unique key, since no database indexes text of any length.
+_INDEXED_TEXT = "VARCHAR(600)"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that Spark reaches through at most `connections` connections per table."""
+    """A PostgreSQL or Derby database that Spark reaches through at most `connections` connections per table."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -39,9 +48,8 @@ class Database:
         tables = warehouse.tables()
         self._execute(*(f"DROP TABLE {name}" for name in reversed(tables) if self._has_table(name)))
         for name, rows in tables.items():
-            self._execute(f"CREATE TABLE {name} ({', '.join(map(self._column_definition, rows.schema))})")
+            self._create(name, rows.schema, indexed=UNIQUE_KEYS.get(name, ()) if constraints else ())
             self._fill(name, rows)
-            self._execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({_quoted(PRIMARY_KEYS[name])})")
         if constraints:
             self._execute(
                 *(f"ALTER TABLE {name} ADD UNIQUE ({_quoted(*key)})" for name, key in UNIQUE_KEYS.items()),
@@ -52,7 +60,7 @@ class Database:
             )
 
     def read_warehouse(self) -> Warehouse:
-        return Warehouse(*run_together(self.spark, *(lambda name=name: self.read(name) for name in Warehouse._fields)))
+        return Warehouse(*run_together(self.spark, *(partial(self.read, table) for table in Warehouse._fields)))
 
     def read(self, table: str, min_rows_per_task: int = BATCH_ROWS) -> DataFrame:
         """A table in key ranges of equal row counts. Equal widths would starve most tasks when ids have gaps."""
@@ -66,30 +74,43 @@ class Database:
         starts = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
         ends = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{start} AND {end}" for start, end in zip(starts, ends)]
-        options = {**self.properties, "fetchsize": str(BATCH_ROWS)}
+        options = {**self.properties, "fetchsize": str(BATCH_ROWS), "customSchema": TABLE_SCHEMAS[table]}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
     def _fill(self, table: str, rows: DataFrame) -> None:
-        """Insert every row exactly once.
+        """Insert every row exactly once, and then build the primary key.
 
-        A task whose executor is lost just after its commit runs again and inserts its rows twice. Such
-        keys are removed and only their rows are sent again.
+        A task whose executor is lost just after its commit runs again and inserts its rows twice. The
+        key then cannot be built, so the repeated rows are removed and only they are sent again.
         """
-        key = PRIMARY_KEYS[table]
-        repeated = f"SELECT {_quoted(key)} FROM {table} GROUP BY {_quoted(key)} HAVING COUNT(*) > 1"
+        key = _quoted(PRIMARY_KEYS[table])
+        add_key = f"ALTER TABLE {table} ADD PRIMARY KEY ({key})"
         self._insert(table, rows)
-        if self._numbers(f"SELECT COUNT(*) FROM ({repeated}) repeated") != [0]:
-            self._execute(f"DELETE FROM {table} WHERE {_quoted(key)} IN ({repeated})")
-            self._insert(table, checkpoint(rows.join(self.read(table), key, "left_anti")))
+        try:
+            self._execute(add_key)
+        except Py4JJavaError:
+            repeated = f"SELECT {key} FROM {table} GROUP BY {key} HAVING COUNT(*) > 1"
+            self._execute(f"DELETE FROM {table} WHERE {key} IN ({repeated})")
+            self._insert(table, checkpoint(rows.join(self.read(table), PRIMARY_KEYS[table], "left_anti")))
+            self._execute(add_key)
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         options = {**self.properties, "batchsize": str(BATCH_ROWS), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
-    def _column_definition(self, column: StructField) -> str:
-        text_type = _TEXT_TYPES.get(self.url.split(":")[1], "TEXT")
-        kind = text_type if column.dataType == StringType() else column.dataType.simpleString()
-        return f"{_quoted(column.name)} {kind}{'' if column.name in FACT_AMOUNTS else ' NOT NULL'}"
+    def _create(self, table: str, schema: StructType, indexed: Sequence[str]) -> None:
+        """All whole numbers are BIGINT, because a foreign key must have the type of its parent."""
+        long_text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+
+        def kind(column: StructField) -> str:
+            if column.name in FACT_AMOUNTS:
+                return STORED_MONEY
+            if column.dataType == StringType():
+                return f"{_INDEXED_TEXT if column.name in indexed else long_text} NOT NULL"
+            return "BIGINT NOT NULL"
+
+        columns = ", ".join(f"{_quoted(column.name)} {kind(column)}" for column in schema)
+        self._execute(f"CREATE TABLE {table} ({columns})")
 
     def _connect(self):
         """A connection opened the way Spark opens its own, so jars given to the session are found."""

@@ -3,25 +3,30 @@
 import http.client
 import itertools
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.json_page import PAGE_SIZE
-from wagemill.functions.money import or_zero
 from wagemill.operators.frames import checkpoint
-from wagemill.sources.feed import RESOURCE
+from wagemill.schema import TABLE_SCHEMAS
+from wagemill.sources.feed import RESOURCE, assess, scan_status
+
+# The library's only Python tasks are here. Sending their code along spares executors an installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 60
 
 Fetch = Callable[[str], tuple[int | None, str | None]]
 
-_RESPONSE = "fiscal_year int, resource_id bigint, page_skip bigint, fetched_at timestamp, http_status int, body string"
+_RESPONSE = TABLE_SCHEMAS["feed_pages"].removeprefix("page_id bigint, ")
 
 
 def page_url(resource_url: str, skip: int) -> str:
@@ -46,28 +51,37 @@ def _is_full(status: int | None, body: str | None) -> bool:
         return False
 
 
-def download_pages(
-    resources: DataFrame, lanes: int = 8, first_page_id: int = 1, fetch: Fetch = http_get
-) -> DataFrame:
-    """Fetch the pages of each resource: a row of `fiscal_year`, `resource_id` and `url`.
-
-    The length of a resource is unknown until its short page arrives, so `lanes` tasks each take every
-    `lanes`-th page until they meet one that is not full. Failures are kept as rows, not raised. To finish
-    failed scans, pass them again with the `resume_skip` that `scan_status` gives and a `first_page_id`
-    above all landed ones. The result is checkpointed, so using it twice asks the server only once.
-    """
+def _fetch_from(resources: DataFrame, lanes: int, first_page_id: int, fetch: Fetch) -> DataFrame:
+    """Follow each resource from its `resume_skip`. The checkpoint keeps later use from asking the server again."""
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for year, resource, url, first_skip in batch.itertuples(index=False):
                 for skip in itertools.count(first_skip, lanes * PAGE_SIZE):
                     status, body = fetch(page_url(url, skip))
-                    yield pd.DataFrame([(year, resource, skip, datetime.now(timezone.utc), status, body)])
+                    yield pd.DataFrame([(year, resource, skip, datetime.now(UTC), status, body)])
                     if not _is_full(status, body):
                         break
 
-    start = or_zero("resume_skip") if "resume_skip" in resources.columns else F.lit(0)
+    start = F.col("resume_skip")
     first_skips = F.explode(F.sequence(start, start + (lanes - 1) * PAGE_SIZE, F.lit(PAGE_SIZE)))
     tasks = max(lanes, resources.sparkSession.sparkContext.defaultParallelism)
     responses = resources.select(*RESOURCE, "url", first_skips).repartition(tasks).mapInPandas(follow, _RESPONSE)
     return checkpoint(responses.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*"))
+
+
+def download_pages(resources: DataFrame, lanes: int = 8, retries: int = 2, fetch: Fetch = http_get) -> DataFrame:
+    """Fetch the pages of each resource: a row of `fiscal_year`, `resource_id` and `url`.
+
+    The length of a resource is unknown until its short page arrives, so `lanes` tasks each take every
+    `lanes`-th page until they meet one that is not full. Failures are kept as rows, not raised, and a
+    failed scan is resumed at its first missing page up to `retries` times.
+    """
+    pages = _fetch_from(resources.withColumn("resume_skip", F.lit(0)), lanes, 1, fetch)
+    for _ in range(retries):
+        failed = checkpoint(scan_status(assess(pages)).where(F.col("status") == "failed"))
+        if failed.isEmpty():
+            break
+        next_page_id = pages.select(F.max("page_id") + 1).first()[0]
+        pages = pages.unionByName(_fetch_from(resources.join(failed, list(RESOURCE)), lanes, next_page_id, fetch))
+    return pages

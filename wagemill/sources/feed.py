@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.functions.json_page import PAGE_SIZE, record_count
+from wagemill.functions.json_page import PAGE_SIZE, record_keys
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import computed_once
 from wagemill.operators.ranking import ID_BLOCKS, running_total
@@ -13,8 +13,9 @@ PAGE = (*RESOURCE, "page_skip")
 
 
 def assess(pages: DataFrame) -> DataFrame:
-    """Add `record_count`, which is null unless the response is a sound page."""
-    return pages.select("*", computed_once(record_count(F.col("http_status"), F.col("body")).alias("record_count")))
+    """Add `record_keys` and `record_count`, which are null unless the response is a sound page."""
+    keys = record_keys(F.col("http_status"), F.col("body")).alias("record_keys")
+    return computed_once(pages.select("*", keys)).withColumn("record_count", F.array_size("record_keys"))
 
 
 def is_sound() -> Column:

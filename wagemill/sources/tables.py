@@ -13,9 +13,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for text that costs far more to parse than to move.
+
+    A table with too few splits to keep half of the cores busy is dealt out first. A large one never is.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def read_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `load_rows` that the warehouse can hold, typed."""
-    return loadable(check_rows(read_table(spark, data_dir, "load_rows")))
+    return loadable(check_rows(read_for_parsing(spark, data_dir, "load_rows")))
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -13,7 +13,7 @@ from wagemill.schema import Warehouse
 from wagemill.sources.releases import Releases
 from wagemill.sources.tables import read_warehouse
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import BatchTable, MergedTable
+from wagemill.streaming.sinks import BatchTable, MergedTable, write_to
 
 
 def department_summary(spark: SparkSession, root: str) -> BatchTable:
@@ -36,8 +36,7 @@ def keep_totals(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStream
             F.max("total_comp").alias("max_comp"),
         )
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(department_summary(facts.sparkSession, root).write)
-    return writer.option("checkpointLocation", f"{root}/progress")
+    return write_to(totals, root, department_summary(facts.sparkSession, root), mode="complete")
 
 
 def _fixed_thresholds(warehouse: Warehouse, root: str) -> DataFrame:
@@ -56,8 +55,7 @@ def raise_alerts(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStrea
     limits = _fixed_thresholds(warehouse, f"{root}/thresholds").withColumn("fiscal_year", F.col("fiscal_year") + 1)
     wide = wide_rows(warehouse._replace(compensation=facts))
     alerts = above_threshold(wide.select("fact_id", "name", "department", "fiscal_year", "total_comp"), limits)
-    writer = alerts.writeStream.foreachBatch(outlier_alerts(facts.sparkSession, root).write)
-    return writer.option("checkpointLocation", f"{root}/progress")
+    return write_to(alerts, root, outlier_alerts(facts.sparkSession, root))
 
 
 def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:

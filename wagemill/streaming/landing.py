@@ -6,10 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
-from wagemill.session import run_together
 from wagemill.sources.feed import PAGE, assess, is_sound
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import MergedTable
+from wagemill.streaming.sinks import MergedTable, split_into
 
 
 def _of_newest_pages(records: DataFrame) -> DataFrame:
@@ -30,19 +29,19 @@ def unsound_pages(spark: SparkSession, root: str) -> MergedTable:
     return MergedTable(spark, f"{root}/unsound")
 
 
+def _records(assessed: DataFrame) -> DataFrame:
+    listed = F.posexplode_outer(page_records(F.col("body"))).alias("position", "fields")
+    return assessed.where(is_sound()).select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
+
+
 def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
     """Keep `landed_records` and `unsound_pages` current. Page ids decide, not the order of arrival."""
     spark = pages.sparkSession
-    records, unsound = landed_records(spark, root), unsound_pages(spark, root)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        listed = F.posexplode_outer(page_records(F.col("body"))).alias("position", "fields")
-        landed = batch.where(is_sound()).select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
-        run_together(
-            spark, lambda: records.write(landed, batch_id), lambda: unsound.write(batch.where(~is_sound()), batch_id)
-        )
-
-    return assess(pages).writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/progress")
+    tables = {
+        landed_records(spark, root): _records,
+        unsound_pages(spark, root): lambda assessed: assessed.where(~is_sound()).drop("record_count"),
+    }
+    return split_into(assess(pages).drop("record_keys"), root, tables)
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,8 @@ from wagemill.operators.dimensions import first_facts
 from wagemill.operators.validation import check_rows, loadable, refused
 from wagemill.operators.wide import wide_amounts
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY, FACT_KEY
-from wagemill.session import run_together
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import BatchTable, MergedTable
+from wagemill.streaming.sinks import BatchTable, MergedTable, split_into, write_to
 
 
 def clean_records(spark: SparkSession, root: str) -> MergedTable:
@@ -53,22 +52,14 @@ def append_distinct(raw: DataFrame, root: str) -> DataStreamWriter:
         .where("is_new")
         .drop("is_new")
     )
-    writer = new.writeStream.outputMode("update").foreachBatch(clean_records(raw.sparkSession, root).write)
-    return writer.option("checkpointLocation", f"{root}/progress")
+    return write_to(new, root, clean_records(raw.sparkSession, root), mode="update")
 
 
 def merge_facts(raw: DataFrame, root: str) -> DataStreamWriter:
-    """Keep the lowest `src_row` per employee and year in `merged_facts`, and the rest of the bad in `refused_records`."""
+    """Keep the lowest `src_row` per employee and year in `merged_facts`. Oversized records go to `refused_records`."""
     spark = raw.sparkSession
-    facts, set_aside = merged_facts(spark, root), refused_records(spark, root)
-
-    def merge(checked: DataFrame, batch_id: int) -> None:
-        run_together(
-            spark, lambda: facts.write(loadable(checked), batch_id), lambda: set_aside.write(refused(checked), batch_id)
-        )
-
-    writer = check_rows(clean(raw, FIELD_STEPS)).writeStream.foreachBatch(merge)
-    return writer.option("checkpointLocation", f"{root}/progress")
+    tables = {merged_facts(spark, root): loadable, refused_records(spark, root): refused}
+    return split_into(check_rows(clean(raw, FIELD_STEPS)), root, tables)
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:
@@ -86,8 +77,7 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 
 def watch_quality(raw: DataFrame, root: str) -> DataStreamWriter:
     """Rewrite `daily_counts` after each batch. Its state is one row per day and fiscal year."""
-    writer = daily_quality(raw).writeStream.outputMode("complete").foreachBatch(daily_counts(raw.sparkSession, root).write)
-    return writer.option("checkpointLocation", f"{root}/progress")
+    return write_to(daily_quality(raw), root, daily_counts(raw.sparkSession, root), mode="complete")
 
 
 def stream_clean_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, batch
     stored = read_table(spark, data_dir, table)
     if len(stored.inputFiles()) < batches:
         inbox = f"{root}/{table}.parquet"
-        stored.repartition(batches * max(1, stored.rdd.getNumPartitions())).write.parquet(inbox)
+        tasks_per_batch = max(spark.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
+        stored.repartition(batches * tasks_per_batch, stored.columns[0]).write.parquet(inbox)
         stored = read_table(spark, root, table)
     catch_up(job(read_arrivals(spark, inbox, table, ceil(len(stored.inputFiles()) / batches)), root))
     return root

@@ -1,11 +1,14 @@
 """Parquet tables that micro-batches change exactly once, even when Spark delivers a batch twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wagemill.errors import ConfigurationError
+from wagemill.session import run_together
 from wagemill.sources.releases import Releases
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -71,3 +74,26 @@ class MergedTable(BatchTable):
     def _open(self, segments: list[dict], schema: StructType) -> DataFrame:
         rows = super()._open(segments, schema)
         return self._combine(rows).select(*schema.names) if len(segments) > 1 else rows
+
+
+def write_to(stream: DataFrame, root: str, table: BatchTable, mode: str = "append") -> DataStreamWriter:
+    """A writer that applies each batch to a table and saves its progress under `root`."""
+    return stream.writeStream.outputMode(mode).foreachBatch(table.write).option("checkpointLocation", _progress(root))
+
+
+def split_into(stream: DataFrame, root: str, tables: Mapping[BatchTable, Combine]) -> DataStreamWriter:
+    """A writer that computes each batch once, and gives every table the part that its function picks."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            writes = [partial(table.write, pick(batch), batch_id) for table, pick in tables.items()]
+            run_together(batch.sparkSession, *writes)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", _progress(root))
+
+
+def _progress(root: str) -> str:
+    return f"{root}/progress"
