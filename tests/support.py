@@ -136,10 +136,14 @@ def without_broadcasts(spark: SparkSession):
     return settings_changed(spark, settings)
 
 
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
-    """The physical plan after the result has been computed and adapted."""
+    """The physical plan after the result has been computed and the plan adapted."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(result)
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -25,6 +25,7 @@ from wagemill.plans.quality.raw_files import header_mapping
 from wagemill.plans.quality.warehouse import check_foreign_keys, check_keys_and_nulls
 from wagemill.plans.reports.pages import outliers_page
 from wagemill.plans.reports.panels import overview_kpis
+from wagemill.schema import Warehouse
 from wagemill.sources.headers import YEAR_ALIAS
 from wagemill.sources.raw import from_lines, read_raw_csv
 from wagemill.sources.releases import Releases
@@ -179,9 +180,9 @@ def test_tables_that_break_a_rule_replace_nothing(spark, store):
 
 def test_the_slower_of_two_writers_is_refused(spark, store):
     rival = WarehouseStore(spark, store.releases.root)
-    store.append({"fiscal_years": frame(spark, "fiscal_years", [(2030,)])})
+    store.append(Warehouse(fiscal_years=frame(spark, "fiscal_years", [(2030,)])))
     with pytest.raises(ConcurrentWriteError):
-        rival.append({"fiscal_years": frame(spark, "fiscal_years", [(2031,)])})
+        rival.append(Warehouse(fiscal_years=frame(spark, "fiscal_years", [(2031,)])))
 
 
 def test_a_merge_keeps_what_is_stored_and_a_second_one_adds_nothing(spark, tiny_dir, store):

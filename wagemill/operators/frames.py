@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagemill.session import shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+_DECOMPRESSION = 10
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,6 +41,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_within(rows, size["bytes"])
 
 
+def broadcast_if_stored_small(table: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, but judged by the size of a table's files, which takes no job."""
+    file_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return broadcast_within(table, file_bytes * _DECOMPRESSION)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, passed through a one-row generator that fences off the costly columns before it.
 

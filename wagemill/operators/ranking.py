@@ -19,10 +19,18 @@ MONEY_BLOCKS = (16,)
 ID_BLOCKS = (21, 21)
 
 
+def cents(amount: str) -> Column:
+    """An amount as a whole number. Being provably not null, it draws no null filters into the plan."""
+    return or_zero((F.col(amount) * 100).cast("long"))
+
+
 def running_total(
-    entries: DataFrame, group: Sequence[str], position: Column, weight: str, blocks: Sequence[int]
+    entries: DataFrame, group: Sequence[str], position: Column, weight: str, blocks: Sequence[int] = ()
 ) -> DataFrame:
-    """Add `below`, the group's weight at smaller whole-number positions, and `size`, all of its weight."""
+    """Add `below`, the group's weight at smaller whole-number positions, and `size`, all of its weight.
+
+    Without `blocks` each group is one window, which suits only groups that are known to be small.
+    """
 
     def weight_before(*partition: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy("_position")
@@ -44,9 +52,7 @@ def running_total(
     )
 
 
-def value_ranks(
-    rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str | None = None
-) -> DataFrame:
+def value_ranks(rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str | None = None) -> DataFrame:
     """The distribution of an amount: per group and distinct `value`, its `ties`, `below` and `size`.
 
     `ties` rows have the value and `below` rows a smaller one, out of `size` in the group. With
@@ -54,20 +60,16 @@ def value_ranks(
     """
     salts = [salt(spread_by).alias("_salt")] if spread_by else []
     counts = rows.groupBy(*group, F.col(amount).alias("value"), *salts).agg(F.count("*").alias("ties"))
-    return running_total(counts, group, or_zero((F.col("value") * 100).cast("long")), "ties", MONEY_BLOCKS)
+    return running_total(counts, group, cents("value"), "ties", MONEY_BLOCKS)
 
 
-def attach_ranks(
-    rows: DataFrame, ranks: DataFrame, amount: str, group: Sequence[str], spread_by: str
-) -> DataFrame:
+def attach_ranks(rows: DataFrame, ranks: DataFrame, amount: str, group: Sequence[str], spread_by: str) -> DataFrame:
     """Give every row the `below` and `size` of its amount. The salt splits an amount that many share."""
     salted = rows.withColumns({"value": F.col(amount), "_salt": salt(spread_by)})
     return salted.join(ranks, [*group, "value", "_salt"]).select(*rows.columns, "below", "size")
 
 
-def with_pay_rank(
-    rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str = "fact_id"
-) -> DataFrame:
+def with_pay_rank(rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str = "fact_id") -> DataFrame:
     """Add `pay_rank`: 1 plus the number of the group's rows with a larger amount."""
     negated = rows.withColumn("_negated", -F.col(amount))
     ranks = value_ranks(negated, "_negated", group, spread_by)
@@ -75,19 +77,19 @@ def with_pay_rank(
     return ranked.select(*rows.columns, (F.col("below") + 1).alias("pay_rank"))
 
 
-def top_ranked(
-    rows: DataFrame, amount: str, group: Sequence[str], k: int, spread_by: str = "fact_id"
-) -> DataFrame:
+def top_ranked(rows: DataFrame, amount: str, group: Sequence[str], k: int, spread_by: str = "fact_id") -> DataFrame:
     """The rows whose `pay_rank` in their group is at most `k`, with all ties kept.
 
-    A row among its group's first `k` is also among the first `k` of its salted share of the group. So
-    the final window sees at most `k` distinct amounts per salt, however many rows tie.
+    A row among its group's first `k` is also among the first `k` of any share of the group. Shares follow
+    the input partitions, so each task sends on only its own first `k`, and the final window sees at most
+    `k` distinct amounts per share and salt, however many rows tie.
     """
-    share = Window.partitionBy(*group, "_salt").orderBy(F.desc(amount))
+    share = Window.partitionBy(*group, "_share").orderBy(F.desc(amount))
     contenders = checkpoint(
-        rows.withColumn("_salt", salt(spread_by))
+        rows.withColumn("_share", salt(F.spark_partition_id()))
         .withColumn("_rank", F.rank().over(share))
         .where(F.col("_rank") <= k)
+        .select(*rows.columns, salt(spread_by).alias("_salt"))
     )
     falling = Window.partitionBy(*group).orderBy(F.desc(amount))
     larger = F.sum("count").over(falling) - F.sum("count").over(falling.rangeBetween(0, 0))

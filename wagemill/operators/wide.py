@@ -22,17 +22,19 @@ DEFAULT_DEPARTMENTS = 4
 
 
 def with_job_texts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `department_id` and `job_title_id` by their texts, leaving out rows whose ids lead nowhere."""
-    departments = warehouse.departments.selectExpr("id AS department_id", "name AS department")
-    titles = warehouse.job_titles.selectExpr("id AS job_title_id", "title AS job_title")
+    """Add the texts of `department_id` and `job_title_id`, leaving out rows whose ids lead nowhere.
+
+    A shuffle on department would be badly skewed, so both tables are broadcast for as long as they are small.
+    """
+    departments = broadcast_if_stored_small(warehouse.departments).toDF("department_id", "department")
+    titles = broadcast_if_stored_small(warehouse.job_titles).toDF("job_title_id", "job_title")
     return rows.join(departments, "department_id").join(titles, "job_title_id")
 
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact that reaches an employee, a department and a title, with its amounts as stored.
 
-    There are no join hints: Spark broadcasts a table when its files are small enough, and otherwise
-    shuffles facts and employees on their ids before any department or title text is attached.
+    Employees grow with the facts and get no hint. The two are joined before any further text is attached.
     """
     facts = warehouse.compensation.withColumnRenamed("id", "fact_id")
     employees = warehouse.employees.withColumnRenamed("id", "employee_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero, percent, ratio
 from wagemill.operators.frames import broadcast_if_small, checkpoint
-from wagemill.operators.quantiles import quantile_columns, thresholds
+from wagemill.operators.quantiles import quantile_columns, tail_floors, tail_thresholds, thresholds
 from wagemill.operators.ranking import attach_ranks, top_ranked, value_ranks
 from wagemill.operators.trimming import trim_outliers
 from wagemill.operators.wide import FULL_RANGE
@@ -60,6 +60,14 @@ def above_threshold(rows: DataFrame, limits: DataFrame) -> DataFrame:
     return above.select(*rows.columns, F.col("threshold").cast("double"))
 
 
+def yearly_outliers(rows: DataFrame, p: float = 0.99) -> DataFrame:
+    """The rows above the exact quantile `p` of their own year and department. Only the tails are ranked."""
+    floors = broadcast_if_small(tail_floors(rows, "total_comp", DEPARTMENT_YEAR, p))
+    tails = checkpoint(rows.join(floors, DEPARTMENT_YEAR).where(F.col("total_comp") >= F.col("floor")))
+    limits = broadcast_if_small(tail_thresholds(tails, "total_comp", DEPARTMENT_YEAR, p))
+    return above_threshold(tails.select(*rows.columns), limits)
+
+
 def peer_positions(wide: DataFrame) -> DataFrame:
     """Each row's standing in total compensation among all rows of its title and year."""
     rows = wide.select("fact_id", *TITLE_YEAR, "total_comp")
@@ -93,8 +101,7 @@ def top_earners_by_department(spark: SparkSession, data_dir: str, k: int = 10) -
 
 def outliers_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier report for every year and department at once, each against its own 99th percentile."""
-    selected = FULL_RANGE.of(read_wide(spark, data_dir)).select(*_RECORD)
-    return above_threshold(selected, broadcast_if_small(yearly_thresholds(selected)))
+    return yearly_outliers(FULL_RANGE.of(read_wide(spark, data_dir)).select(*_RECORD))
 
 
 def peer_pay_position(spark: SparkSession, data_dir: str) -> DataFrame:

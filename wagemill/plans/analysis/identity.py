@@ -94,10 +94,10 @@ def careers(employees: DataFrame, facts: DataFrame) -> DataFrame:
 
 def similar_employee_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees that are probably one person stored twice: the same job, and names at most one slip apart."""
-    return similar_names(read_warehouse(spark, data_dir).employees)
+    return similar_names(read_warehouse(spark, data_dir, ["employees"]).employees)
 
 
 def career_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee records that promotions and transfers split apart, chained into careers."""
-    warehouse = read_warehouse(spark, data_dir)
+    warehouse = read_warehouse(spark, data_dir, ["employees", "compensation"])
     return careers(warehouse.employees, warehouse.compensation)

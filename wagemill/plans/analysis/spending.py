@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.money import money_sum, or_zero, percent, total_comp
 from wagemill.operators.wide import named_facts
 from wagemill.plans.reports.panels import yearly_totals
-from wagemill.schema import CASH_PARTS, FACT_BENEFITS
+from wagemill.schema import CASH_PARTS, FACT_BENEFITS, WIDE_TABLES
 from wagemill.sources.tables import read_warehouse, read_wide
 
 
@@ -99,7 +99,7 @@ def department_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_component_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's yearly spend broken into four cash and five benefit components."""
-    return component_shares(named_facts(read_warehouse(spark, data_dir)))
+    return component_shares(named_facts(read_warehouse(spark, data_dir, WIDE_TABLES)))
 
 
 def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

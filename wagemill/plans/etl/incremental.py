@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from wagemill.functions.money import money_sum
 from wagemill.operators.constraints import screen
 from wagemill.operators.dimensions import FreeIds, additions, first_facts, missing_members, resolve_keys
-from wagemill.operators.frames import checkpoint, union_all
+from wagemill.operators.frames import checkpoint, checkpoint_and_measure, union_all
 from wagemill.operators.wide import wide_rows
 from wagemill.plans.etl.load import admit
-from wagemill.schema import EMPLOYEE_KEY, FACT_KEY, PRIMARY_KEYS
+from wagemill.schema import EMPLOYEE_KEY, EMPLOYEE_TABLES, FACT_KEY, LOOKUP_TABLES, PRIMARY_KEYS, Warehouse
 from wagemill.session import run_together, scratch_folder
-from wagemill.sources.tables import read_for_parsing, read_loadable, read_table, read_warehouse
+from wagemill.sources.tables import read_for_parsing, read_loadable, read_staged, read_table, read_warehouse
 from wagemill.sources.warehouse_store import WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def merge_rows(rows: DataFrame, store: WarehouseStore, strict: bool = False) ->
     """Add the members and facts that the warehouse lacks. Merging the same clean rows again adds nothing."""
     admitted, report = admit(rows, store, strict)
     added, ids = additions(store.read(), first_facts(admitted))
-    store.append(added.tables())
+    store.append(added)
     log.info("Merged into %s: %s", store.releases.root, report)
     return ids
 
@@ -38,30 +38,26 @@ def reload_year(rows: DataFrame, store: WarehouseStore, year: int, strict: bool
     stored, in_year = store.read(), F.col("fiscal_year") == year
     others = stored._replace(compensation=stored.compensation.where(~in_year))
     added, _ = additions(others, first_facts(admitted.where(in_year)))
-    store.append(added.tables(), replacing_year=year)
+    store.append(added, replacing_year=year)
     log.info("Reloaded %d in %s: %s", year, store.releases.root, report)
 
 
-def publish_staged(employees: DataFrame, facts: DataFrame, store: WarehouseStore) -> DataFrame:
-    """Add the staged rows that keep every rule, write the others to quarantine, and return all outcomes."""
-    stored, is_accepted = store.read(), F.col("outcome") == "accepted"
-    screened = {"employees": checkpoint(screen("employees", employees, stored))}
-    new_employees = screened["employees"].where(is_accepted).select(*employees.columns)
-    with_employees = stored._replace(employees=stored.employees.unionByName(new_employees))
-    screened["compensation"] = checkpoint(screen("compensation", facts, with_employees))
-    new_facts = screened["compensation"].where(is_accepted).select(*facts.columns)
+def publish_staged(staged: Warehouse, store: WarehouseStore) -> DataFrame:
+    """Add the staged rows that keep every rule, write the others to quarantine, and return all outcomes.
 
+    Parents are screened first, so a fact may belong to an employee who is accepted in the same run.
+    """
+    stored, is_accepted = store.read(), F.col("outcome") == "accepted"
     quarantine = store.releases.path(f"{store.releases.new_folder()}/quarantine")
-    run_together(
-        employees.sparkSession,
-        *(partial(rows.where(~is_accepted).write.parquet, f"{quarantine}/{table}") for table, rows in screened.items()),
-    )
-    store.append({"employees": new_employees, "compensation": new_facts})
+    accepted, outcomes = {}, []
+    for table, rows in staged.tables().items():
+        screened = checkpoint(screen(table, rows, stored.plus(Warehouse(**accepted))))
+        screened.where(~is_accepted).write.parquet(f"{quarantine}/{table}")
+        accepted[table] = screened.where(is_accepted).select(*rows.columns)
+        outcomes.append(screened.selectExpr(f"'{table}' AS table_name", "id AS staged_id", "copies", "outcome"))
+    store.append(Warehouse(**accepted))
     log.info("Published staged rows to %s; the refused ones are in %s", store.releases.root, quarantine)
-    return union_all(
-        rows.select(F.lit(table).alias("table_name"), F.col("id").alias("staged_id"), "copies", "outcome")
-        for table, rows in screened.items()
-    )
+    return union_all(outcomes)
 
 
 def _copy_of_warehouse(spark: SparkSession, data_dir: str, output: str | None) -> WarehouseStore:
@@ -101,28 +97,28 @@ def reload_fiscal_year(
 
 def publish_staged_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Offer `staged_employees` and `staged_compensation` to the warehouse; one outcome per distinct row."""
-    staged = (read_table(spark, data_dir, name) for name in ("staged_employees", "staged_compensation"))
-    return publish_staged(*staged, _copy_of_warehouse(spark, data_dir, output))
+    return publish_staged(read_staged(spark, data_dir), _copy_of_warehouse(spark, data_dir, output))
 
 
 def resolve_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored department, title and employee ids of every row of `load_rows`; null where none matches."""
     rows = read_table(spark, data_dir, "load_rows").select("src_row", *EMPLOYEE_KEY)
-    resolved = resolve_keys(rows, read_warehouse(spark, data_dir))
+    resolved = resolve_keys(rows, read_warehouse(spark, data_dir, EMPLOYEE_TABLES))
     return resolved.select("src_row", "department_id", "job_title_id", "employee_id")
 
 
 def dim_insert_missing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three small dimensions, extended by what `load_rows` uses, and list all their members."""
     output = output or scratch_folder(spark, "dimensions")
-    warehouse = read_warehouse(spark, data_dir)
+    warehouse = read_warehouse(spark, data_dir, LOOKUP_TABLES)
     jobs = read_loadable(spark, data_dir).groupBy("department", "job_title", "fiscal_year")
-    used = checkpoint(jobs.agg(F.min("src_row").alias("src_row")))
-    missing = missing_members(warehouse, used, FreeIds.above(warehouse, used))
+    first_row = F.min("src_row").alias("src_row")
+    used, lowest = checkpoint_and_measure(jobs.agg(first_row), first_row)
+    extended = warehouse.plus(missing_members(warehouse, used, FreeIds.above(warehouse, lowest["src_row"])))
 
     def extend(table: str) -> DataFrame:
-        stored, key, path = warehouse.tables()[table], PRIMARY_KEYS[table], f"{output}/{table}.parquet"
-        stored.unionByName(missing[table]).write.parquet(path)
+        stored, key = warehouse.tables()[table], PRIMARY_KEYS[table]
+        extended.tables()[table].write.parquet(f"{output}/{table}.parquet")
         written = read_table(spark, output, table)
         return written.join(stored.select(key, F.col(key).alias("stored_id")), key, "left").select(
             F.lit(table).alias("dimension"),
@@ -131,4 +127,4 @@ def dim_insert_missing(spark: SparkSession, data_dir: str, output: str | None =
             F.col(key).alias("member_id"),
         )
 
-    return union_all(run_together(spark, *(partial(extend, table) for table in missing)))
+    return union_all(run_together(spark, *(partial(extend, table) for table in LOOKUP_TABLES)))

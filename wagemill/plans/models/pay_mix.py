@@ -11,7 +11,7 @@ from wagemill.operators.frames import checkpoint_and_measure
 from wagemill.schema import CASH_PARTS
 from wagemill.session import scratch_folder
 from wagemill.sources.csv_files import write_csv
-from wagemill.sources.tables import read_warehouse
+from wagemill.sources.tables import read_facts
 
 COMPONENTS = (*CASH_PARTS, "benefits")
 
@@ -77,7 +77,7 @@ def learn_centres(points: DataFrame, k: int = 5, seed: int = 1) -> tuple[Centres
 
 def pay_mix_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fact's nearest of five typical pay mixes. The centres are delivered as CSV with their sizes."""
-    points = mixes(read_warehouse(spark, data_dir).compensation)
+    points = mixes(read_facts(spark, data_dir))
     centres, sizes = learn_centres(points)
     number = F.col("id").cast("int")
     shares = F.lit(centres).cast("array<array<double>>")[number]

@@ -16,11 +16,13 @@ from wagemill.schema import (
     FACT_AMOUNTS,
     FACT_KEY,
     GROUP_TOTAL,
+    LOOKUP_TABLES,
     ROW_TOTAL,
     TOTAL_CASH,
+    WIDE_TABLES,
     Warehouse,
 )
-from wagemill.sources.tables import read_loadable, read_table, read_warehouse
+from wagemill.sources.tables import read_facts, read_loadable, read_staged, read_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +80,6 @@ def cash_mismatches(facts: DataFrame) -> DataFrame:
     )
 
 
-def _staged_and_combined(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Warehouse]:
-    """The warehouse with the staged rows in place of its employees and facts, and with both together."""
-    stored = read_warehouse(spark, data_dir)
-    staged = {table: read_table(spark, data_dir, f"staged_{table}") for table in ("employees", "compensation")}
-    combined = {table: stored.tables()[table].unionByName(rows) for table, rows in staged.items()}
-    return stored._replace(**staged), stored._replace(**combined)
-
-
 def _with_outcome(report: DataFrame, strict: bool) -> DataFrame:
     report = checkpoint(report)
     if not (broken := broken_rules(report)):
@@ -99,12 +93,13 @@ def _with_outcome(report: DataFrame, strict: bool) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The staged rows that would break each foreign key. With `strict`, a failure raises."""
-    return _with_outcome(foreign_key_report(*_staged_and_combined(spark, data_dir)), strict)
+    stored, staged = read_warehouse(spark, data_dir, [*LOOKUP_TABLES, "employees"]), read_staged(spark, data_dir)
+    return _with_outcome(foreign_key_report(staged, stored.plus(Warehouse(employees=staged.employees))), strict)
 
 
 def check_keys_and_nulls(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The key and not-null violations if the staged rows were added. With `strict`, a failure raises."""
-    _, combined = _staged_and_combined(spark, data_dir)
+    combined = read_warehouse(spark, data_dir).plus(read_staged(spark, data_dir))
     return _with_outcome(key_report(combined), strict)
 
 
@@ -115,9 +110,9 @@ def first_wins_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed amounts in `load_rows` that a merge would ignore, because their fact is already stored."""
-    return restatements(read_loadable(spark, data_dir), read_warehouse(spark, data_dir))
+    return restatements(read_loadable(spark, data_dir), read_warehouse(spark, data_dir, WIDE_TABLES))
 
 
 def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose total cash does not add up, and by how much."""
-    return cash_mismatches(read_warehouse(spark, data_dir).compensation)
+    return cash_mismatches(read_facts(spark, data_dir))

@@ -60,16 +60,25 @@ TABLE_SCHEMAS = {
 
 
 class Warehouse(NamedTuple):
-    """The five warehouse tables, parents before children."""
+    """The five warehouse tables, parents before children, or as many of them as a job needs."""
 
-    departments: DataFrame
-    job_titles: DataFrame
-    fiscal_years: DataFrame
-    employees: DataFrame
-    compensation: DataFrame
+    departments: DataFrame | None = None
+    job_titles: DataFrame | None = None
+    fiscal_years: DataFrame | None = None
+    employees: DataFrame | None = None
+    compensation: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return self._asdict()
+        return {name: table for name, table in self._asdict().items() if table is not None}
+
+    def plus(self, added: "Warehouse") -> "Warehouse":
+        """These tables with further rows appended, repeats and all."""
+        return self._replace(**{name: getattr(self, name).unionByName(rows) for name, rows in added.tables().items()})
+
+
+LOOKUP_TABLES = ("departments", "job_titles", "fiscal_years")
+EMPLOYEE_TABLES = ("departments", "job_titles", "employees")
+WIDE_TABLES = (*EMPLOYEE_TABLES, "compensation")
 
 
 class ForeignKey(NamedTuple):

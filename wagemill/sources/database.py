@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from wagemill.schema import (
     UNIQUE_KEYS,
     Warehouse,
 )
-from wagemill.session import is_local, run_together
+from wagemill.session import is_local
 
 URL_SETTING = "spark.wagemill.jdbc.url"
 BATCH_ROWS = 10_000
@@ -40,10 +39,10 @@ class Database:
     connections: int = 8
 
     def publish(self, warehouse: Warehouse, constraints: bool = False) -> None:
-        """Drop, recreate and fill the five tables, parents first.
+        """Drop, recreate and fill the tables, parents first.
 
         Primary keys and required columns are always declared. `constraints` adds the unique and foreign
-        keys as well, which suits tables that are known to keep them.
+        keys as well, which suits a whole warehouse that is known to keep them.
         """
         tables = warehouse.tables()
         self._execute(*(f"DROP TABLE {name}" for name in reversed(tables) if self._has_table(name)))
@@ -59,8 +58,8 @@ class Database:
                 ),
             )
 
-    def read_warehouse(self) -> Warehouse:
-        return Warehouse(*run_together(self.spark, *(partial(self.read, table) for table in Warehouse._fields)))
+    def read_warehouse(self, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
+        return Warehouse(**{table: self.read(table) for table in tables})
 
     def read(self, table: str, min_rows_per_task: int = BATCH_ROWS) -> DataFrame:
         """A table in key ranges of equal row counts. Equal widths would starve most tasks when ids have gaps."""

@@ -1,10 +1,12 @@
 """Opening the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.operators.validation import check_rows, loadable
 from wagemill.operators.wide import wide_rows
-from wagemill.schema import TABLE_SCHEMAS, Warehouse
+from wagemill.schema import TABLE_SCHEMAS, WIDE_TABLES, Warehouse
 from wagemill.sources.warehouse_store import WarehouseStore
 
 
@@ -27,13 +29,22 @@ def read_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadable(check_rows(read_for_parsing(spark, data_dir, "load_rows")))
 
 
-def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse that a load published to `data_dir`, or else the five plain tables lying there."""
+def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
+    """The named tables of the warehouse that a load published to `data_dir`, or else the plain ones lying there."""
     store = WarehouseStore(spark, str(data_dir))
     if store.exists():
-        return store.read()
-    return Warehouse(*(read_table(spark, data_dir, name) for name in Warehouse._fields))
+        return store.read(tables)
+    return Warehouse(**{name: read_table(spark, data_dir, name) for name in tables})
+
+
+def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_warehouse(spark, data_dir, ["compensation"]).compensation
 
 
 def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_rows(read_warehouse(spark, data_dir))
+    return wide_rows(read_warehouse(spark, data_dir, WIDE_TABLES))
+
+
+def read_staged(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The employees and facts that are offered to the warehouse, before any rule is enforced."""
+    return Warehouse(**{name: read_table(spark, data_dir, f"staged_{name}") for name in ("employees", "compensation")})

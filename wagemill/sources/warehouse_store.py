@@ -1,6 +1,6 @@
 """The warehouse as Parquet, with facts partitioned by year and all five tables changing at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,8 @@ class WarehouseStore:
     def exists(self) -> bool:
         return self._release.number > 0
 
-    def read(self) -> Warehouse:
-        return self._open(self._segments())
+    def read(self, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
+        return self._open({table: self._segments()[table] for table in tables})
 
     def replace(
         self,
@@ -41,15 +41,15 @@ class WarehouseStore:
         before_table: Progress | None = None,
     ) -> Warehouse:
         """Replace all five tables. `audit` sees them as written and can stop the change by raising."""
-        segments = self._write(warehouse.tables(), before_table)
+        segments = self._write(warehouse, before_table)
         written = self._open(segments)
         if audit:
             audit(written)
         self._publish(segments)
         return written
 
-    def append(self, added: Mapping[str, DataFrame], replacing_year: int | None = None) -> None:
-        """Add rows to the named tables, retiring the stored facts of `replacing_year` in the same change."""
+    def append(self, added: Warehouse, replacing_year: int | None = None) -> None:
+        """Add rows to the tables, retiring the stored facts of `replacing_year` in the same change."""
         segments = self._segments()
         if replacing_year is not None:
             segments["compensation"] = [
@@ -66,7 +66,7 @@ class WarehouseStore:
     def _publish(self, segments: Segments) -> None:
         self._release = self.releases.publish(segments, after=self._release)
 
-    def _write(self, tables: Mapping[str, DataFrame], before_table: Progress | None = None) -> Segments:
+    def _write(self, warehouse: Warehouse, before_table: Progress | None = None) -> Segments:
         folder = self.releases.new_folder()
 
         def write(table: str, rows: DataFrame) -> None:
@@ -75,8 +75,8 @@ class WarehouseStore:
             by_year = "fiscal_year" if table == "compensation" else None
             rows.write.parquet(self.releases.path(f"{folder}/{table}"), partitionBy=by_year)
 
-        run_together(self._spark, *(partial(write, *named) for named in tables.items()))
-        return {table: [{"path": f"{folder}/{table}"}] for table in tables}
+        run_together(self._spark, *(partial(write, *named) for named in warehouse.tables().items()))
+        return {table: [{"path": f"{folder}/{table}"}] for table in warehouse.tables()}
 
     def _open(self, segments: Segments) -> Warehouse:
         def read(table: str, path: str, retired_years: list[int] | None = None) -> DataFrame:
@@ -84,6 +84,4 @@ class WarehouseStore:
             rows = self._spark.read.schema(schema).parquet(self.releases.path(path)).select(*schema.names)
             return rows.where(~F.col("fiscal_year").isin(retired_years)) if retired_years else rows
 
-        return Warehouse(
-            *(union_all(read(table, **segment) for segment in segments[table]) for table in Warehouse._fields)
-        )
+        return Warehouse(**{table: union_all(read(table, **part) for part in segments[table]) for table in segments})

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wagemill.functions.money import money_mean, money_sum
 from wagemill.operators.wide import wide_rows
 from wagemill.plans.analysis.distribution import above_threshold, yearly_thresholds
-from wagemill.schema import Warehouse
+from wagemill.schema import WIDE_TABLES, Warehouse
 from wagemill.sources.releases import Releases
 from wagemill.sources.tables import read_warehouse
 from wagemill.streaming.replay import replay
@@ -60,11 +60,11 @@ def raise_alerts(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStrea
 
 def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read `compensation` as a stream, and return the yearly department totals that it leaves."""
-    job = partial(keep_totals, warehouse=read_warehouse(spark, data_dir))
+    job = partial(keep_totals, warehouse=read_warehouse(spark, data_dir, WIDE_TABLES))
     return department_summary(spark, replay(spark, data_dir, "compensation", job)).read()
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read `compensation` as a stream, and return the alerts that it raises."""
-    job = partial(raise_alerts, warehouse=read_warehouse(spark, data_dir))
+    job = partial(raise_alerts, warehouse=read_warehouse(spark, data_dir, WIDE_TABLES))
     return outlier_alerts(spark, replay(spark, data_dir, "compensation", job)).read()
