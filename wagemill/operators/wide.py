@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero, total_benefits, total_comp
+from wagemill.operators.frames import broadcast_if_stored_small
 from wagemill.schema import CASH_PARTS, FACT_AMOUNTS, FACT_KEY, TOTAL_CASH, Warehouse
 
 WIDE_CASH = ("base_pay", "overtime", "sick_vacation", "other_cash", "total_cash")
@@ -26,9 +27,9 @@ def with_job_texts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A shuffle on department would be badly skewed, so both tables are broadcast for as long as they are small.
     """
-    departments = broadcast_if_stored_small(warehouse.departments).toDF("department_id", "department")
-    titles = broadcast_if_stored_small(warehouse.job_titles).toDF("job_title_id", "job_title")
-    return rows.join(departments, "department_id").join(titles, "job_title_id")
+    departments, titles = map(broadcast_if_stored_small, (warehouse.departments, warehouse.job_titles))
+    in_departments = rows.join(departments.selectExpr("id AS department_id", "name AS department"), "department_id")
+    return in_departments.join(titles.selectExpr("id AS job_title_id", "title AS job_title"), "job_title_id")
 
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
