@@ -10,7 +10,7 @@ from wagemill import cli
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    monkeypatch.setattr(cli, "start_session", lambda settings: spark)
 
 
 def test_build_merge_and_report(tmp_path, capsys):

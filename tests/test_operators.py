@@ -102,7 +102,7 @@ def test_a_lookup_spreads_a_hot_key_and_loses_nothing(spark, mostly_one_key):
 
 
 def test_group_figures_spread_a_hot_key(mostly_one_key):
-    figures = {"rows": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))}
+    figures = {"rows": F.count("*"), "last": F.max("id")}
     found = with_group_figures(mostly_one_key, ["key"], spread_by="id", **figures)
     expected = [(row, 90_000, 89_999) if row < 90_000 else (row, 1, row) for row in range(100_000)]
     assert rows_of(found, "id", "rows", "last") == expected

@@ -38,6 +38,11 @@ def test_outliers_lie_strictly_above_the_interpolated_threshold(spark, tmp_path,
     assert pages.outliers_page(spark, data_dir).count() == above
 
 
+def test_outliers_of_more_rows_than_positions_fit_in_32_bits(spark):
+    selected = spark.range(1_000_000).selectExpr("CAST(id / 100 AS DECIMAL(17, 2)) AS total_comp")
+    assert rows_of(pages.outliers(selected).groupBy("threshold").count()) == [(9899.9901, 10_000)]
+
+
 def test_a_tie_goes_to_the_first_name_and_a_zero_total_has_no_share(spark, tmp_path):
     records = [*paid([0], department="éco"), *paid([0], department="Zoo"), *paid([0], department="air")]
     kpis = panels.overview_kpis(spark, payroll(tmp_path, records)).first()

@@ -67,10 +67,11 @@ def test_a_merged_table_applies_each_batch_once_and_keeps_few_segments(spark, tm
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_a_replay_takes_several_batches_and_every_row(spark, tiny_dir, tmp_path, files):
+def test_a_replay_takes_several_batches_and_every_row_once(spark, tiny_dir, tmp_path, files):
     rows = read_rows(tiny_dir, "raw_pay")
     for number in range(files):
         write_table(tmp_path / "raw_pay.parquet" / f"{number}.parquet", "raw_pay", rows[number::files])
     root = replay(spark, str(tmp_path), "raw_pay", records.watch_quality)
+    replay(spark, str(tmp_path), "raw_pay", records.watch_quality, root)
     assert Releases(spark, f"{root}/daily_counts").require().number == 3
     assert sum(row.row_count for row in records.daily_counts(spark, root).read().collect()) == len(rows)

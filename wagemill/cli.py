@@ -12,7 +12,7 @@ from wagemill.catalog import all_jobs
 from wagemill.errors import ConfigurationError, WagemillError
 from wagemill.operators.wide import Selection
 from wagemill.plans.etl.incremental import merge_rows, reload_year
-from wagemill.plans.etl.run import STEP_NAMES, Etl
+from wagemill.plans.etl.run import STEPS, Etl, planned_steps
 from wagemill.schema import TABLE_SCHEMAS
 from wagemill.session import start_session
 from wagemill.sources.csv_files import read_clean_csv
@@ -26,8 +26,9 @@ _FILTERS = ("year", "departments", "min_comp", "max_comp")
 
 
 def _etl(args: argparse.Namespace) -> None:
-    spark, inputs = start_session(), {}
-    if args.resources:
+    steps = planned_steps(args.steps)
+    spark, inputs = start_session(settings=dict(args.conf)), {}
+    if args.resources and "extract" in steps:
         inputs["pages"] = download_pages(spark.read.csv(args.resources, _RESOURCE_LIST, header=True, mode="FAILFAST"))
     if args.pages:
         inputs["pages"] = spark.read.schema(TABLE_SCHEMAS["feed_pages"]).parquet(args.pages)
@@ -36,11 +37,11 @@ def _etl(args: argparse.Namespace) -> None:
     if args.clean_csv:
         inputs["clean"] = read_clean_csv(spark, args.clean_csv, args.multiline)
     job = Etl(spark, args.root, aliases=args.aliases, strict=args.strict, **inputs)
-    print(json.dumps(job.run(args.steps), indent=2))
+    print(json.dumps(job.run(steps), indent=2))
 
 
 def _merge(args: argparse.Namespace) -> None:
-    spark = start_session()
+    spark = start_session(settings=dict(args.conf))
     rows, store = read_clean_csv(spark, args.clean_csv, args.multiline), WarehouseStore(spark, args.warehouse)
     if args.replace_year is None:
         merge_rows(rows, store, args.strict)
@@ -57,7 +58,7 @@ def _run(args: argparse.Namespace) -> None:
         options = {name: options[name] for name in options.keys() - filters} | {"selection": Selection(**filters)}
     if unusable := sorted(options.keys() - accepted):
         raise ConfigurationError(f"{args.job} takes no {', '.join(unusable)}")
-    result = job(start_session(), args.data_dir, **options)
+    result = job(start_session(settings=dict(args.conf)), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -69,8 +70,13 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _year_and_path(text: str) -> tuple[int, str]:
-    year, path = text.split("=", 1)
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _yearly_file(text: str) -> tuple[int, str]:
+    year, path = _setting(text)
     return int(year), path
 
 
@@ -81,16 +87,17 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line", dest="multiline", action="store_false", help="split large CSV files: no field has line breaks"
     )
     parser = argparse.ArgumentParser(prog="wagemill", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True)
 
     etl = commands.add_parser("etl", parents=[loading], help="extract, transform and load")
     etl.set_defaults(command=_etl, aliases=ALIASES)
     etl.add_argument("root", help="the folder that holds raw, clean and warehouse")
-    etl.add_argument("steps", nargs="*", help=f"any of {', '.join(STEP_NAMES)}; all three steps by default")
+    etl.add_argument("steps", nargs="*", help=f"any of {', '.join(STEPS)}; all three steps by default")
     source = etl.add_mutually_exclusive_group()
     source.add_argument("--resources", help="for extract: a CSV of fiscal_year, resource_id and url to download")
     source.add_argument("--pages", help="for extract: Parquet of responses that are already downloaded")
-    source.add_argument("--raw-csv", action="append", type=_year_and_path, metavar="YEAR=PATH", help="for transform")
+    source.add_argument("--raw-csv", action="append", type=_yearly_file, metavar="YEAR=PATH", help="for transform")
     source.add_argument("--clean-csv", help="for load")
     etl.add_argument(
         "--no-benefit-aliases",

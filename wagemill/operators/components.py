@@ -52,5 +52,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for parents in reversed(levels):
         followed = lookup(parents, roots.toDF("parent", "root"), ["parent"], spread_by="node")
         roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    figures = {"component": (F.min, "node"), "size": (F.sum, F.lit(1))}
+    figures = {"component": F.min("node"), "size": F.count("*")}
     return with_group_figures(checkpoint(roots), ["parent"], spread_by="node", **figures).drop("parent")

@@ -5,8 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagemill.operators.frames import checkpoint
 from wagemill.session import shuffle_tasks
 
+_SEGMENTS = 4
+
+
+def _with_possible_partners(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Leave out the texts that provably have no partner, which are usually most.
+
+    One edit touches one segment of the longer text, so partners agree before and after that segment. Each
+    text is tried as the longer and as the shorter one, and goes if it is alone in every such outline.
+    """
+    start, end = (F.expr(f"INT(longer * {cut} DIV {_SEGMENTS})") for cut in ("segment", "(segment + 1)"))
+    outline = F.xxhash64(*block, "longer", "segment", F.left(text, start), F.right(text, F.col("longer") - end))
+    lonely = (
+        spellings.withColumn("longer", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .groupBy(outline)
+        .agg(F.count("*").alias("texts"), F.min("spelling").alias("spelling"))
+        .where("texts = 1")
+        .groupBy("spelling")
+        .count()
+        .where(F.col("count") == 2 * _SEGMENTS)
+    )
+    return spellings.join(lonely, "spelling", "left_anti")
+
 
 def _signatures(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     """Per text and position: hashes of the text `whole`, with that letter `masked`, and with it `deleted`.
@@ -39,20 +63,19 @@ def _signatures(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFr
 def one_edit_pairs(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     """The pairs `a`, `b` of `spelling` ids in one block whose texts differ by exactly one code point.
 
-    Texts must be non-empty and distinct within a block. Two texts share a signature only if they are one
-    edit apart, so the joins produce no more than the answer, however large a block is. The texts themselves
-    are compared at the end only to rule out a collision of hashes.
+    Texts must be non-empty and distinct within a block. A replacement makes two texts equal when `masked`,
+    and an insertion makes one when `deleted` equal to the other `whole`. So the join produces only true
+    pairs, however large a block is. The texts are compared at the end to rule out a collision of hashes.
     """
+    spellings = checkpoint(_with_possible_partners(spellings.select("spelling", text, *block), text, block))
+    signatures = _signatures(spellings, text, block)
+    edited = signatures.selectExpr("spelling AS a", "place", "posexplode(array(masked, deleted)) AS (shorter, hash)")
+    partners = signatures.selectExpr(
+        "spelling AS b", "posexplode(array(masked, IF(place = 0, whole, NULL))) AS (shorter, hash)"
+    )
     # Spark sizes exploded rows as it does their source, and would broadcast them without the hint.
-    signatures = _signatures(spellings, text, block).hint("merge")
-
-    def meeting(kind: str, partners: DataFrame, partner_kind: str) -> DataFrame:
-        edited = signatures.selectExpr("spelling AS a", "place", f"{kind} AS signature")
-        return edited.join(partners.selectExpr("spelling AS b", f"{partner_kind} AS signature"), "signature")
-
-    replaced = meeting("masked", signatures, "masked").where("a < b")
-    shortened = meeting("deleted", signatures.where("place = 0"), "whole")
-    pairs = replaced.unionByName(shortened).groupBy("a", "b").agg(F.min("place").alias("place"))
+    matches = edited.join(partners.hint("merge"), ["hash", "shorter"]).where("shorter = 1 OR a < b")
+    pairs = matches.groupBy("a", "b").agg(F.min("place").alias("place"))
     for end in "ab":
         pairs = pairs.join(spellings.select(F.col("spelling").alias(end), F.col(text).alias(f"text_{end}")), end)
     rest_a, rest_b = (F.overlay(f"text_{end}", F.lit(""), F.col("place") + 1, F.lit(1)) for end in "ab")

@@ -1,12 +1,16 @@
-"""Joins and group figures that stay balanced when one key, such as a withheld name, holds most rows."""
+"""Joins and group figures that stay balanced when one key, such as a withheld name, holds most rows.
 
-from collections.abc import Callable, Sequence
+Only the `HOT_KEYS` commonest keys are salted. That list is small enough to broadcast, and no key outside
+it can hold more than one in `HOT_KEYS` rows. `spread_by` is always a column that varies within a key.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
-HOT_KEYS = 1000
+HOT_KEYS = 4096
 ROWS_PER_SALT = 2000
 
 
@@ -15,44 +19,39 @@ def salt(*spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
-    """Join rows to a table that has one row per key, spreading the busiest keys over many tasks.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *figures)
+    return F.broadcast(counted.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join rows to a table that has one row per key, with key columns of the same types.
 
-    Only the `HOT_KEYS` commonest keys are salted, so the table barely grows, and no other key can hold
-    more than a thousandth of the rows. `spread_by` is a column that varies within a key.
+    The rows of a hot key are spread over many tasks, and its one row of the table is copied to each.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
-    busiest = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key")
-        .limit(HOT_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALTS)).alias("_ways"))
-    )
-    ways = F.coalesce("_ways", F.lit(1))
+    hot = _hot_keys(rows.select(key_hash), ["_key"])
+    ways = F.least(F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1)), F.lit(SALTS))
 
     def salted(side: DataFrame, salts: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(busiest), "_key", "left")
-        return marked.select(*side.columns, salts.alias("_salt"))
+        return side.select("*", key_hash).join(hot, "_key", "left").select(*side.columns, salts.alias("_salt"))
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), ways))
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
-def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], /, spread_by: str, **figures: tuple[Callable, Column | str]
-) -> DataFrame:
-    """Give each row aggregates of its group, like a window, without bringing a group to one task.
+def with_group_figures(rows: DataFrame, keys: Sequence[str], /, spread_by: str, **figures: Column) -> DataFrame:
+    """Give each row named aggregates of its group, whose keys must not be null.
 
-    A figure is `(F.sum | F.min | F.max, column)`: a function that can merge its own partial results.
-    The keys must not be null.
+    Ordinary groups get them from a window. A hot group is aggregated in parts, and its rows are scattered
+    over the window's tasks only to be carried along.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
-    parts = salted.groupBy(*keys, "_salt").agg(*(merge(of).alias(name) for name, (merge, of) in figures.items()))
-    group = Window.partitionBy(*keys)
-    merged = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in figures.items()})
-    return salted.join(merged, [*keys, "_salt"]).drop("_salt")
+    hot = _hot_keys(rows, keys, *(figure.alias(f"_hot_{name}") for name, figure in figures.items()))
+    is_hot, group = F.isnotnull("_rows"), Window.partitionBy(*keys, "_part")
+    parted = rows.join(hot, list(keys), "left").withColumn("_part", F.when(is_hot, F.col(spread_by)))
+    chosen = [
+        F.when(is_hot, F.col(f"_hot_{name}")).otherwise(figure.over(group)).alias(name)
+        for name, figure in figures.items()
+    ]
+    return parted.select(*rows.columns, *chosen)

@@ -20,7 +20,7 @@ def similar_names(employees: DataFrame) -> DataFrame:
     Edits are sought among distinct spellings. Only then are spellings expanded to their holders, who are
     cut into tiles, so that the many pairs of a much repeated name are written by many tasks.
     """
-    figures = {"spelling": (F.min, F.col("id")), "holders": (F.sum, F.lit(1))}
+    figures = {"spelling": F.min("id"), "holders": F.count("*")}
     named = with_group_figures(employees.where(F.col("name") != ""), [*_JOB, "name"], spread_by="id", **figures)
     holders = checkpoint(named.withColumn("tiles", F.ceil(F.col("holders") / _HOLDERS_PER_TILE)))
     spellings = holders.where(F.col("id") == F.col("spelling"))
@@ -71,9 +71,9 @@ def _career_links(employees: DataFrame, facts: DataFrame) -> DataFrame:
         visits,
         ["name", "shared_kind", "shared_id", "year"],
         spread_by="id",
-        lowest=(F.min, F.col("id")),
-        any_ends=(F.max, F.col("ends")),
-        all_end=(F.min, F.col("ends")),
+        lowest=F.min("id"),
+        any_ends=F.max("ends"),
+        all_end=F.min("ends"),
     )
     return handovers.where("any_ends AND NOT all_end").selectExpr("id AS a", "lowest AS b")
 

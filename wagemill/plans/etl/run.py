@@ -20,7 +20,14 @@ from wagemill.sources.raw import RawYears, read_raw_tables
 from wagemill.sources.tables import read_for_parsing
 from wagemill.sources.warehouse_store import Progress, WarehouseStore
 
-STEP_NAMES = ("extract", "transform", "load", "etl")
+STEPS = {"extract": ["extract"], "transform": ["transform"], "load": ["load"], "etl": ["extract", "transform", "load"]}
+
+
+def planned_steps(names: Sequence[str]) -> list[str]:
+    """The single steps that the names stand for, in the order given; all three if there is no name."""
+    if unknown := [name for name in names if name not in STEPS]:
+        raise ConfigurationError(f"Unknown steps {unknown}: choose from {', '.join(STEPS)}")
+    return [step for name in names or ["etl"] for step in STEPS[name]]
 
 
 @dataclass(frozen=True)
@@ -42,10 +49,8 @@ class Etl:
 
     def run(self, steps: Sequence[str] = ()) -> dict:
         """Run the named steps in the order given, or all three, and return their counts."""
-        if unknown := [step for step in steps if step not in STEP_NAMES]:
-            raise ConfigurationError(f"Unknown steps {unknown}: choose from {', '.join(STEP_NAMES)}")
         report = {}
-        for step in steps or ["etl"]:
+        for step in planned_steps(steps):
             report |= getattr(self, step)()
         return report
 
@@ -62,9 +67,6 @@ class Etl:
         rows = read_clean(self.spark, f"{self.root}/clean") if self.clean is None else self.clean
         return load(rows, f"{self.root}/warehouse", self.strict, self.before_table)
 
-    def etl(self) -> dict:
-        return self.extract() | self.transform() | self.load()
-
     def warehouse(self) -> Warehouse:
         return WarehouseStore(self.spark, f"{self.root}/warehouse").read()
 

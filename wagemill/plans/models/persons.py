@@ -24,16 +24,6 @@ PLACEHOLDER_NAMES = ("", "Withheld", "Redacted", "Unknown", "Vacant", "N/A", "Na
 _CELL = (*EMPLOYEE_KEY, "tier")
 _UNKNOWN_TIER = 0
 
-# A group of stints is summed up by these figures. `years` is a set, with one bit per fiscal year.
-_HISTORY = {
-    "lowest": (F.min, "stint"),
-    "stints": (F.sum, "one"),
-    "all_records": (F.sum, "records"),
-    "all_years": (F.bit_or, "years"),
-    "low_tier": (F.min, "known_tier"),
-    "high_tier": (F.max, "known_tier"),
-}
-
 
 def pension_tier() -> Column:
     """The retirement contribution in half percents of base pay. Being set at hiring, it tells namesakes apart."""
@@ -41,6 +31,21 @@ def pension_tier() -> Column:
     return F.when(steps.between(1, 200), steps).otherwise(_UNKNOWN_TIER).cast("int")
 
 
+def _with_history(stints: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the joint history of each group of stints. `years` is a set, with one bit per fiscal year."""
+    return with_group_figures(
+        stints,
+        keys,
+        spread_by="stint",
+        lowest=F.min("stint"),
+        stints=F.count("*"),
+        all_records=F.sum("records"),
+        all_years=F.bit_or("years"),
+        low_tier=F.min("known_tier"),
+        high_tier=F.max("known_tier"),
+    )
+
+
 def _fits_one_person(job_changes: Column) -> Column:
     """One person has one tier, and one record a year plus at most one more for each change of job."""
     extra_records = F.col("all_records") - F.bit_count("all_years")
@@ -52,8 +57,7 @@ def _with_record_ids(raw: DataFrame) -> DataFrame:
     rows = clean(raw, [*MONEY_STEPS, *KEY_STEPS]).select(
         "src_row", *FACT_KEY, pension_tier().alias("tier"), F.xxhash64(*CLEAN_AMOUNTS).alias("amounts")
     )
-    first = (F.min, F.col("src_row"))
-    return with_group_figures(checkpoint(rows), [*FACT_KEY, "amounts"], spread_by="src_row", record=first)
+    return with_group_figures(checkpoint(rows), [*FACT_KEY, "amounts"], spread_by="src_row", record=F.min("src_row"))
 
 
 def _stint_cells(records: DataFrame) -> DataFrame:
@@ -79,7 +83,6 @@ def _stints(cells: DataFrame) -> DataFrame:
         F.sum("records").alias("records"),
         F.bit_or("years").alias("years"),
         commonest_known.alias("known_tier"),
-        F.lit(1).alias("one"),
     )
 
 
@@ -95,7 +98,7 @@ def _block_links(stints: DataFrame) -> DataFrame:
     ]
     members = stints.select("*", F.posexplode(F.array(*blocks)).alias("rule", "block"))
     job_changes = F.when(F.col("rule") == 0, 0).otherwise(F.col("stints") - 1)
-    judged = with_group_figures(members, ["rule", "block"], spread_by="stint", **_HISTORY)
+    judged = _with_history(members, ["block", "rule"])
     return judged.where((F.col("stints") > 1) & _fits_one_person(job_changes)).selectExpr("stint AS a", "lowest AS b")
 
 
@@ -115,7 +118,7 @@ def _linked_persons(stints: DataFrame) -> DataFrame:
     """The `person` of each linked stint. A chain of links that no longer fits one person is dissolved."""
     components = connected_components(_block_links(stints).unionByName(_slip_links(stints)))
     linked = checkpoint(stints.join(components.selectExpr("node AS stint", "component AS person"), "stint"))
-    judged = with_group_figures(linked, ["person"], spread_by="stint", **_HISTORY)
+    judged = _with_history(linked, ["person"])
     return judged.where(_fits_one_person(F.col("stints") - 1)).select("stint", "person")
 
 

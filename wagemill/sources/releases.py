@@ -9,7 +9,7 @@ import json
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.errors import ConcurrentWriteError, MissingInputError
 
@@ -70,3 +70,13 @@ class Releases:
 
     def _hadoop_path(self, relative: str):
         return self._jvm.org.apache.hadoop.fs.Path(self.path(relative))
+
+
+def written_once(rows: DataFrame, root: str) -> str:
+    """The Parquet folder under `root` that holds the rows. They are computed only if no earlier run finished it."""
+    releases = Releases(rows.sparkSession, root)
+    if not (release := releases.latest()).number:
+        folder = releases.new_folder()
+        rows.write.parquet(releases.path(folder))
+        release = releases.publish({"path": folder}, after=release)
+    return releases.path(release.manifest["path"])

@@ -10,7 +10,7 @@ from wagemill.functions.money import money_mean, money_sum
 from wagemill.operators.wide import wide_rows
 from wagemill.plans.analysis.distribution import above_threshold, yearly_thresholds
 from wagemill.schema import WIDE_TABLES, Warehouse
-from wagemill.sources.releases import Releases
+from wagemill.sources.releases import written_once
 from wagemill.sources.tables import read_warehouse
 from wagemill.streaming.replay import replay
 from wagemill.streaming.sinks import BatchTable, MergedTable, write_to
@@ -39,32 +39,25 @@ def keep_totals(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStream
     return write_to(totals, root, department_summary(facts.sparkSession, root), mode="complete")
 
 
-def _fixed_thresholds(warehouse: Warehouse, root: str) -> DataFrame:
-    """The stored facts' thresholds, computed at the first start only, so that a restart judges alike."""
-    spark = warehouse.compensation.sparkSession
-    releases = Releases(spark, root)
-    if not (release := releases.latest()).number:
-        folder = releases.new_folder()
-        yearly_thresholds(wide_rows(warehouse)).write.parquet(releases.path(folder))
-        release = releases.publish({"path": folder}, after=release)
-    return spark.read.parquet(releases.path(release.manifest["path"]))
-
-
 def raise_alerts(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Append to `outlier_alerts` each fact above its department's 99th percentile of the year before."""
-    limits = _fixed_thresholds(warehouse, f"{root}/thresholds").withColumn("fiscal_year", F.col("fiscal_year") + 1)
+    """Append to `outlier_alerts` each fact above its department's 99th percentile of the year before.
+
+    The percentiles are taken from the stored facts at the first start only, so that a restart judges alike.
+    """
+    fixed = written_once(yearly_thresholds(wide_rows(warehouse)), f"{root}/thresholds")
+    limits = facts.sparkSession.read.parquet(fixed).withColumn("fiscal_year", F.col("fiscal_year") + 1)
     wide = wide_rows(warehouse._replace(compensation=facts))
     alerts = above_threshold(wide.select("fact_id", "name", "department", "fiscal_year", "total_comp"), limits)
     return write_to(alerts, root, outlier_alerts(facts.sparkSession, root))
 
 
-def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read `compensation` as a stream, and return the yearly department totals that it leaves."""
     job = partial(keep_totals, warehouse=read_warehouse(spark, data_dir, WIDE_TABLES))
-    return department_summary(spark, replay(spark, data_dir, "compensation", job)).read()
+    return department_summary(spark, replay(spark, data_dir, "compensation", job, output)).read()
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read `compensation` as a stream, and return the alerts that it raises."""
     job = partial(raise_alerts, warehouse=read_warehouse(spark, data_dir, WIDE_TABLES))
-    return outlier_alerts(spark, replay(spark, data_dir, "compensation", job)).read()
+    return outlier_alerts(spark, replay(spark, data_dir, "compensation", job, output)).read()

@@ -6,15 +6,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
+from wagemill.operators.frames import broadcast_if_small
 from wagemill.sources.feed import PAGE, assess, is_sound
 from wagemill.streaming.replay import replay
 from wagemill.streaming.sinks import MergedTable, split_into
 
 
-def _of_newest_pages(records: DataFrame) -> DataFrame:
-    """Joining on the page id keeps the work even, however often one offset was fetched."""
-    newest = records.groupBy(*PAGE).agg(F.max("page_id").alias("page_id"))
-    return records.join(newest.select("page_id"), "page_id", "left_semi")
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    """Keep the pages, or records, of the highest page id at each offset.
+
+    Few pages are superseded, so their ids can usually be broadcast and no record is shuffled.
+    """
+    pages = rows.select(*PAGE, "page_id").distinct()
+    newest = pages.groupBy(*PAGE).agg(F.max("page_id").alias("page_id"))
+    superseded = pages.select("page_id").join(newest, "page_id", "left_anti")
+    return rows.join(broadcast_if_small(superseded), "page_id", "left_anti")
 
 
 def landed_records(spark: SparkSession, root: str) -> MergedTable:
@@ -22,7 +28,7 @@ def landed_records(spark: SparkSession, root: str) -> MergedTable:
 
     A page without records has one row with a null position, so that it too can replace an older page.
     """
-    return MergedTable(spark, f"{root}/records", _of_newest_pages)
+    return MergedTable(spark, f"{root}/records", _without_superseded)
 
 
 def unsound_pages(spark: SparkSession, root: str) -> MergedTable:
@@ -31,7 +37,8 @@ def unsound_pages(spark: SparkSession, root: str) -> MergedTable:
 
 def _records(assessed: DataFrame) -> DataFrame:
     listed = F.posexplode_outer(page_records(F.col("body"))).alias("position", "fields")
-    return assessed.where(is_sound()).select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
+    pages = _without_superseded(assessed.where(is_sound()))
+    return pages.select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
 
 
 def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
@@ -44,9 +51,9 @@ def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
     return split_into(assess(pages).drop("record_keys"), root, tables)
 
 
-def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land `feed_pages` as a stream, and count the records and filled fields held for each offset."""
-    records = landed_records(spark, replay(spark, data_dir, "feed_pages", land_pages)).read()
+    records = landed_records(spark, replay(spark, data_dir, "feed_pages", land_pages, output)).read()
     filled = F.size(F.filter(F.map_values("fields"), lambda value: value != ""))
     return records.groupBy(*PAGE, "page_id").agg(
         F.count("position").alias("record_count"),

@@ -58,7 +58,10 @@ def append_distinct(raw: DataFrame, root: str) -> DataStreamWriter:
 def merge_facts(raw: DataFrame, root: str) -> DataStreamWriter:
     """Keep the lowest `src_row` per employee and year in `merged_facts`. Oversized records go to `refused_records`."""
     spark = raw.sparkSession
-    tables = {merged_facts(spark, root): loadable, refused_records(spark, root): refused}
+    tables = {
+        merged_facts(spark, root): lambda checked: first_facts(loadable(checked)),
+        refused_records(spark, root): refused,
+    }
     return split_into(check_rows(clean(raw, FIELD_STEPS)), root, tables)
 
 
@@ -80,18 +83,18 @@ def watch_quality(raw: DataFrame, root: str) -> DataStreamWriter:
     return write_to(daily_quality(raw), root, daily_counts(raw.sparkSession, root), mode="complete")
 
 
-def stream_clean_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean `raw_pay` as a stream, and return the distinct records that were appended."""
-    return clean_records(spark, replay(spark, data_dir, "raw_pay", append_distinct)).read()
+    return clean_records(spark, replay(spark, data_dir, "raw_pay", append_distinct, output)).read()
 
 
-def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge `raw_pay` into facts as a stream, with source order deciding even when rows come late."""
-    facts = merged_facts(spark, replay(spark, data_dir, "raw_pay", merge_facts)).read()
+    facts = merged_facts(spark, replay(spark, data_dir, "raw_pay", merge_facts, output)).read()
     totals = facts.select(*FACT_KEY, "src_row", *wide_amounts())
     return totals.select(*FACT_KEY, "src_row", "total_cash", "total_benefits", "total_comp")
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch `raw_pay` as a stream, and return the daily counts of missing keys and unreadable amounts."""
-    return daily_counts(spark, replay(spark, data_dir, "raw_pay", watch_quality)).read()
+    return daily_counts(spark, replay(spark, data_dir, "raw_pay", watch_quality, output)).read()

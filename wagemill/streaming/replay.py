@@ -29,18 +29,17 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, batches: int = REPLAY_BATCHES) -> str:
-    """Run a streaming job over a whole stored table, in several batches, and return the job's new root folder.
+def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, root: str | None = None) -> str:
+    """Run a streaming job over a whole stored table, in several batches, and return the job's root folder.
 
-    A stream takes whole files. A table of many files is read where it lies, and one of too few files is
-    first copied into more.
+    Given the root of a replay that stopped, it carries on from there. A stream takes whole files, so a table
+    of many files is read where it lies, and one of too few is first copied into more.
     """
-    root, inbox = scratch_folder(spark, f"{table}-stream"), f"{data_dir}/{table}.parquet"
+    root, inbox = root or scratch_folder(spark, f"{table}-stream"), f"{data_dir}/{table}.parquet"
     stored = read_table(spark, data_dir, table)
-    if len(stored.inputFiles()) < batches:
-        inbox = f"{root}/{table}.parquet"
+    if len(stored.inputFiles()) < REPLAY_BATCHES:
         tasks_per_batch = max(spark.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
-        stored.repartition(batches * tasks_per_batch, stored.columns[0]).write.parquet(inbox)
-        stored = read_table(spark, root, table)
-    catch_up(job(read_arrivals(spark, inbox, table, ceil(len(stored.inputFiles()) / batches)), root))
+        inbox = written_once(stored.repartition(REPLAY_BATCHES * tasks_per_batch, stored.columns[0]), f"{root}/inbox")
+        stored = spark.read.schema(stored.schema).parquet(inbox)
+    catch_up(job(read_arrivals(spark, inbox, table, ceil(len(stored.inputFiles()) / REPLAY_BATCHES)), root))
     return root

@@ -54,9 +54,9 @@ class BatchTable:
 class MergedTable(BatchTable):
     """A table that each batch adds to, with `combine` deciding which rows of a key remain.
 
-    `combine` must give the same result however its input was split and combined before. A batch then
-    writes only its own rows. Every `fan_in` segments of one size are combined into one, so a row is
-    rewritten a logarithmic number of times instead of once per batch.
+    Batches come already combined, and `combine` must give the same result however its input was split and
+    combined before. A batch then writes only its own rows. Every `fan_in` segments of one size are combined
+    into one, so a row is rewritten a logarithmic number of times instead of once per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, combine: Combine = lambda rows: rows, fan_in: int = 8):
@@ -65,7 +65,7 @@ class MergedTable(BatchTable):
         self._fan_in = fan_in
 
     def _after(self, segments: list[dict], batch: DataFrame) -> list[dict]:
-        segments = [*segments, self._store(self._combine(batch), level=0)]
+        segments = [*segments, self._store(batch, level=0)]
         while len(segments) >= self._fan_in and segments[-self._fan_in]["level"] == segments[-1]["level"]:
             newest = self._open(segments[-self._fan_in :], batch.schema)
             segments[-self._fan_in :] = [self._store(newest, level=segments[-1]["level"] + 1)]
