@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagemill.session import shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+# How many times larger than its Parquet files a table is taken to be in memory.
 _DECOMPRESSION = 10
 
 

@@ -32,15 +32,16 @@ def with_job_texts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return in_departments.join(titles.selectExpr("id AS job_title_id", "title AS job_title"), "job_title_id")
 
 
-def named_facts(warehouse: Warehouse) -> DataFrame:
-    """Every fact that reaches an employee, a department and a title, with its amounts as stored.
+def named_facts(warehouse: Warehouse, amounts: Sequence[Column | str] = FACT_AMOUNTS) -> DataFrame:
+    """Every fact that reaches an employee, a department and a title, with the given amounts.
 
-    Employees grow with the facts and get no hint. The two are joined before any further text is attached.
+    Employees grow with the facts, so this join is the one large shuffle of a report. Amounts are computed
+    before it and texts attached after it: a report on a total then shuffles that total, not its parts.
     """
-    facts = warehouse.compensation.withColumnRenamed("id", "fact_id")
+    facts = warehouse.compensation.select(F.col("id").alias("fact_id"), "employee_id", "fiscal_year", *amounts)
     employees = warehouse.employees.withColumnRenamed("id", "employee_id")
     joined = with_job_texts(facts.join(employees, "employee_id"), warehouse)
-    return joined.select("fact_id", "employee_id", *FACT_KEY, *FACT_AMOUNTS)
+    return joined.select(*dict.fromkeys(("fact_id", "employee_id", *FACT_KEY, *facts.columns)))
 
 
 def wide_amounts() -> list[Column]:
@@ -51,7 +52,7 @@ def wide_amounts() -> list[Column]:
 
 def wide_rows(warehouse: Warehouse) -> DataFrame:
     """`fact_id`, `employee_id` and the `WIDE_COLUMNS`, none of which is null."""
-    return named_facts(warehouse).select("fact_id", "employee_id", *FACT_KEY, *wide_amounts())
+    return named_facts(warehouse, wide_amounts())
 
 
 @dataclass(frozen=True)
