@@ -19,7 +19,7 @@ def spark():
         # Far from UTC, so that a job which leans on the session's time zone is caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -178,6 +178,7 @@ def test_each_kind_of_case_is_resolved(spark):
         [raw_row("Doe,Jo", 2021), raw_row(" DOE,JO", 2021), raw_row("Doe,Jp", 2022), raw_row("Doe,Jo", 2023)],
         [raw_row("Roe,Al", 2021), raw_row("Roe,Al", 2021, title="Chief"), raw_row("Roe,Al", 2022, "Zoo", "Vet")],
         [raw_row("Moe,Bea T", 2021), raw_row("Moe,Bea", 2022)],
+        [raw_row("Peña,José A", 2021), raw_row("Pen\u0303a,Jose\u0301  A", 2022), raw_row("PENA,JOSE A", 2023)],
         [raw_row("Poe,Cy", year, pension=0.1) for year in (2021, 2022)],
         [raw_row("Poe,Cy", year, pension=0.2) for year in (2021, 2022)],
         [raw_row("Zoe,Di", year) for year in (2021, 2022)],

@@ -1,4 +1,6 @@
-"""Trimming, title case and missing markers."""
+"""Trimming, case and missing markers."""
+
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ MISSING_MARKERS = (
     "null",
 )
 
+# The accented Latin letters in lower case, each with its plain letter.
+_UNACCENTED = {
+    letter: plain
+    for letter in map(chr, range(0xE0, 0x180))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+}
 _ASCII_TITLE_CASE = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)*+\z"
 
 
@@ -60,3 +68,12 @@ def title_case(text: Column) -> Column:
     spaced = F.regexp_replace(text, r"\p{LC}++", " $0")
     recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{LC})", "")
     return F.when(text.rlike(_ASCII_TITLE_CASE), text).otherwise(recased)
+
+
+def loose_form(text: Column) -> Column:
+    """A text as it is compared when matching people: in lower case, without accents, and with single spaces."""
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}+|(?<= ) +", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii & ~text.contains("  "), F.lower(text)).otherwise(
+        F.translate(unmarked, "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    )

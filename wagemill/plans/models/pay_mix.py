@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero, total_benefits
-from wagemill.operators.frames import checkpoint_and_measure
+from wagemill.operators.frames import checkpoint_and_measure, computed_once
 from wagemill.schema import CASH_PARTS
 from wagemill.session import scratch_folder
 from wagemill.sources.csv_files import write_csv
@@ -27,9 +27,9 @@ def mixes(facts: DataFrame) -> DataFrame:
     Shares are divided in whole cents, which doubles hold exactly, so equal mixes get identical shares.
     """
     amounts = [*map(or_zero, CASH_PARTS), total_benefits()]
-    cents = facts.select("id", *((amount * 100).cast("long").alias(name) for amount, name in zip(amounts, COMPONENTS)))
+    cents = facts.select("id", *(F.rint(amount.cast("double") * 100) for amount in amounts)).toDF("id", *COMPONENTS)
     total = sum(map(F.col, COMPONENTS))
-    usable = cents.where((F.least(*COMPONENTS) >= 0) & (total > 0))
+    usable = computed_once(cents).where((F.least(*COMPONENTS) >= 0) & (total > 0))
     return usable.select(F.col("id").alias("fact_id"), *((F.col(name) / total).alias(name) for name in COMPONENTS))
 
 
@@ -75,16 +75,22 @@ def learn_centres(points: DataFrame, k: int = 5, seed: int = 1) -> tuple[Centres
         centres.append(mix)
 
 
+def _centre_table(spark: SparkSession, centres: Centres, sizes: list[int]) -> DataFrame:
+    listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "shares")
+    return (
+        spark.range(1, numPartitions=1)
+        .select(listed)
+        .select(
+            "cluster_no",
+            F.get(F.lit(sizes).cast("array<bigint>"), "cluster_no").alias("size"),
+            *(F.col("shares")[place].alias(name) for place, name in enumerate(COMPONENTS)),
+        )
+    )
+
+
 def pay_mix_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fact's nearest of five typical pay mixes. The centres are delivered as CSV with their sizes."""
     points = mixes(read_facts(spark, data_dir))
     centres, sizes = learn_centres(points)
-    number = F.col("id").cast("int")
-    shares = F.lit(centres).cast("array<array<double>>")[number]
-    table = spark.range(0, len(centres), numPartitions=1).select(
-        number.alias("cluster_no"),
-        F.lit(sizes).cast("array<bigint>")[number].alias("size"),
-        *(shares[place].alias(name) for place, name in enumerate(COMPONENTS)),
-    )
-    write_csv(table, output or scratch_folder(spark, "pay-mix-centres"))
+    write_csv(_centre_table(spark, centres, sizes), output or scratch_folder(spark, "pay-mix-centres"))
     return assign(points, centres).select("fact_id", "cluster_no", "distance")

@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import ratio
+from wagemill.functions.text import loose_form
 from wagemill.operators.cleaning import KEY_STEPS, MONEY_STEPS, clean
 from wagemill.operators.components import connected_components
-from wagemill.operators.frames import checkpoint
+from wagemill.operators.frames import checkpoint, computed_once
 from wagemill.operators.similarity import one_edit_pairs
 from wagemill.operators.skew import lookup, with_group_figures
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY, FACT_KEY
 from wagemill.sources.tables import read_for_parsing
 
-# Cleaned names that say nothing about who was paid.
-PLACEHOLDER_NAMES = ("", "Withheld", "Redacted", "Unknown", "Vacant", "N/A", "Na", "Nan", "None", "Null")
+# Names, in lower case, that say nothing about who was paid.
+PLACEHOLDER_NAMES = ("", "withheld", "redacted", "unknown", "vacant", "n/a", "none", "null")
 
 _CELL = (*EMPLOYEE_KEY, "tier")
 _UNKNOWN_TIER = 0
@@ -27,7 +28,7 @@ _UNKNOWN_TIER = 0
 
 def pension_tier() -> Column:
     """The retirement contribution in half percents of base pay. Being set at hiring, it tells namesakes apart."""
-    steps = F.round(ratio(F.col("retirement_contributions_city_paid"), F.col("base_pay")) * 200)
+    steps = F.rint(ratio(F.col("retirement_contributions_city_paid"), F.col("base_pay")) * 200)
     return F.when(steps.between(1, 200), steps).otherwise(_UNKNOWN_TIER).cast("int")
 
 
@@ -53,9 +54,14 @@ def _fits_one_person(job_changes: Column) -> Column:
 
 
 def _with_record_ids(raw: DataFrame) -> DataFrame:
-    """Cleaned keys and tier of each raw row, and `record`: the first row that it is a copy of."""
-    rows = clean(raw, [*MONEY_STEPS, *KEY_STEPS]).select(
-        "src_row", *FACT_KEY, pension_tier().alias("tier"), F.xxhash64(*CLEAN_AMOUNTS).alias("amounts")
+    """Each raw row's `cleaned` keys, their loose forms, its tier, and `record`: the first row that it copies."""
+    rows = clean(raw, [*MONEY_STEPS, *KEY_STEPS, computed_once]).select(
+        "src_row",
+        "fiscal_year",
+        F.struct(*FACT_KEY).alias("cleaned"),
+        *(loose_form(F.col(text)).alias(text) for text in EMPLOYEE_KEY),
+        pension_tier().alias("tier"),
+        F.xxhash64(*CLEAN_AMOUNTS).alias("amounts"),
     )
     return with_group_figures(checkpoint(rows), [*FACT_KEY, "amounts"], spread_by="src_row", record=F.min("src_row"))
 
@@ -89,14 +95,14 @@ def _stints(cells: DataFrame) -> DataFrame:
 def _block_links(stints: DataFrame) -> DataFrame:
     """Edges within each block of stints that fits one person as a whole. No pairs are formed."""
     without_initial = F.regexp_replace("name", r" \p{L}\.?\z", "")
-    blocks = [
-        F.xxhash64(without_initial, "department", "job_title"),
+    within_a_job = F.xxhash64(without_initial, "department", "job_title")
+    across_jobs = [
         F.xxhash64("name", "department"),
         F.xxhash64("name", "job_title"),
         F.xxhash64("name", "known_tier"),
         F.xxhash64("name"),
     ]
-    members = stints.select("*", F.posexplode(F.array(*blocks)).alias("rule", "block"))
+    members = stints.select("*", F.posexplode(F.array(within_a_job, *across_jobs)).alias("rule", "block"))
     job_changes = F.when(F.col("rule") == 0, 0).otherwise(F.col("stints") - 1)
     judged = _with_history(members, ["block", "rule"])
     return judged.where((F.col("stints") > 1) & _fits_one_person(job_changes)).selectExpr("stint AS a", "lowest AS b")
@@ -134,7 +140,7 @@ def resolve_persons(raw: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NA
     persons = cells.select(*_CELL, "stint").join(_linked_persons(checkpoint(_stints(cells))), "stint", "left")
     basis = F.when(F.isnotnull("person"), "linked").when(F.isnotnull("stint"), "one_stint").otherwise("unidentifiable")
     return lookup(rows, persons, _CELL, spread_by="src_row").select(
-        "src_row", F.coalesce("person", "stint", "record").alias("person_id"), *FACT_KEY, basis.alias("basis")
+        "src_row", F.coalesce("person", "stint", "record").alias("person_id"), "cleaned.*", basis.alias("basis")
     )
 
 
