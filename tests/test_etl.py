@@ -218,7 +218,7 @@ def test_accepted_staged_rows_keep_every_rule_and_the_rest_is_quarantined(spark,
     for table in ("employees", "compensation"):
         accepted = [row.outcome == "accepted" for row in outcomes if row.table_name == table]
         assert published.tables()[table].count() == stored.tables()[table].count() + accepted.count(True)
-        assert spark.read.parquet(str(*tmp_path.glob(f"run-*/quarantine/{table}"))).count() == accepted.count(False)
+        assert spark.read.parquet(str(*tmp_path.glob(f"quarantine/run-*/{table}"))).count() == accepted.count(False)
 
 
 @pytest.mark.parametrize("check", [check_foreign_keys, check_keys_and_nulls])

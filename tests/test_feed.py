@@ -38,7 +38,7 @@ def test_only_lists_of_flat_records_are_sound(spark):
 def test_values_and_odd_keys_are_landed_as_written(spark, tmp_path):
     body = (
         r'{"value":[{"Pay":12345678.90,"PAY":-1E+3,"pay ":true,"":"x 1 \" 2 \\","a.b\n":" \u00e9\r\n",'
-        r'"_src_row":0,"fiscal_year":1999,"none":null,"blank":""}]}'
+        r'"_src_row":0,"_corrupt_record":1,"fiscal_year":1999,"none":null,"blank":""}]}'
     )
     landed = extract_feed_to_raw(spark, write_tables(tmp_path, feed_pages=[page(1, body)]))
     assert dict(rows_of(landed, "source_header", "field_value")) == {
@@ -48,6 +48,7 @@ def test_values_and_odd_keys_are_landed_as_written(spark, tmp_path):
         "": 'x 1 " 2 \\',
         "a.b\n": " é\r\n",
         "_src_row": "0",
+        "_corrupt_record": "1",
     }
 
 

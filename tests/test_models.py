@@ -103,10 +103,18 @@ def test_leavers_are_ranked_and_calibrated_without_later_amounts(spark, sample_d
     assert_same_rows(changed.collect(), scored.collect())
 
 
-def test_leavers_when_nobody_ever_left_or_history_is_too_short(spark, tmp_path):
-    records = [{"name": "Al", "fiscal_year": year} for year in (2021, 2022, 2023)]
-    assert rows_of(leaver_model(spark, payroll(tmp_path / "three", records))) == [(2, 1, False, 0)]
-    assert leaver_model(spark, payroll(tmp_path / "two", records[:2])).isEmpty()
+@pytest.mark.parametrize(
+    "names, years, expected",
+    [
+        ("AAA", [2021, 2022, 2023], [(2, 1, False, 0)]),
+        ("ABC", [2021, 2022, 2023], [(2, 2, True, 1)]),
+        ("AA", [2021, 2022], []),
+        ("AAA", [2020, 2021, 2023], []),
+    ],
+)
+def test_leavers_with_one_outcome_or_without_a_year_to_train_on_or_score(spark, tmp_path, names, years, expected):
+    records = [{"name": name, "fiscal_year": year} for name, year in zip(names, years)]
+    assert rows_of(leaver_model(spark, payroll(tmp_path, records))) == expected
 
 
 def test_pay_mixes_go_to_the_nearest_of_five_delivered_centres(spark, sample_dir, tmp_path):

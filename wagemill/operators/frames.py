@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wagemill.session import shared_folder
@@ -60,7 +60,3 @@ def computed_once(rows: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. A column that one of them lacks is null there."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

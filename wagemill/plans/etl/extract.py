@@ -7,25 +7,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagemill.errors import HeaderError
 from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
-from wagemill.operators.frames import broadcast_if_small, checkpoint, no_rows, union_all
-from wagemill.schema import typed
+from wagemill.operators.frames import broadcast_if_small, checkpoint, union_all
 from wagemill.session import run_together, scratch_folder
-from wagemill.sources.csv_files import read_written_csv, write_csv
+from wagemill.sources.csv_files import as_field_array, read_written_csv, text_schema, write_csv
 from wagemill.sources.feed import PAGE, assess, scan_status, scanned_pages
 from wagemill.sources.headers import MAX_HEADERS
-from wagemill.sources.raw import RawYears, numbered_fields
+from wagemill.sources.raw import RawYears
 from wagemill.sources.releases import Releases
 from wagemill.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
 # The columns that follow the source's own in a landed file: the year, and where the record stood.
-_ADDED_HEADERS = ("fiscal_year", "_resource_id", "_record_no", "_src_row")
-_ADDED_SCHEMA = "fiscal_year int, resource_id bigint, record_no bigint, src_row bigint"
+_ADDED = (
+    StructType()
+    .add("fiscal_year", "integer")
+    .add("_resource_id", "long")
+    .add("_record_no", "long")
+    .add("_src_row", "long")
+)
 
 
 def extract(pages: DataFrame, root: str) -> dict:
@@ -98,31 +103,25 @@ def _as_file(pages: DataFrame, headers: Sequence[str], earlier_records: int) ->
         "resource_id",
         F.col("page_skip") + F.col("place") + 1,
         F.col("records_before") + F.col("place") + (earlier_records + 1),
-    ).toDF(*_distinguishable(headers), *_ADDED_HEADERS)
+    ).toDF(*_file_schema(headers).names)
 
 
-def _distinguishable(headers: Sequence[str]) -> list[str]:
-    """Spark writes no two columns whose names differ only in case, so later ones gain a trailing space."""
-    written = {header: header for header in _ADDED_HEADERS}
-    for header in headers:
-        while header.lower() in written:
-            header += " "
-        written[header.lower()] = header
-    return list(written.values())[len(_ADDED_HEADERS) :]
+def _file_schema(headers: Sequence[str]) -> StructType:
+    return StructType([*text_schema(headers, reserved=_ADDED.names), *_ADDED])
 
 
 def read_landed(spark: SparkSession, root: str) -> RawYears:
     """What the last finished `extract` landed. Lines also carry `resource_id` and `record_no`."""
     releases = Releases(spark, root)
-    files = releases.require().manifest["files"]
-    years = [no_rows(spark, f"{_ADDED_SCHEMA}, fields array<string>")]
-    for file in files:
-        fields = numbered_fields(len(file["headers"]))
-        schema = ", ".join(filter(None, [typed(fields, "string"), _ADDED_SCHEMA]))
-        landed = read_written_csv(spark, releases.path(file["path"]), schema)
-        years.append(landed.withColumn("fields", F.array(*fields).cast("array<string>")).drop(*fields))
+    files = releases.require("files").manifest["files"]
+    scans = [read_written_csv(spark, releases.path(file["path"]), _file_schema(file["headers"])) for file in files]
+    added = [name.removeprefix("_") for name in _ADDED.names]
+    lines = union_all(
+        as_field_array(scan, len(scan.columns) - len(added), *added)
+        for scan in scans or [spark.createDataFrame([], _ADDED)]
+    )
     headers = {file["fiscal_year"]: file["headers"] for file in files}
-    return RawYears(headers, union_all(years).withColumn("well_formed", F.lit(True)))
+    return RawYears(headers, lines.withColumn("well_formed", F.lit(True)))
 
 
 def extract_feed_to_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

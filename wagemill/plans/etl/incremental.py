@@ -48,7 +48,7 @@ def publish_staged(staged: Warehouse, store: WarehouseStore) -> DataFrame:
     Parents are screened first, so a fact may belong to an employee who is accepted in the same run.
     """
     stored, is_accepted = store.read(), F.col("outcome") == "accepted"
-    quarantine = store.releases.path(f"{store.releases.new_folder()}/quarantine")
+    quarantine = store.releases.path(f"quarantine/{store.releases.new_folder()}")
     accepted, outcomes = {}, []
     for table, rows in staged.tables().items():
         screened = checkpoint(screen(table, rows, stored.plus(Warehouse(**accepted))))

@@ -30,14 +30,14 @@ ROW_TOTAL = "decimal(17,2)"
 GROUP_TOTAL = "decimal(38,2)"
 
 
-def typed(columns: tuple[str, ...], data_type: str) -> str:
+def _typed(columns: tuple[str, ...], data_type: str) -> str:
     """The schema text of several columns of one type."""
     return ", ".join(f"{column} {data_type}" for column in columns)
 
 
 _EMPLOYEES = "id bigint, name string, department_id bigint, job_title_id bigint"
-_FACTS = f"id bigint, employee_id bigint, fiscal_year int, {typed(FACT_AMOUNTS, STORED_MONEY)}"
-_TEXT_RECORD = typed((*EMPLOYEE_KEY, *CLEAN_AMOUNTS), "string")
+_FACTS = f"id bigint, employee_id bigint, fiscal_year int, {_typed(FACT_AMOUNTS, STORED_MONEY)}"
+_TEXT_RECORD = _typed((*EMPLOYEE_KEY, *CLEAN_AMOUNTS), "string")
 
 # `src_row` is unique and rises in source order, which a DataFrame does not keep by itself.
 TABLE_SCHEMAS = {

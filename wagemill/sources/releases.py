@@ -47,12 +47,14 @@ class Releases:
         finally:
             stream.close()
 
-    def require(self) -> Release:
-        """The newest release, for a step that cannot run without one."""
+    def require(self, *entries: str) -> Release:
+        """The newest release, for a step that cannot run without one whose manifest has these entries."""
         release = self.latest()
         if not release.number:
             state = "unfinished" if self._files.exists(self._hadoop_path("")) else "missing"
             raise MissingInputError(f"The input at {self.root} is {state}: run the step that writes it first")
+        if absent := [entry for entry in entries if entry not in release.manifest]:
+            raise MissingInputError(f"{self.root} holds another step's output: it has no {', '.join(absent)}")
         return release
 
     def publish(self, manifest: dict, after: Release) -> Release:

@@ -59,8 +59,8 @@ class WarehouseStore:
         self._publish(segments | {table: segments[table] + new for table, new in self._write(added).items()})
 
     def _segments(self) -> Segments:
-        if not self.exists():
-            self._release = self.releases.require()
+        if "compensation" not in self._release.manifest:
+            self._release = self.releases.require(*Warehouse._fields)
         return dict(self._release.manifest)
 
     def _publish(self, segments: Segments) -> None:

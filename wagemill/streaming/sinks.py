@@ -36,7 +36,7 @@ class BatchTable:
         self._releases.publish(manifest, after=current)
 
     def read(self) -> DataFrame:
-        manifest = self._releases.require().manifest
+        manifest = self._releases.require("segments").manifest
         return self._open(manifest["segments"], StructType.fromJson(manifest["schema"]))
 
     def _after(self, segments: list[dict], batch: DataFrame) -> list[dict]:
