@@ -22,6 +22,7 @@ def test_build_merge_and_report(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["facts"] == 1
     warehouse = f"{tmp_path}/warehouse"
     assert cli.main(["merge", warehouse, f"{tmp_path}/late.csv"]) == 0
+    assert cli.main(["save-wide", warehouse]) == 0
     assert cli.main(["run", "departments_page", warehouse, "--year", "2021", "--output", f"{tmp_path}/page"]) == 0
     assert csv_rows(tmp_path / "page")[1:] == [["Fire", "2", "$750", "$1,500"]]
     assert cli.main(["run", "trends_page", f"{tmp_path}/clean"]) == 1

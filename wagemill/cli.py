@@ -49,6 +49,10 @@ def _merge(args: argparse.Namespace) -> None:
         reload_year(rows, store, args.replace_year, args.strict)
 
 
+def _save_wide(args: argparse.Namespace) -> None:
+    WarehouseStore(start_session(settings=dict(args.conf)), args.warehouse).save_wide()
+
+
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
@@ -113,6 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("clean_csv")
     merge.add_argument("--replace-year", type=int, help="replace this year's facts and ignore other years' rows")
 
+    save_wide = commands.add_parser("save-wide", help="store a warehouse's wide view, so that reports need no join")
+    save_wide.set_defaults(command=_save_wide)
+    save_wide.add_argument("warehouse")
+
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")

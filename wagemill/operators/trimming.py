@@ -22,8 +22,8 @@ from wagemill.operators.ranking import value_ranks
 def trim_outliers(rows: DataFrame, amount: str, group: Sequence[str]) -> DataFrame:
     """Per group, what is left once no value lies outside the fences of the remaining values.
 
-    The values are ranked once. What remains is always one stretch of those ranks, `kept` long from `start`,
-    so each pass only moves its two ends, and nothing is sorted again. `rounds` counts the passes that did.
+    The distinct values are ranked once, and the rows are never read again. What remains is always one stretch
+    of those ranks, `kept` long from `start`, so a pass only moves its two ends. `rounds` counts those that did.
     """
     group = list(group)
     ranks = checkpoint(value_ranks(rows, amount, group))

@@ -19,6 +19,9 @@ class Release(NamedTuple):
     manifest: dict
 
 
+NO_RELEASE = Release(0, {})
+
+
 class Releases:
     """The releases under one root folder, on any file system that Spark can use."""
 
@@ -36,10 +39,10 @@ class Releases:
         return f"run-{uuid.uuid4().hex}"
 
     def latest(self) -> Release:
-        """The newest release; number 0 with an empty manifest if there is none."""
+        """The newest release, or `NO_RELEASE`."""
         sorted_by_name = self._files.globStatus(self._hadoop_path("_releases/*.json"))
         if not sorted_by_name:
-            return Release(0, {})
+            return NO_RELEASE
         newest = sorted_by_name[-1].getPath()
         stream = self._files.open(newest)
         try:
@@ -74,11 +77,19 @@ class Releases:
         return self._jvm.org.apache.hadoop.fs.Path(self.path(relative))
 
 
-def written_once(rows: DataFrame, root: str) -> str:
+def finished_folder(spark: SparkSession, root: str) -> str | None:
+    """The Parquet folder that `written_once` finished under `root`, if it has."""
+    releases = Releases(spark, root)
+    folder = releases.latest().manifest.get("path")
+    return folder and releases.path(folder)
+
+
+def written_once(rows: DataFrame, root: str, partition_by: str | None = None) -> str:
     """The Parquet folder under `root` that holds the rows. They are computed only if no earlier run finished it."""
+    if path := finished_folder(rows.sparkSession, root):
+        return path
     releases = Releases(rows.sparkSession, root)
-    if not (release := releases.latest()).number:
-        folder = releases.new_folder()
-        rows.write.parquet(releases.path(folder))
-        release = releases.publish({"path": folder}, after=release)
-    return releases.path(release.manifest["path"])
+    folder = releases.new_folder()
+    rows.write.parquet(releases.path(folder), partitionBy=partition_by)
+    releases.publish({"path": folder}, after=NO_RELEASE)
+    return releases.path(folder)

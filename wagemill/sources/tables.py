@@ -32,8 +32,10 @@ def read_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
     """The named tables of the warehouse that a load published to `data_dir`, or else the plain ones lying there."""
     store = WarehouseStore(spark, str(data_dir))
-    if store.exists():
-        return store.read(tables)
+    return store.read(tables) if store.exists() else _plain_tables(spark, data_dir, tables)
+
+
+def _plain_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Warehouse:
     return Warehouse(**{name: read_table(spark, data_dir, name) for name in tables})
 
 
@@ -42,7 +44,9 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_rows(read_warehouse(spark, data_dir, WIDE_TABLES))
+    """The wide view of the warehouse in `data_dir`."""
+    store = WarehouseStore(spark, str(data_dir))
+    return store.read_wide() if store.exists() else wide_rows(_plain_tables(spark, data_dir, WIDE_TABLES))
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> Warehouse:

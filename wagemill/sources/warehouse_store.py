@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill.operators.frames import union_all
-from wagemill.schema import TABLE_SCHEMAS, Warehouse
+from wagemill.operators.wide import wide_rows
+from wagemill.schema import TABLE_SCHEMAS, WIDE_TABLES, Warehouse
 from wagemill.session import run_together
-from wagemill.sources.releases import Releases
+from wagemill.sources.releases import Releases, finished_folder, written_once
 
 Progress = Callable[[str], None]
 Segments = dict[str, list[dict]]
@@ -34,6 +35,17 @@ class WarehouseStore:
     def read(self, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
         return self._open({table: self._segments()[table] for table in tables})
 
+    def save_wide(self) -> None:
+        """Store the wide view, which spares every report its join until the tables change again."""
+        wide = wide_rows(self.read(WIDE_TABLES)).sortWithinPartitions("fiscal_year", "department")
+        written_once(wide, self._wide_root(), partition_by="fiscal_year")
+
+    def read_wide(self) -> DataFrame:
+        """The wide view: the stored one if it was saved for this very state of the tables, or else their join."""
+        wide = wide_rows(self.read(WIDE_TABLES))
+        saved = finished_folder(self._spark, self._wide_root())
+        return self._spark.read.schema(wide.schema).parquet(saved).select(*wide.columns) if saved else wide
+
     def replace(
         self,
         warehouse: Warehouse,
@@ -58,6 +70,9 @@ class WarehouseStore:
             ]
         self._publish(segments | {table: segments[table] + new for table, new in self._write(added).items()})
 
+    def _wide_root(self) -> str:
+        return self.releases.path(f"wide/{self._release.number}")
+
     def _segments(self) -> Segments:
         if "compensation" not in self._release.manifest:
             self._release = self.releases.require(*Warehouse._fields)
