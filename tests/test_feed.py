@@ -8,6 +8,7 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 
 from tests.support import csv_rows, frame, page, rows_of, write_tables
+from wagemill.errors import IncompleteFeedError
 from wagemill.plans.etl.extract import extract, extract_feed_to_raw, read_landed
 from wagemill.sources.download import download_pages, http_get
 from wagemill.sources.feed import assess, scan_status
@@ -71,7 +72,9 @@ def test_extract_numbers_records_reports_failures_and_replaces_earlier_runs(spar
     assert (failure["resource_id"], failure["resume_skip"]) == ("7", "1000")
     assert csv_rows(tmp_path / manifest["files"][1]["path"])[0][:2] == ["Name", "fiscal_year"]
 
-    extract(frame(spark, "feed_pages", pages[:1]), str(tmp_path))
+    extract(frame(spark, "feed_pages", pages[:1]), str(tmp_path), strict=True)
+    with pytest.raises(IncompleteFeedError, match="2021: 1"):
+        extract(frame(spark, "feed_pages", pages), str(tmp_path), strict=True)
     assert rows_of(read_landed(spark, str(tmp_path)).lines, "fiscal_year", "fields") == [(2022, ["d"])]
 
 

@@ -86,7 +86,7 @@ def _yearly_file(text: str) -> tuple[int, str]:
 
 def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--strict", action="store_true", help="stop at an unloadable row instead of setting it aside")
+    loading.add_argument("--strict", action="store_true", help="stop at an incomplete resource or an unloadable row")
     loading.add_argument(
         "--single-line", dest="multiline", action="store_false", help="split large CSV files: no field has line breaks"
     )

@@ -21,6 +21,10 @@ class ConcurrentWriteError(WagemillError):
     """Another job published to the same folder first."""
 
 
+class IncompleteFeedError(WagemillError):
+    """A strict extract met resources that were not downloaded to their end."""
+
+
 class UnloadableRowsError(WagemillError):
     """A strict load met rows that the warehouse cannot hold."""
 

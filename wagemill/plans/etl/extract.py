@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagemill.errors import HeaderError
+from wagemill.errors import HeaderError, IncompleteFeedError
 from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import broadcast_if_small, checkpoint, union_all
@@ -33,11 +33,12 @@ _ADDED = (
 )
 
 
-def extract(pages: DataFrame, root: str) -> dict:
+def extract(pages: DataFrame, root: str, strict: bool = False) -> dict:
     """Land the feed's records under `root`, replacing what was landed before, and report the counts.
 
     Records are numbered by year, resource and position. A resource with a missing page yields nothing
-    and is listed in the release's `failed_scans` folder, with the offset at which to resume it.
+    and is listed in the release's `failed_scans` folder, with the offset at which to resume it. With
+    `strict` it stops the run instead, so that an outage cannot replace whole data by a part of it.
     """
     releases = Releases(pages.sparkSession, root)
     previous, folder = releases.latest(), releases.new_folder()
@@ -50,6 +51,9 @@ def extract(pages: DataFrame, root: str) -> dict:
         lambda: broadcast_if_small(scanned_pages(assessed, status)),
         lambda: _yearly_counts(status).collect(),
     )
+    failed = {year.fiscal_year: year.failed for year in sorted(years) if year.failed}
+    if strict and failed:
+        raise IncompleteFeedError(f"Resources with missing pages, by fiscal year: {failed}")
     headers = _headers_by_year(assessed.join(scanned, "page_id"))
 
     failed_scans = status.where(F.col("status") == "failed")
@@ -63,9 +67,9 @@ def extract(pages: DataFrame, root: str) -> dict:
         fetched += records
     run_together(pages.sparkSession, *writes)
 
-    report = {"fetched": fetched, "failed_resources": sum(year.failed for year in years)}
+    report = {"fetched": fetched, "failed_resources": sum(failed.values())}
     releases.publish({"files": files, "failed_scans": f"{folder}/failed_scans", "report": report}, previous)
-    log.log(logging.WARNING if report["failed_resources"] else logging.INFO, "Extracted to %s: %s", root, report)
+    log.log(logging.WARNING if failed else logging.INFO, "Extracted to %s: %s", root, report)
     return report
 
 

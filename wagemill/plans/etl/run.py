@@ -35,7 +35,8 @@ class Etl:
     """The steps over one folder, which holds `raw`, `clean` and `warehouse`.
 
     `pages` feeds the extract. `raw` and `clean` stand in for the output of the step before, so that
-    yearly files or clean rows from elsewhere can enter midway.
+    yearly files or clean rows from elsewhere can enter midway. A `strict` job stops at an incomplete
+    resource or an unloadable row, where another sets it aside.
     """
 
     spark: SparkSession
@@ -57,7 +58,7 @@ class Etl:
     def extract(self) -> dict:
         if self.pages is None:
             raise MissingInputError("The extract step needs feed pages")
-        return extract(self.pages, f"{self.root}/raw")
+        return extract(self.pages, f"{self.root}/raw", self.strict)
 
     def transform(self) -> dict:
         raw = self.raw or read_landed(self.spark, f"{self.root}/raw")

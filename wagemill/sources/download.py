@@ -23,6 +23,8 @@ from wagemill.sources.feed import RESOURCE, assess, scan_status
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 60
+# Unless more lanes are asked for, the server sees no more requests at once, however large the cluster is.
+CONNECTIONS = 16
 
 Fetch = Callable[[str], tuple[int | None, str | None]]
 
@@ -65,7 +67,7 @@ def _fetch_from(resources: DataFrame, lanes: int, first_page_id: int, fetch: Fet
 
     start = F.col("resume_skip")
     first_skips = F.explode(F.sequence(start, start + (lanes - 1) * PAGE_SIZE, F.lit(PAGE_SIZE)))
-    tasks = max(lanes, resources.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(lanes, CONNECTIONS)
     responses = resources.select(*RESOURCE, "url", first_skips).repartition(tasks).mapInPandas(follow, _RESPONSE)
     return checkpoint(responses.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*"))
 
