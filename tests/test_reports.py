@@ -38,6 +38,12 @@ def test_outliers_lie_strictly_above_the_interpolated_threshold(spark, tmp_path,
     assert pages.outliers_page(spark, data_dir).count() == above
 
 
+def test_tied_outliers_share_a_rank_and_a_threshold_may_span_blocks(spark, tmp_path):
+    data_dir = payroll(tmp_path, paid([10] * 297 + [9000, 9000, 7000]))
+    found = rows_of(pages.outliers_page(spark, data_dir), "pay_rank", "total_comp", "threshold")
+    assert found == [(1, 9000, 79.9), (1, 9000, 79.9), (3, 7000, 79.9)]
+
+
 def test_outliers_of_more_rows_than_positions_fit_in_32_bits(spark):
     selected = spark.range(1_000_000).selectExpr("CAST(id / 100 AS DECIMAL(17, 2)) AS total_comp")
     assert rows_of(pages.outliers(selected).groupBy("threshold").count()) == [(9899.9901, 10_000)]
