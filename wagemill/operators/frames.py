@@ -42,10 +42,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_within(rows, size["bytes"])
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a size, which takes no job. For a stored table it is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_stored_small(table: DataFrame) -> DataFrame:
     """Like `broadcast_if_small`, but judged by the size of a table's files, which takes no job."""
-    file_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return broadcast_within(table, file_bytes * _DECOMPRESSION)
+    return broadcast_within(table, estimated_bytes(table) * _DECOMPRESSION)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
