@@ -61,13 +61,15 @@ def fit_index(sample: np.ndarray, rows: int, cosine: float, recall: float, seed:
     do. One rotation has no more bits than dimensions, so longer codes join rotations from different starts. Should
     `MAX_TABLES` not be enough, the segments are shortened: at no bits, everything is compared.
     """
-    random, units = np.random.default_rng(seed), unit_rows(sample)
+    random = np.random.default_rng(seed)
+    # A rotation moves its own training vectors away from the planes, so trials on those would flatter it.
+    units, unseen = unit_rows(sample[::2]), unit_rows(sample[len(sample) > 1 :: 2])
     centre = units.mean(axis=0)
     centre *= _MAX_CENTRE / max(np.linalg.norm(centre), _MAX_CENTRE)
     centred = units - centre
     axes = np.linalg.svd(centred, full_matrices=len(units) < _ROTATION_BITS)[2][:_ROTATION_BITS].T
     projected = centred @ axes
-    trials = units[random.integers(len(units), size=_TRIAL_PAIRS)]
+    trials = unseen[random.integers(len(unseen), size=_TRIAL_PAIRS)]
     pairs = np.stack([trials, _at_cosine(trials, cosine, random)]) - centre
 
     planes, agree = np.empty((len(centre), 0)), np.empty((_TRIAL_PAIRS, 0), bool)
