@@ -150,7 +150,7 @@ GENERATORS = (
     Generator(
         "secret",
         _SECRET_NAME,
-        rf"{_SECRET_NAME}[\"']?\K[^\s\"']{{6,}}",
+        rf"{_SECRET_NAME}[\"']?\K[^\s\"']{{5,}}[^\s\"'.,;)]",
         "password passwd pwd secret token key",
         _mixes_letters_and_digits,
     ),
@@ -206,6 +206,7 @@ def _describe(text: str, number: int, start: int, end: int) -> list[float]:
         len(value),
         sum(map(str.isdigit, value)) / len(value),
         len(value) - sum(map(str.isalnum, value)),
+        value.count(" "),
         -sum(share * math.log2(share) for share in shares),
         max(shares),
         _attachment(before[::-1]),
