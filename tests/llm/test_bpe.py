@@ -57,7 +57,8 @@ def test_every_assigned_character_is_classed_as_the_library_does(vocabulary, exp
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", max_size=40))
 def test_merges_may_make_pairs_of_lower_rank(tokens, text):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     assert bpe.ByteBpe(ranks).encode(text) == library_encoder(ranks)(text)
 
 
@@ -66,7 +67,8 @@ def test_odd_rows_and_a_very_long_pre_token_survive_the_round_trip(spark, vocabu
     encoded = bpe.encode(with_extras(frame(spark, enumerate(texts)), "token_ids", "other"), vocabulary)
     found = rows_of(bpe.decode(encoded, vocabulary), "doc_id", "token_ids", "n_tokens", "decoded", "other")
     assert found == [
-        (key, expected(text), len(expected(text)) // 4, (text or "").encode(), "other") for key, text in enumerate(texts)
+        (key, expected(text), len(expected(text)) // 4, (text or "").encode(), "other")
+        for key, text in enumerate(texts)
     ]
     assert bpe.round_trip(frame(spark, []), vocabulary).collect() == []
 

@@ -16,7 +16,8 @@ def trained(example) -> list[str]:
 
 
 def test_each_participant_becomes_the_assistant_in_turn(spark):
-    turns = [(1, 3, "Cy", "Bye"), (1, 0, "system", "Be brief."), (1, 1, "Al", "Hi 😀"), (1, 2, "Bo B", "Yo"), (1, 4, "Al", "Ok")]
+    turns = [(1, 3, "Cy", "Bye"), (1, 0, "system", "Be brief.")]
+    turns += [(1, 1, "Al", "Hi 😀"), (1, 2, "Bo B", "Yo"), (1, 4, "Al", "Ok")]
     examples = {row.speaker: row for row in rotate_perspectives(frame(spark, turns, "conversations")).collect()}
     assert examples["Al"].text == (
         f"{START}system\nBe brief.{END}\n{START}assistant\nHi 😀{END}\n{START}user name=Bo_B\nYo{END}\n"
@@ -27,7 +28,7 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
         "Bo B": [f"Yo{END}"],
         "Cy": [f"Bye{END}"],
     }
-    assert [tuple(message) for message in examples["Cy"].messages[2:4]] == [("user", "Bo B", "Yo"), ("assistant", None, "Bye")]
+    assert examples["Cy"].messages[2:4] == [("user", "Bo B", "Yo"), ("assistant", None, "Bye")]
 
 
 def test_odd_turns_have_defined_results(spark):
@@ -35,7 +36,7 @@ def test_odd_turns_have_defined_results(spark):
     turns = [(1, 0, "b", "tie"), (1, 0, "a", None), (1, 0, "a", None), (1, 1, None, forged), (1, None, "a", long)]
     turns += [(None, 0, "a", "adrift"), (2, 0, "system", "alone")]
     examples = rotate_perspectives(with_extras(frame(spark, turns, "conversations"), "speaker", "part")).collect()
-    contents = {(row.conv_id, row.speaker, row.first_turn): [message.content for message in row.messages] for row in examples}
+    contents = {row[:3]: [message.content for message in row.messages] for row in examples}
     assert len(examples) == len(contents)
     assert contents == {
         (None, "a", 0): ["adrift"],

@@ -52,7 +52,8 @@ def test_links_are_those_of_all_pairs(spark):
     rows = frame(spark, zip(ids.tolist(), vectors.tolist(), labels.tolist()), "embeddings")
     found = {row[0]: row[1:] for row in rows_of(near_duplicate_vectors(rows, recall=1, block_rows=30))}
 
-    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     lowest = lowest_in_group(ids.tolist(), ids[np.argwhere(linked)].tolist())
     assert found == {key: (links, lowest[key], lowest[key] == key) for key, links in zip(ids, linked.sum(axis=1))}
 

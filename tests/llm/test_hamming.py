@@ -17,7 +17,8 @@ CODES = "vec_id bigint, code bigint"
 
 def clustered_codes(random: Random, count: int) -> list[int]:
     centres = [random.getrandbits(64) for _ in range(count // 30 + 1)]
-    return [random.choice(centres) ^ sum(1 << bit for bit in random.sample(range(64), random.randrange(9))) for _ in range(count)]
+    flips = [sum(1 << bit for bit in random.sample(range(64), random.randrange(9))) for _ in range(count)]
+    return [random.choice(centres) ^ flipped for flipped in flips]
 
 
 @pytest.mark.parametrize("count, k", [(1, 3), (7, 7), (3000, 1), (3000, 60)])

@@ -39,7 +39,8 @@ def test_rolling_figures_match_their_definitions(numbers, width):
 @pytest.mark.parametrize("links_per_task", [1000, 20])
 def test_links_give_the_same_groups_in_one_lot_and_in_many(spark, links_per_task):
     random = Random(1)
-    links = [(random.randrange(-40, 40), random.randrange(-40, 40)) for _ in range(30)] + [(7, n) for n in range(50, 70)]
+    links = [(random.randrange(-40, 40), random.randrange(-40, 40)) for _ in range(30)]
+    links += [(7, spoke) for spoke in range(50, 70)]
     lowest = lowest_in_group(range(-40, 70), links)
     found = lowest_reachable(frame(spark, links, LINKS), links_per_task)
     assert rows_of(found) == [(node, low) for node, low in lowest.items() if node != low]

@@ -54,17 +54,20 @@ def test_exactly_the_later_windows_go(spark, window):
     docs = tangled_docs()
     rows = with_extras(frame(spark, docs), "shard", "N_WORDS", "c0")
     found = remove_repeated_passages(rows, window, shard_bytes=30_000).collect()
-    assert Counter((row.doc_id, row.text, tuple(words_of(row.kept_text))) for row in found) == kept_by_hand(docs, window)
+    kept = Counter((row.doc_id, row.text, tuple(words_of(row.kept_text))) for row in found)
+    assert kept == kept_by_hand(docs, window)
     for row in found:
         assert (row.shard, row.c0, row["odd.name"], row.n_words) == ("shard", "c0", {"k": 1}, len(words_of(row.text)))
-        assert row.n_removed == sum(end - start for start, end in row.removed) == row.n_words - len(words_of(row.kept_text))
+        assert row.n_removed == sum(end - start for start, end in row.removed)
+        assert row.n_removed == row.n_words - len(words_of(row.kept_text))
         assert row.n_removed or row.kept_text == (row.text or "")
 
 
 def test_passages_are_as_long_as_their_windows_occur_together(spark):
     docs = frame(spark, [(1, "a b c d e f"), (2, "x\na b c d e f\n\ny  z"), (3, "q c d e\n")])
-    assert rows_of(recurring_passages(docs, 3)) == [("a b c d", 4, 2, 1, 0), ("c d e", 3, 3, 1, 2), ("d e f", 3, 2, 1, 3)]
-    assert rows_of(remove_repeated_passages(docs, 3), "doc_id", "kept_text") == [(1, "a b c d e f"), (2, "x\ny  z"), (3, "q")]
+    passages, cut = recurring_passages(docs, 3), remove_repeated_passages(docs, 3)
+    assert rows_of(passages) == [("a b c d", 4, 2, 1, 0), ("c d e", 3, 3, 1, 2), ("d e f", 3, 2, 1, 3)]
+    assert rows_of(cut, "doc_id", "kept_text") == [(1, "a b c d e f"), (2, "x\ny  z"), (3, "q")]
 
 
 def test_an_empty_table_stays_empty(spark):

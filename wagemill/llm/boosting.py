@@ -17,7 +17,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Tree `t` asks whether feature `columns[t, d]` exceeds `cuts[t, d]`. Its answers are the bits of a leaf's number."""
+    """Tree `t` asks whether feature `columns[t, d]` exceeds `cuts[t, d]`. The answers, as bits, pick a leaf."""
 
     columns: np.ndarray
     cuts: np.ndarray
@@ -38,7 +38,8 @@ class BoostedTrees:
                 slots, size = (cells + leaf[:, None] * edges.size).ravel(), edges.size << level
                 sums = [np.bincount(slots, np.repeat(slope, len(edges)), size) for slope in slopes]
                 pull, weight = (total.reshape(-1, *edges.shape).cumsum(axis=2) for total in sums)
-                gains = pull**2 / (weight + _RIDGE) + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
+                other_pull, other_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
+                gains = pull**2 / (weight + _RIDGE) + other_pull**2 / (other_weight + _RIDGE)
                 column, split = np.unravel_index(gains.sum(axis=0).argmax(), edges.shape)
                 model.columns[tree, level], model.cuts[tree, level] = column, edges[column, split]
                 leaf += (bins[:, column] > split) << level

@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 class RankQueue:
-    """Positions in one bucket per rank. A leaf marks which of 64 buckets are in use, and a branch which of 64 leaves."""
+    """Positions in one bucket per rank. A leaf marks which of 64 buckets are in use, a branch which of 64 leaves."""
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[int]] = {}

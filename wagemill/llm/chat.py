@@ -63,7 +63,8 @@ def _loss_spans(messages: Column) -> Column:
         return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    return F.aggregate(messages, F.struct(F.lit(0).cast("bigint").alias("position"), none.alias("spans")), step)["spans"]
+    outset = F.struct(F.lit(0).cast("bigint").alias("position"), none.alias("spans"))
+    return F.aggregate(messages, outset, step)["spans"]
 
 
 def rotate_perspectives(

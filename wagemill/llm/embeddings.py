@@ -29,6 +29,7 @@ _VALUES_AT_ONCE = 2**21
 
 _TILE = ("space", "table", "bucket", "row", "col")
 _CODED = "node bigint, vec_id bigint, copies bigint, space bigint, unit array<double>, buckets array<bigint>"
+_FOUND = "node bigint, links bigint, a bigint, b bigint"
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -76,7 +77,8 @@ def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
     A pair that meets in several tables counts only in the first of them.
     """
     lot = lot.sort_by([(name, "ascending") for name in (*_TILE, "own")])
-    ids, copies, own, row, col, table = (lot[name].to_numpy() for name in ("vec_id", "copies", "own", "row", "col", "table"))
+    ids, copies = lot["vec_id"].to_numpy(), lot["copies"].to_numpy()
+    own, row, col, table = (lot[name].to_numpy() for name in ("own", "row", "col", "table"))
     values, buckets = pc.list_flatten(lot["unit"]).to_numpy(), _matrix(lot["buckets"])
     value_bounds = arrays.offsets(pc.list_value_length(lot["unit"]).to_numpy())
     counts, links = np.zeros(len(lot), np.int64), [np.empty((2, 0), np.int64)]
@@ -141,11 +143,11 @@ def near_duplicate_vectors(
     index = _fit(distinct, size["rows"], min_cosine, recall, sample_rows)
     coded = checkpoint(tasks.map_batches(distinct.drop("digest"), _CODED, partial(_encode, index)))
 
-    tiles, size = checkpoint_and_measure(_tiles(coded, block_rows), F.sum(F.col("dimension") + index.tables).alias("values"))
+    values = F.sum(F.col("dimension") + index.tables).alias("values")
+    tiles, size = checkpoint_and_measure(_tiles(coded, block_rows), values)
     lot = F.pmod(F.xxhash64("bucket", "row", "col"), F.lit(tasks.parts_for(size["values"], _VALUES_AT_ONCE)))
     lots = tiles.join(coded, "node").withColumn("lot", lot)
-    found = tasks.map_groups(lots, ["lot"], "node bigint, links bigint, a bigint, b bigint", partial(_rerank, min_cosine))
-    found = checkpoint(found)
+    found = checkpoint(tasks.map_groups(lots, ["lot"], _FOUND, partial(_rerank, min_cosine)))
 
     classes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classes = classes.selectExpr("digest", "vec_id AS b", "copies - 1 + coalesce(links, 0) AS n_links")

@@ -131,7 +131,7 @@ class Scanner:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None, text_col: str = "text") -> DataFrame:
-    """Give each row `n_words`, its `detections`, the sorted `licenses` that stand, and their highest confidence `score`.
+    """Give each row `n_words`, its `detections`, the `licenses` that stand, and their highest confidence `score`.
 
     A detection has a `label`, its rule's `tier`, a `start` and an `end` in words from 0, and is `suppressed` or not.
     Of the suppressed ones, only family names are listed. Words are runs of ASCII letters and digits and of all

@@ -167,9 +167,9 @@ def _outer_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     stray, strays, mains = F.col("component") != F.col("main"), F.col("stray_blocks"), F.col("main_blocks")
     own = F.when(stray, _block(strays)).otherwise(strays + _block(mains))
     partners = F.explode(F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1))
-    return members.select("leader", "node", "component", own.alias("own"), partners.alias("other")).selectExpr(
-        "leader", "least(own, other) AS row", "greatest(own, other) AS col", "node", "component", "own <= other AS probes"
-    )
+    placed = members.withColumn("own", own).withColumn("other", partners)
+    tile = "leader", "least(own, other) AS row", "greatest(own, other) AS col"
+    return placed.selectExpr(*tile, "node", "component", "own <= other AS probes")
 
 
 def near_duplicate_groups(
@@ -210,7 +210,8 @@ def near_duplicate_groups(
     members, large = checkpoint_and_measure(members, F.count_if(F.col("blocks") > 1).alias("members"))
     components = lowest_reachable(confirmed(_inner_tiles(members)).union(copies.select("a", "b")))
     if large["members"]:
-        components = lowest_reachable(confirmed(_outer_tiles(members.where("blocks > 1"), components)).union(components))
+        further = confirmed(_outer_tiles(members.where("blocks > 1"), components))
+        components = lowest_reachable(further.union(components))
 
     return signed.join(components, "node", "left").selectExpr(
         "node AS doc_id", "n_shingles", "coalesce(component, node) AS component_id", "component IS NULL AS kept"
@@ -220,7 +221,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows with equal id and text, one stays."""
+    """The rows that `near_duplicate_groups` keeps, with all their columns. Of a repeated id and text, one stays."""
     groups = near_duplicate_groups(docs, method, id_col, text_col).where("doc_id IS NOT NULL")
     verdicts = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = broadcast_if_small(verdicts.where("NOT kept OR rows > 1"))

@@ -24,7 +24,6 @@ from wagemill.operators.frames import estimated_bytes
 _WORKER_BYTES = 2**21
 _CHUNK_BYTES = 2**22
 _SEQUENCES_PER_BATCH = 256
-_WORDS_PER_CALL = 1000
 
 _PIECES = (
     "doc_id bigint, doc_tokens bigint, start bigint, token_ids binary, length bigint, sequence_id bigint, offset bigint"
@@ -42,7 +41,7 @@ class Piece(NamedTuple):
         return len(self.token_ids) // ID_BYTES
 
     def part(self, start: int, end: int) -> "Piece":
-        return Piece(self.doc_id, self.doc_tokens, self.start + start, self.token_ids[start * ID_BYTES : end * ID_BYTES])
+        return self._replace(start=self.start + start, token_ids=self.token_ids[start * ID_BYTES : end * ID_BYTES])
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,9 @@ def default_detector() -> Detector:
     return Detector.train(*labelled_candidates(pa.array(texts), spans))
 
 
-def fit_detector(annotated: DataFrame, sample_candidates: int = SAMPLE_CANDIDATES, miss_cost: float = MISS_COST) -> Detector:
+def fit_detector(
+    annotated: DataFrame, sample_candidates: int = SAMPLE_CANDIDATES, miss_cost: float = MISS_COST
+) -> Detector:
     """Learn from rows of `text` and its personal `spans` (`kind`, `start`, `end`; null is none).
 
     Candidates are proposed and labelled on the executors. At most `sample_candidates`, chosen by hash, are gathered.
@@ -118,7 +121,7 @@ def fit_detector(annotated: DataFrame, sample_candidates: int = SAMPLE_CANDIDATE
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in tasks.text_chunks(batches, "text"):
-            spans = [[(span["kind"], span["start"], span["end"]) for span in own or []] for own in chunk["spans"].to_pylist()]
+            spans = [map(itemgetter("kind", "start", "end"), own or []) for own in chunk["spans"].to_pylist()]
             features, labels = labelled_candidates(chunk["text"].fill_null(""), spans)
             yield list(map(bytes, features)), labels
 

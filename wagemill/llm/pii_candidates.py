@@ -196,7 +196,8 @@ def _attachment(outside: str) -> int:
 
 
 def _describe(text: str, number: int, start: int, end: int) -> list[float]:
-    value, before, after = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+    value = text[start:end]
+    before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
     shares = [count / len(value) for count in Counter(value).values()]
     left, right = _WORD.findall(before.lower())[::-1], _WORD.findall(after.lower())
     own, impersonal = _distance(left, _CUES[number]), _distance(left, _IMPERSONAL)

@@ -32,7 +32,7 @@ _SHAPES = {
     "device": (["&&:&&:&&:&&:&&:&&", "^^-^^-^^-^^-^^-^^"], []),
     "birth_date": ([], ["19##-0%-1#", "1#/0%/19##", "%.%.200#", "% March 19##", "July 1#, 19##"]),
     "spelled_email": (["~ at ~ dot com", "~.~ [at] ~ [dot] org", "~(at)~(dot)net", "~ AT ~ DOT edu"], []),
-    "secret": ([], ["&" * 39 + "#", "^" * 39 + "#", "&" * 31 + "#", "#" + "&" * 63, "~_#" + "*" * 24, "#" + "*" * 42 + "="]),
+    "secret": ([], ["&" * 32, "&" * 40, "^" * 40, "&" * 64, "~_#" + "*" * 24, "#" + "*" * 42 + "="]),
 }
 _LOOK_ALIKES = [
     "1#:%#:%#",

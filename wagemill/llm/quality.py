@@ -145,7 +145,8 @@ class QualityModel:
         """Fit to bags of `counts` passages by Adam. With no bags at all, every score is one half."""
         random = np.random.default_rng(seed)
         shapes = [(FEATURES, _HIDDEN), (_HIDDEN,), (_HIDDEN, _GATES), (_HIDDEN, _GATES), (_GATES,)]
-        weights = Weights(*(random.normal(0, shape[0] ** -0.5, shape) for shape in shapes), np.zeros(_HIDDEN), np.zeros(1))
+        drawn = [random.normal(0, shape[0] ** -0.5, shape) for shape in shapes]
+        weights = Weights(*drawn, output=np.zeros(_HIDDEN), output_bias=np.zeros(1))
         if not len(counts):
             return cls(np.zeros(FEATURES), weights)
         centre, heads = features.mean(axis=0, dtype=np.float64), arrays.offsets(counts)
@@ -198,7 +199,8 @@ def fit_quality_model(
 
     sizes = bags.where(F.col("passages") <= sample_passages).select("key", "passages").orderBy("key").limit(sample_docs)
     sizes = sizes.withColumn("total", F.sum("passages").over(Window.orderBy("key")))
-    bags = bags.join(F.broadcast(sizes.where(F.col("total") <= sample_passages)), "key", "semi").toArrow().sort_by("key")
+    fitting = F.broadcast(sizes.where(F.col("total") <= sample_passages))
+    bags = bags.join(fitting, "key", "semi").toArrow().sort_by("key")
     features = np.frombuffer(b"".join(bags["features"].to_pylist()), np.float16).reshape(-1, FEATURES)
     return QualityModel.train(features, bags["passages"].to_numpy(), bags["target"].to_numpy())
 

@@ -71,7 +71,9 @@ def map_cogroups(
     return paired.applyInArrow(lambda one, other: pa.Table.from_batches([batch(work(one, other))]), schema)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], text: int | str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], text: int | str, size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks of about `size` bytes of text. A longer text is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy() + ROW_BYTES
