@@ -7,7 +7,7 @@ return the columns that they were given, extra ones unchanged whatever their nam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemill.llm import minhash, pii, quality, queries, substrings, tasks
+from wagemill.llm import minhash, pii, quality, queries, substrings
 from wagemill.llm.tables import read_corpus_table
 from wagemill.session import scratch_folder
 
