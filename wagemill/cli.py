@@ -12,11 +12,12 @@ from wagemill.catalog import all_jobs
 from wagemill.errors import ConfigurationError, WagemillError
 from wagemill.operators.wide import Selection
 from wagemill.plans.etl.incremental import merge_rows, reload_year
+from wagemill.plans.etl.publish import publish_to_database
 from wagemill.plans.etl.run import STEPS, Etl, planned_steps
 from wagemill.schema import TABLE_SCHEMAS
 from wagemill.session import start_session
-from wagemill.sources.csv_files import read_clean_csv
 from wagemill.sources.download import download_pages
+from wagemill.sources.foreign_csv import read_clean_csv
 from wagemill.sources.headers import ALIASES, YEAR_ALIAS
 from wagemill.sources.raw import read_raw_csv
 from wagemill.sources.warehouse_store import WarehouseStore
@@ -38,6 +39,8 @@ def _etl(args: argparse.Namespace) -> None:
         inputs["clean"] = read_clean_csv(spark, args.clean_csv, args.multiline)
     job = Etl(spark, args.root, aliases=args.aliases, strict=args.strict, **inputs)
     print(json.dumps(job.run(steps), indent=2))
+    if args.database:
+        publish_to_database(spark, f"{args.root}/warehouse", args.database, constraints=True)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -53,6 +56,11 @@ def _save_wide(args: argparse.Namespace) -> None:
     WarehouseStore(start_session(settings=dict(args.conf)), args.warehouse).save_wide()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    spark = start_session(settings=dict(args.conf))
+    publish_to_database(spark, args.warehouse, args.url, args.constraints).show(truncate=False)
+
+
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
@@ -88,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--strict", action="store_true", help="stop at an incomplete resource or an unloadable row")
     loading.add_argument(
-        "--single-line", dest="multiline", action="store_false", help="split large CSV files: no field has line breaks"
+        "--single-line", dest="multiline", action="store_false", help="no CSV field has a line break: never join lines"
     )
     parser = argparse.ArgumentParser(prog="wagemill", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
@@ -103,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--pages", help="for extract: Parquet of responses that are already downloaded")
     source.add_argument("--raw-csv", action="append", type=_yearly_file, metavar="YEAR=PATH", help="for transform")
     source.add_argument("--clean-csv", help="for load")
+    etl.add_argument("--database", metavar="JDBC_URL", help="afterwards, publish the warehouse there with all its keys")
     etl.add_argument(
         "--no-benefit-aliases",
         dest="aliases",
@@ -121,10 +130,16 @@ def _parser() -> argparse.ArgumentParser:
     save_wide.set_defaults(command=_save_wide)
     save_wide.add_argument("warehouse")
 
+    publish = commands.add_parser("publish", help="replace the five tables of a database with those of a warehouse")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("warehouse")
+    publish.add_argument("url", help="a JDBC URL")
+    publish.add_argument("--no-constraints", dest="constraints", action="store_false", help="primary keys only")
+
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet")
+    run.add_argument("data_dir", help="a warehouse, a folder of <table>.parquet, or a JDBC URL")
     run.add_argument("--year", type=int)
     run.add_argument("--department", dest="departments", action="append")
     run.add_argument("--min-comp", type=Decimal)

@@ -23,6 +23,8 @@ FACT_BENEFITS = tuple(BENEFITS.values())
 CLEAN_AMOUNTS = (*CASH_PARTS, TOTAL_CASH, *BENEFITS)
 FACT_AMOUNTS = (*CASH_PARTS, TOTAL_CASH, *FACT_BENEFITS)
 CLEAN_COLUMNS = ("fiscal_year", *EMPLOYEE_KEY, *CLEAN_AMOUNTS)
+# The column in which a reader hands on a line that it could not split into fields.
+CORRUPT_RECORD = "_corrupt_record"
 
 CLEAN_MONEY = "decimal(38,2)"
 STORED_MONEY = "decimal(12,2)"
