@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, money, rows_of
+from tests.support import frame, money, read_rows, rows_of, write_table
 from wagemill.errors import (
     ConcurrentWriteError,
     ConfigurationError,
@@ -17,8 +17,8 @@ from wagemill.errors import (
 from wagemill.operators.cleaning import FIELD_STEPS
 from wagemill.operators.constraints import enforce
 from wagemill.operators.wide import wide_rows
-from wagemill.plans.etl.incremental import merge_rows, publish_staged_rows, reload_year
-from wagemill.plans.etl.load import load
+from wagemill.plans.etl.incremental import dim_insert_missing, merge_rows, publish_staged_rows, reload_year
+from wagemill.plans.etl.load import load, load_whole_files
 from wagemill.plans.etl.run import Etl
 from wagemill.plans.etl.transform import read_clean, transform
 from wagemill.plans.quality.raw_files import header_mapping
@@ -26,6 +26,7 @@ from wagemill.plans.quality.warehouse import check_foreign_keys, check_keys_and_
 from wagemill.plans.reports.pages import outliers_page
 from wagemill.plans.reports.panels import overview_kpis
 from wagemill.schema import Warehouse
+from wagemill.sources.foreign_csv import read_clean_csv
 from wagemill.sources.headers import YEAR_ALIAS
 from wagemill.sources.raw import from_lines, read_raw_csv
 from wagemill.sources.releases import Releases
@@ -226,3 +227,52 @@ def test_a_strict_check_raises_only_on_failure(spark, awkward_dir, empty_dir, ch
     check(spark, empty_dir, strict=True)
     with pytest.raises(ConstraintError):
         check(spark, awkward_dir, strict=True)
+
+
+def test_short_and_long_rows_of_a_clean_file_are_refused(spark, tmp_path):
+    damaged = ["2021,Bo,Fire,Chief", "2021,Cy,Fire,Deputy,Chief,12"]
+    lines = ["fiscal_year,name,department,job_title,base_pay", *damaged, "2021,Al,Fire,Chief,5"]
+    (tmp_path / "clean.csv").write_text("\n".join(lines))
+    rows = read_clean_csv(spark, str(tmp_path / "clean.csv"))
+    with pytest.raises(UnloadableRowsError, match="2 rows"):
+        load(rows, str(tmp_path / "warehouse"), strict=True)
+    report = load(rows, str(tmp_path / "warehouse"))
+    refused = rows_of(spark.read.parquet(report["refused_path"]), "reason", "source._corrupt_record")
+    assert report["facts"] == 1 and refused == [("malformed", line) for line in damaged]
+
+
+def test_files_that_each_count_from_one_merge_under_ids_of_their_own(spark, store, tmp_path):
+    (tmp_path / "late").mkdir()
+    for name in ("Al", "Bo"):
+        text = f"src_row,fiscal_year,name,department,job_title,total_cash_compensation\n1,2030,{name},Zoo,Vet,5\n"
+        (tmp_path / "late" / f"{name}.csv").write_text(text)
+    rows, before = read_clean_csv(spark, str(tmp_path / "late")), contents(spark, store.releases.root)
+    with pytest.raises(ConstraintError, match="employees primary_key"):
+        merge_rows(rows.withColumn("src_row", F.lit(1).cast("long")), store)
+    assert contents(spark, store.releases.root) == before
+    merge_rows(rows, store, strict=True)
+    assert rows_of(wide_rows(store.read()).where("fiscal_year = 2030"), "name", "total_comp") == [("Al", 5), ("Bo", 5)]
+
+
+def test_a_strict_reload_minds_only_its_own_year_and_unreadable_years(spark, store):
+    rows = [(1, "Al", "Zoo", "Vet", "2024", "5"), (2, "Bo", "Zoo", "Vet", "2021", "$5")]
+    reload_year(frame(spark, CLEAN_ROWS, rows), store, 2024, strict=True)
+    assert rows_of(wide_rows(store.read()).where("fiscal_year = 2024"), "name") == [("Al",)]
+    with pytest.raises(UnloadableRowsError, match="1 rows"):
+        reload_year(frame(spark, CLEAN_ROWS, [*rows, (3, "Cy", "Zoo", "Vet", "soon", "5")]), store, 2024, strict=True)
+
+
+def test_a_spoilt_file_leaves_nothing_behind(spark, tmp_path):
+    rows = [(1, "Al", "Fire", "Chief", "2021", "5", 1), (2, "Bo", "Zoo", "Vet", "2022", "5", 2)]
+    rows.append((3, "Cy", "Zoo", "Vet", "2022", "$5", 2))
+    load_whole_files(frame(spark, f"{CLEAN_ROWS}, file_id bigint", rows), str(tmp_path))
+    *members, facts = contents(spark, tmp_path)
+    assert members == [[(1, "Fire")], [(1, "Chief")], [(2021,)], [(1, "Al", 1, 1)]] and len(facts) == 1
+
+
+def test_missing_members_are_inserted_only_once(spark, tiny_dir, tmp_path):
+    once = dim_insert_missing(spark, tiny_dir, str(tmp_path))
+    write_table(tmp_path / "load_rows.parquet", "load_rows", read_rows(tiny_dir, "load_rows"))
+    twice = dim_insert_missing(spark, str(tmp_path))
+    assert not once.where("stored_id IS NULL").isEmpty()
+    assert rows_of(twice, "dimension", "member", "stored_id") == rows_of(once, "dimension", "member", "member_id")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wagemill.session import shared_folder
+from wagemill.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 # How many times larger than its Parquet files a table is taken to be in memory.
@@ -25,6 +25,13 @@ def checkpoint_and_measure(rows: DataFrame, *metrics: Column) -> tuple[DataFrame
     return checkpoint(rows.observe(observation, *metrics)), observation.get
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for wide rows whose readers each need only a few columns."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that bounds the memory taken by rows of numbers and texts."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]

@@ -11,7 +11,7 @@ from wagemill.errors import HeaderError
 from wagemill.functions.money import is_too_large, parse_number
 from wagemill.functions.text import SPACE, or_empty, strip
 from wagemill.operators.frames import computed_once
-from wagemill.schema import CLEAN_AMOUNTS, CLEAN_MONEY, EMPLOYEE_KEY, FACT_AMOUNTS, STORED_MONEY
+from wagemill.schema import CLEAN_AMOUNTS, CLEAN_MONEY, CORRUPT_RECORD, EMPLOYEE_KEY, FACT_AMOUNTS, STORED_MONEY
 
 YEAR_COLUMNS = ("fiscal_year", "fiscalyear")
 
@@ -19,7 +19,8 @@ _INTEGER = rf"^{SPACE}*+([+-]?\d++){SPACE}*+\z"
 _BLANK = rf"^[{SPACE},]*+\z"
 
 
-def _year(rows: DataFrame) -> Column:
+def stated_year(rows: DataFrame) -> Column:
+    """The year of a clean row under either spelling, or null if it cannot be read."""
     spellings = [F.col(name).cast("string") for name in YEAR_COLUMNS if name in rows.columns]
     if not spellings:
         raise HeaderError(f"Clean rows need one of the columns {', '.join(YEAR_COLUMNS)}")
@@ -37,8 +38,8 @@ def _read_amount(column: str, kind: str | None) -> tuple[Column, Column]:
 def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type clean rows for the warehouse and give each a `verdict`.
 
-    The verdict is the first that applies of `bad_year`, `bad_amount` and `overflow`, or else `ok`. Only
-    `ok` rows have a year and amounts, which take their fact names. Amounts may come as text or as
+    The verdict is the first that applies of `malformed`, `bad_year`, `bad_amount` and `overflow`, or else `ok`.
+    Only `ok` rows have a year and amounts, which take their fact names. Amounts may come as text or as
     numbers; an absent or blank one is null. `source` holds any other row as it came.
     """
     if absent := [column for column in ("src_row", *EMPLOYEE_KEY) if column not in rows.columns]:
@@ -50,12 +51,14 @@ def check_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep,
         *EMPLOYEE_KEY,
         F.struct("*").alias("source"),
-        _year(rows).alias("fiscal_year"),
+        stated_year(rows).alias("fiscal_year"),
         *(money.alias(fact) for fact, (money, _) in amounts.items()),
     ).transform(computed_once)
     unreadable = reduce(or_, (F.col(fact).isNull() & filled for fact, (_, filled) in amounts.items()))
+    damaged = F.col("source")[CORRUPT_RECORD].isNotNull() if CORRUPT_RECORD in kinds else F.lit(False)
     verdict = (
-        F.when(F.col("fiscal_year").isNull(), "bad_year")
+        F.when(damaged, "malformed")
+        .when(F.col("fiscal_year").isNull(), "bad_year")
         .when(unreadable, "bad_amount")
         .when(is_too_large(F.greatest(*FACT_AMOUNTS)) | is_too_large(F.least(*FACT_AMOUNTS)), "overflow")
         .otherwise("ok")

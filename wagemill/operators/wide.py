@@ -50,9 +50,17 @@ def wide_amounts() -> list[Column]:
     return [*cash, total_benefits().alias("total_benefits"), total_comp().alias("total_comp")]
 
 
-def wide_rows(warehouse: Warehouse) -> DataFrame:
-    """`fact_id`, `employee_id` and the `WIDE_COLUMNS`, none of which is null."""
-    return named_facts(warehouse, wide_amounts())
+def wide_rows(warehouse: Warehouse, departments: Sequence[str] = ()) -> DataFrame:
+    """`fact_id`, `employee_id` and the `WIDE_COLUMNS`, none of which is null, of some departments or of all.
+
+    A filter on the name would act only after the large join. The departments' ids are therefore fetched first and
+    filter the scan of employees, from where Spark's runtime filters or a broadcast can thin out the facts too.
+    """
+    if not departments:
+        return named_facts(warehouse, wide_amounts())
+    chosen = warehouse.departments.where(F.col("name").isin(*departments))
+    employees = warehouse.employees.where(F.col("department_id").isin([row.id for row in chosen.collect()]))
+    return wide_rows(warehouse._replace(departments=chosen, employees=employees))
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import money_sum
-from wagemill.operators.constraints import screen
+from wagemill.operators.constraints import enforce_keys, screen
 from wagemill.operators.dimensions import FreeIds, additions, first_facts, missing_members, resolve_keys
 from wagemill.operators.frames import checkpoint, checkpoint_and_measure, union_all
+from wagemill.operators.validation import stated_year
 from wagemill.operators.wide import wide_rows
 from wagemill.plans.etl.load import admit
 from wagemill.schema import EMPLOYEE_KEY, EMPLOYEE_TABLES, FACT_KEY, LOOKUP_TABLES, PRIMARY_KEYS, Warehouse
@@ -24,21 +25,27 @@ log = logging.getLogger(__name__)
 
 
 def merge_rows(rows: DataFrame, store: WarehouseStore, strict: bool = False) -> FreeIds:
-    """Add the members and facts that the warehouse lacks. Merging the same clean rows again adds nothing."""
+    """Add the members and facts that the warehouse lacks. Merging the same clean rows again adds nothing.
+
+    New ids come from `src_row`. If rows share one, so that ids would clash, nothing is published.
+    """
     admitted, report = admit(rows, store, strict)
     added, ids = additions(store.read(), first_facts(admitted))
-    store.append(added)
+    store.append(added, audit=enforce_keys)
     log.info("Merged into %s: %s", store.releases.root, report)
     return ids
 
 
 def reload_year(rows: DataFrame, store: WarehouseStore, year: int, strict: bool = False) -> None:
-    """Replace one year's facts with the clean rows of that year. No file of another year is rewritten."""
-    admitted, report = admit(rows, store, strict)
-    stored, in_year = store.read(), F.col("fiscal_year") == year
-    others = stored._replace(compensation=stored.compensation.where(~in_year))
-    added, _ = additions(others, first_facts(admitted.where(in_year)))
-    store.append(added, replacing_year=year)
+    """Replace one year's facts with the clean rows of that year. No file of another year is rewritten.
+
+    Rows of other years are ignored, whatever they hold. One whose year cannot be read is refused.
+    """
+    admitted, report = admit(rows.where(F.coalesce(stated_year(rows), F.lit(year)) == year), store, strict)
+    stored = store.read()
+    others = stored._replace(compensation=stored.compensation.where(F.col("fiscal_year") != year))
+    added, _ = additions(others, first_facts(admitted))
+    store.append(added, replacing_year=year, audit=enforce_keys)
     log.info("Reloaded %d in %s: %s", year, store.releases.root, report)
 
 

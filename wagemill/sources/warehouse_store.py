@@ -13,6 +13,7 @@ from wagemill.schema import TABLE_SCHEMAS, WIDE_TABLES, Warehouse
 from wagemill.session import run_together
 from wagemill.sources.releases import Releases, finished_folder, written_once
 
+Audit = Callable[[Warehouse], None]
 Progress = Callable[[str], None]
 Segments = dict[str, list[dict]]
 
@@ -40,17 +41,17 @@ class WarehouseStore:
         wide = wide_rows(self.read(WIDE_TABLES)).sortWithinPartitions("fiscal_year", "department")
         written_once(wide, self._wide_root(), partition_by="fiscal_year")
 
-    def read_wide(self) -> DataFrame:
+    def read_wide(self, departments: Sequence[str] = ()) -> DataFrame:
         """The wide view: the stored one if it was saved for this very state of the tables, or else their join."""
-        wide = wide_rows(self.read(WIDE_TABLES))
         saved = finished_folder(self._spark, self._wide_root())
-        return self._spark.read.schema(wide.schema).parquet(saved).select(*wide.columns) if saved else wide
+        if not saved:
+            return wide_rows(self.read(WIDE_TABLES), departments)
+        schema = wide_rows(self.read(WIDE_TABLES)).schema
+        wide = self._spark.read.schema(schema).parquet(saved).select(*schema.names)
+        return wide.where(F.col("department").isin(*departments)) if departments else wide
 
     def replace(
-        self,
-        warehouse: Warehouse,
-        audit: Callable[[Warehouse], None] | None = None,
-        before_table: Progress | None = None,
+        self, warehouse: Warehouse, audit: Audit | None = None, before_table: Progress | None = None
     ) -> Warehouse:
         """Replace all five tables. `audit` sees them as written and can stop the change by raising."""
         segments = self._write(warehouse, before_table)
@@ -60,15 +61,20 @@ class WarehouseStore:
         self._publish(segments)
         return written
 
-    def append(self, added: Warehouse, replacing_year: int | None = None) -> None:
-        """Add rows to the tables, retiring the stored facts of `replacing_year` in the same change."""
-        segments = self._segments()
+    def append(self, added: Warehouse, replacing_year: int | None = None, audit: Audit | None = None) -> None:
+        """Add rows to the tables, retiring the stored facts of `replacing_year` in the same change.
+
+        `audit` sees the added rows as written, and can stop the change by raising.
+        """
+        segments, written = self._segments(), self._write(added)
+        if audit:
+            audit(self._open(written))
         if replacing_year is not None:
             segments["compensation"] = [
                 segment | {"retired_years": sorted({*segment.get("retired_years", ()), replacing_year})}
                 for segment in segments["compensation"]
             ]
-        self._publish(segments | {table: segments[table] + new for table, new in self._write(added).items()})
+        self._publish(segments | {table: segments[table] + new for table, new in written.items()})
 
     def _wide_root(self) -> str:
         return self.releases.path(f"wide/{self._release.number}")
