@@ -7,11 +7,11 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 
-from tests.support import csv_rows, frame, page, rows_of, write_tables
+from tests.support import csv_rows, frame, page, rows_of, settings_changed, write_tables
 from wagemill.errors import IncompleteFeedError
 from wagemill.plans.etl.extract import extract, extract_feed_to_raw, read_landed
 from wagemill.sources.download import download_pages, http_get
-from wagemill.sources.feed import assess, scan_status
+from wagemill.sources.feed import assess, parse, scan_status
 from wagemill.sources.releases import Releases
 
 RECORD_COUNTS = {
@@ -27,13 +27,15 @@ UNSOUND = [
     *['{"value":[{"a":1}]', '{"value":[{"a":1},]}', "{'value':[]}", '{"value":[{"a":NaN}]}', '{"value":[{"a":01}]}'],
     *['{"value":""}', '{"value":"[]"}', '{"value":{"a":1}}', '{"value":[1]}', '{"value":[null]}', '{"value":["{}"]}'],
     *['{"value":[{"a":[]}]}', '{"value":[{"a":{"b":1}}]}', json.dumps({"value": [{}] * 1001})],
+    *['{"value":[{12 :2}]}', '{"value":[{"a":1.}]}', '{"value":[{"a":-}]}', '{"value":5}'],
 ]
 
 
-def test_only_lists_of_flat_records_are_sound(spark):
+@pytest.mark.parametrize("judge", [assess, parse])
+def test_only_lists_of_flat_records_are_sound(spark, judge):
     expected = RECORD_COUNTS | dict.fromkeys(UNSOUND)
     pages = frame(spark, "feed_pages", [page(number, body) for number, body in enumerate(expected)])
-    assert dict(rows_of(assess(pages), "body", "record_count")) == expected
+    assert dict(rows_of(judge(pages), "body", "record_count")) == expected
 
 
 def test_values_and_odd_keys_are_landed_as_written(spark, tmp_path):
@@ -103,6 +105,14 @@ def test_download_fetches_every_record_once_and_resumes_after_a_failure(spark, t
     assert [int(fields[0]) for _, fields in landed] == [number for size in sizes for number in range(size)]
 
 
+def test_a_short_resource_costs_one_request_and_more_tasks_parse_than_fetch(spark):
+    listed = [(2021, number, f"https://feed.invalid/{number}") for number in range(50)]
+    resources = frame(spark, "fiscal_year int, resource_id bigint, url string", listed)
+    with settings_changed(spark, {"spark.sql.shuffle.partitions": "24"}):
+        pages = download_pages(resources, fetch=lambda url: (200, '{"value":[{"n":1}]}'))
+    assert pages.count() == len(listed) and pages.rdd.getNumPartitions() == 24
+
+
 @pytest.mark.parametrize(
     "outcome, expected",
     [

@@ -1,11 +1,14 @@
 """Streams survive stops, repeated batches and any order of arrival."""
 
+import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, read_rows, rows_of, settings_changed, write_table
+from tests.support import assert_same_rows, frame, read_rows, rows_of, settings_changed, without_broadcasts, write_table
 from wagemill.errors import ConfigurationError
 from wagemill.sources.releases import Releases
 from wagemill.sources.tables import read_warehouse
@@ -53,15 +56,21 @@ def test_a_crashed_and_resumed_stream_ends_like_one_batch(spark, awkward_dir, tm
         assert_same_rows(output(spark, str(parts)).read().collect(), expected)
 
 
-def test_a_merged_table_applies_each_batch_once_and_keeps_few_segments(spark, tmp_path):
+def test_a_merged_table_holds_one_row_per_key_and_rewrites_only_what_a_batch_touches(spark, tmp_path):
     def summed(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    table = MergedTable(spark, str(tmp_path), summed, fan_in=2)
-    for batch_id in [0, 0, 1, 2, 2, 3, 4, 4]:
-        table.write(frame(spark, "key string, total bigint", [("all", 1), (f"batch {batch_id}", 1)]), batch_id)
-    assert rows_of(table.read()) == [("all", 5), *((f"batch {batch_id}", 1) for batch_id in range(5))]
-    assert [segment["level"] for segment in Releases(spark, str(tmp_path)).require().manifest["segments"]] == [2, 0]
+    def after(batch_id: int, *keys: str) -> list[tuple]:
+        table.write(frame(spark, "key string, total bigint", [(key, 1) for key in keys]), batch_id)
+        rows = [row for folder in table.folders() for row in pq.read_table(folder).to_pylist()]
+        return sorted((row["key"], row["total"]) for row in rows)
+
+    table = MergedTable(spark, str(tmp_path), summed, F.length("key"))
+    assert after(0) == rows_of(table.read()) == []
+    assert after(1, "a", "a", "bb") == after(1, "a", "a", "bb") == [("a", 2), ("bb", 1)]
+    folders = set(table.folders())
+    assert after(2, "a", "c") == rows_of(table.read()) == [("a", 3), ("bb", 1), ("c", 1)]
+    assert len(folders & set(table.folders())) == 1
     with pytest.raises(ConfigurationError, match="ahead"):
         table.write(frame(spark, "key string, total bigint", []), 0)
 
@@ -75,3 +84,15 @@ def test_a_replay_takes_several_batches_and_every_row_once(spark, tiny_dir, tmp_
     replay(spark, str(tmp_path), "raw_pay", records.watch_quality, root)
     assert Releases(spark, f"{root}/daily_counts").require().number == 3
     assert sum(row.row_count for row in records.daily_counts(spark, root).read().collect()) == len(rows)
+
+
+@pytest.mark.parametrize("job", [facts.keep_totals, facts.raise_alerts])
+def test_a_batch_is_shuffled_to_the_employees_and_they_stay_where_they_are(spark, tiny_dir, tmp_path, capsys, job):
+    write_table(tmp_path / "inbox" / "all.parquet", "compensation", read_rows(tiny_dir, "compensation"))
+    with without_broadcasts(spark):
+        arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "compensation")
+        query = job(arrivals, str(tmp_path), read_warehouse(spark, tiny_dir)).trigger(availableNow=True).start()
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(employee_id", plan)) == 1 and "Bucketed: true" in plan

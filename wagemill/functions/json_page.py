@@ -7,7 +7,7 @@ PAGE_SIZE = 1000
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)((?>{_NUMBER}))(?!\s*+:)'
 _FLAT_OBJECTS = rf'^\[(?:\{{(?:{_STRING}|[^"{{}}\[\]])*+\}},?+)*+\]\z'
 
 _PAGE = "struct<value: array<map<string, string>>>"
@@ -18,8 +18,8 @@ _STRICT = {
 }
 
 
-def record_keys(http_status: Column, body: Column) -> Column:
-    """The keys of each record on a sound page, in the order written; null for any other response.
+def sound_records(http_status: Column, body: Column) -> Column:
+    """The records of a sound page, each a map from key to text in the order written; null for any other response.
 
     A page is sound if its status is 200 and its body is a JSON object whose `value` is absent, null
     or a list of at most `PAGE_SIZE` flat objects.
@@ -28,14 +28,14 @@ def record_keys(http_status: Column, body: Column) -> Column:
     wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
     envelope = F.from_json(wrapped, f"page {_PAGE}, closed boolean, corrupt string", _STRICT)
 
-    def keys_if_sound(parsed: Column) -> Column:
+    def records_if_sound(parsed: Column) -> Column:
         records = F.coalesce(parsed.page.value, F.array())
         is_object = parsed.corrupt.isNull() & parsed.closed & parsed.page.isNotNull()
         is_flat = ~F.exists(records, _may_be_nested) | F.get_json_object(body, "$.value").rlike(_FLAT_OBJECTS)
-        return F.when(is_object & (F.size(records) <= PAGE_SIZE) & is_flat, F.transform(records, F.map_keys))
+        return F.when(is_object & (F.size(records) <= PAGE_SIZE) & is_flat, records)
 
     # Passing the envelope through a lambda parses it once, however many of its fields are read.
-    return F.when(http_status == 200, F.transform(F.array(envelope), keys_if_sound)[0])
+    return F.when(http_status == 200, F.transform(F.array(envelope), records_if_sound)[0])
 
 
 def _may_be_nested(record: Column) -> Column:
@@ -45,10 +45,9 @@ def _may_be_nested(record: Column) -> Column:
     )
 
 
-def page_records(body: Column) -> Column:
-    """The records of a sound page, each a map from key to text.
+def with_quoted_numbers(body: Column) -> Column:
+    """A body whose numbers are strings, and which is sound if and only if it was before.
 
-    Numbers are put in quotes first. Spark would otherwise pass them through a double and turn
-    `12345678.90` into `1.23456789E7`.
+    Spark would otherwise pass numbers through a double and turn `12345678.90` into `1.23456789E7`.
     """
-    return F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), _PAGE).value
+    return F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')

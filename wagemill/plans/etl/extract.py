@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill.errors import HeaderError, IncompleteFeedError
-from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
-from wagemill.operators.frames import broadcast_if_small, checkpoint, union_all
+from wagemill.operators.frames import broadcast_if_small, checkpoint, staged, union_all
 from wagemill.session import run_together, scratch_folder
 from wagemill.sources.csv_files import as_field_array, read_written_csv, text_schema, write_csv
-from wagemill.sources.feed import PAGE, assess, scan_status, scanned_pages
+from wagemill.sources.feed import PAGE, parse, scan_status, scanned_pages
 from wagemill.sources.headers import MAX_HEADERS
 from wagemill.sources.raw import RawYears
 from wagemill.sources.releases import Releases
@@ -43,8 +42,8 @@ def extract(pages: DataFrame, root: str, strict: bool = False) -> dict:
     releases = Releases(pages.sparkSession, root)
     previous, folder = releases.latest(), releases.new_folder()
 
-    keys = F.array_distinct(F.flatten("record_keys"))
-    assessed = checkpoint(assess(pages).select("page_id", *PAGE, "record_count", keys.alias("keys")))
+    keys = F.array_distinct(F.flatten(F.transform("records", F.map_keys))).alias("keys")
+    assessed = staged(parse(pages).select("page_id", *PAGE, "record_count", keys, "records"), "pages")
     status = checkpoint(scan_status(assessed))
     scanned, years = run_together(
         pages.sparkSession,
@@ -62,7 +61,7 @@ def extract(pages: DataFrame, root: str, strict: bool = False) -> dict:
     for year, records, _ in sorted(years):
         path = f"{folder}/compensation_{year}"
         files.append({"fiscal_year": year, "path": path, "headers": headers[year]})
-        year_pages = pages.where(F.col("fiscal_year") == year).join(scanned, "page_id")
+        year_pages = assessed.where(F.col("fiscal_year") == year).join(scanned, "page_id")
         writes.append(partial(write_csv, _as_file(year_pages, headers[year], fetched), releases.path(path)))
         fetched += records
     run_together(pages.sparkSession, *writes)
@@ -100,7 +99,7 @@ def _headers_by_year(pages: DataFrame) -> dict[int, list[str]]:
 
 
 def _as_file(pages: DataFrame, headers: Sequence[str], earlier_records: int) -> DataFrame:
-    records = pages.select("*", F.posexplode(page_records(F.col("body"))).alias("place", "record"))
+    records = pages.select("*", F.posexplode("records").alias("place", "record"))
     return records.select(
         *(F.try_element_at("record", F.lit(header)) for header in headers),
         "fiscal_year",

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from wagemill.functions.json_page import PAGE_SIZE
 from wagemill.operators.frames import checkpoint
 from wagemill.schema import TABLE_SCHEMAS
+from wagemill.session import shuffle_tasks
 from wagemill.sources.feed import RESOURCE, assess, scan_status
 
-# The library's only Python tasks are here. Sending their code along spares executors an installed copy.
+# Sending the code of these tasks along spares executors an installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 60
@@ -54,7 +55,10 @@ def _is_full(status: int | None, body: str | None) -> bool:
 
 
 def _fetch_from(resources: DataFrame, lanes: int, first_page_id: int, fetch: Fetch) -> DataFrame:
-    """Follow each resource from its `resume_skip`. The checkpoint keeps later use from asking the server again."""
+    """Follow each resource from its `resume_skip`, or if that is 0, ask for its first page alone.
+
+    The checkpoint keeps later use from asking the server again.
+    """
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,28 +66,31 @@ def _fetch_from(resources: DataFrame, lanes: int, first_page_id: int, fetch: Fet
                 for skip in itertools.count(first_skip, lanes * PAGE_SIZE):
                     status, body = fetch(page_url(url, skip))
                     yield pd.DataFrame([(year, resource, skip, datetime.now(UTC), status, body)])
-                    if not _is_full(status, body):
+                    if skip == 0 or not _is_full(status, body):
                         break
 
     start = F.col("resume_skip")
-    first_skips = F.explode(F.sequence(start, start + (lanes - 1) * PAGE_SIZE, F.lit(PAGE_SIZE)))
-    tasks = max(lanes, CONNECTIONS)
-    responses = resources.select(*RESOURCE, "url", first_skips).repartition(tasks).mapInPandas(follow, _RESPONSE)
-    return checkpoint(responses.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*"))
+    last_lane = F.when(start == 0, 0).otherwise(start + (lanes - 1) * PAGE_SIZE)
+    requests = resources.select(*RESOURCE, "url", F.explode(F.sequence(start, last_lane, F.lit(PAGE_SIZE))))
+    responses = requests.repartition(max(lanes, CONNECTIONS)).mapInPandas(follow, _RESPONSE)
+    landed = checkpoint(responses.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*"))
+    # Few tasks may talk to the server, but all should parse.
+    return landed.repartition(shuffle_tasks(resources.sparkSession), "page_id")
 
 
 def download_pages(resources: DataFrame, lanes: int = 8, retries: int = 2, fetch: Fetch = http_get) -> DataFrame:
     """Fetch the pages of each resource: a row of `fiscal_year`, `resource_id` and `url`.
 
-    The length of a resource is unknown until its short page arrives, so `lanes` tasks each take every
-    `lanes`-th page until they meet one that is not full. Failures are kept as rows, not raised, and a
-    failed scan is resumed at its first missing page up to `retries` times.
+    Most resources are one page, and cost one request. The length of the others is unknown until their short page
+    arrives, so `lanes` tasks each take every `lanes`-th page until they meet one that is not full. Failures are
+    kept as rows, not raised, and a failed scan is resumed at its first missing page up to `retries` times.
     """
     pages = _fetch_from(resources.withColumn("resume_skip", F.lit(0)), lanes, 1, fetch)
-    for _ in range(retries):
-        failed = checkpoint(scan_status(assess(pages)).where(F.col("status") == "failed"))
-        if failed.isEmpty():
+    for retries_left in range(retries, -1, -1):
+        may_go_on = F.col("resume_skip") >= (0 if retries_left else PAGE_SIZE)
+        unfinished = checkpoint(scan_status(assess(pages)).where(may_go_on))
+        if unfinished.isEmpty():
             break
         next_page_id = pages.select(F.max("page_id") + 1).first()[0]
-        pages = pages.unionByName(_fetch_from(resources.join(failed, list(RESOURCE)), lanes, next_page_id, fetch))
+        pages = pages.unionByName(_fetch_from(resources.join(unfinished, list(RESOURCE)), lanes, next_page_id, fetch))
     return pages

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.functions.json_page import PAGE_SIZE, record_keys
+from wagemill.functions.json_page import PAGE_SIZE, sound_records, with_quoted_numbers
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import computed_once
 from wagemill.operators.ranking import ID_BLOCKS, running_total
@@ -14,10 +14,16 @@ PAGE = (*RESOURCE, "page_skip")
 
 def assess(pages: DataFrame) -> DataFrame:
     """Add `record_keys` and `record_count`, which are null unless the response is a sound page."""
-    keys = record_keys(F.col("http_status"), F.col("body")).alias("record_keys")
+    keys = F.transform(sound_records(F.col("http_status"), F.col("body")), F.map_keys).alias("record_keys")
     return computed_once(pages.select("*", keys)).withColumn("record_count", F.array_size("record_keys"))
 
 
+def parse(pages: DataFrame) -> DataFrame:
+    """Like `assess`, but with the `records` themselves, their values exactly as written."""
+    records = sound_records(F.col("http_status"), with_quoted_numbers(F.col("body"))).alias("records")
+    return computed_once(pages.select("*", records)).withColumn("record_count", F.array_size("records"))
+
+
 def is_sound() -> Column:
     return F.col("record_count").isNotNull()
 

@@ -1,33 +1,56 @@
 """Totals and alerts on facts as they arrive, against stored employees, departments and titles."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wagemill.functions.money import money_mean, money_sum
-from wagemill.operators.wide import wide_rows
+from wagemill.functions.money import money_mean, money_sum, total_comp
+from wagemill.operators.frames import broadcast_if_stored_small
+from wagemill.operators.wide import wide_rows, with_job_texts
 from wagemill.plans.analysis.distribution import above_threshold, yearly_thresholds
 from wagemill.schema import WIDE_TABLES, Warehouse
+from wagemill.session import shuffle_tasks
 from wagemill.sources.releases import written_once
 from wagemill.sources.tables import read_warehouse
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import BatchTable, MergedTable, write_to
+from wagemill.streaming.sinks import AppendedTable, BatchTable, write_to
 
 
 def department_summary(spark: SparkSession, root: str) -> BatchTable:
     return BatchTable(spark, f"{root}/department_summary")
 
 
-def outlier_alerts(spark: SparkSession, root: str) -> MergedTable:
-    return MergedTable(spark, f"{root}/alerts")
+def outlier_alerts(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(spark, f"{root}/alerts")
+
+
+def employee_lookup(warehouse: Warehouse, root: str, *texts: str) -> DataFrame:
+    """Each `employee_id` with some of its texts, written under `root` in buckets by id, as they are at this moment.
+
+    A batch is then shuffled to the buckets, and the employees never are. Only the catalog knows that files are
+    bucketed, but a DataFrame remembers it, so the table's entry is dropped again at once.
+    """
+    spark, name = warehouse.employees.sparkSession, f"employees_{uuid.uuid4().hex}"
+    employees = with_job_texts(warehouse.employees, warehouse).select(F.col("id").alias("employee_id"), *texts)
+    writer = employees.repartition(shuffle_tasks(spark), "employee_id").write.option("path", f"{root}/lookups/{name}")
+    writer.bucketBy(shuffle_tasks(spark), "employee_id").sortBy("employee_id").saveAsTable(name, format="parquet")
+    lookup = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return lookup
+
+
+def _totals_of(facts: DataFrame) -> DataFrame:
+    return facts.select(F.col("id").alias("fact_id"), "employee_id", "fiscal_year", total_comp().alias("total_comp"))
 
 
 def keep_totals(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStreamWriter:
     """Rewrite `department_summary` after each batch. No year ever closes, so late facts count."""
     totals = (
-        wide_rows(warehouse._replace(compensation=facts))
+        _totals_of(facts)
+        .join(employee_lookup(warehouse, root, "department"), "employee_id")
         .groupBy("fiscal_year", "department")
         .agg(
             F.count("*").alias("row_count"),
@@ -46,8 +69,11 @@ def raise_alerts(facts: DataFrame, root: str, warehouse: Warehouse) -> DataStrea
     """
     fixed = written_once(yearly_thresholds(wide_rows(warehouse)), f"{root}/thresholds")
     limits = facts.sparkSession.read.parquet(fixed).withColumn("fiscal_year", F.col("fiscal_year") + 1)
-    wide = wide_rows(warehouse._replace(compensation=facts))
-    alerts = above_threshold(wide.select("fact_id", "name", "department", "fiscal_year", "total_comp"), limits)
+    floors = broadcast_if_stored_small(limits.groupBy("fiscal_year").agg(F.min("threshold").alias("floor")))
+    high = _totals_of(facts).join(floors, "fiscal_year").where(F.col("total_comp") > F.col("floor"))
+    named = high.join(employee_lookup(warehouse, root, "name", "department"), "employee_id")
+    records = named.select("fact_id", "name", "department", "fiscal_year", "total_comp")
+    alerts = above_threshold(records, broadcast_if_stored_small(limits))
     return write_to(alerts, root, outlier_alerts(facts.sparkSession, root))
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wagemill.functions.json_page import page_records
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import broadcast_if_small
-from wagemill.sources.feed import PAGE, assess, is_sound
+from wagemill.sources.feed import PAGE, is_sound, parse
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import MergedTable, split_into
+from wagemill.streaming.sinks import AppendedTable, MergedTable, by_year_and_hash, split_into
 
 
 def _without_superseded(rows: DataFrame) -> DataFrame:
@@ -28,17 +27,16 @@ def landed_records(spark: SparkSession, root: str) -> MergedTable:
 
     A page without records has one row with a null position, so that it too can replace an older page.
     """
-    return MergedTable(spark, f"{root}/records", _without_superseded)
+    return MergedTable(spark, f"{root}/records", _without_superseded, by_year_and_hash(*PAGE))
 
 
-def unsound_pages(spark: SparkSession, root: str) -> MergedTable:
-    return MergedTable(spark, f"{root}/unsound")
+def unsound_pages(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(spark, f"{root}/unsound")
 
 
-def _records(assessed: DataFrame) -> DataFrame:
-    listed = F.posexplode_outer(page_records(F.col("body"))).alias("position", "fields")
-    pages = _without_superseded(assessed.where(is_sound()))
-    return pages.select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
+def _records(parsed: DataFrame) -> DataFrame:
+    listed = F.posexplode_outer("records").alias("position", "fields")
+    return parsed.where(is_sound()).select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
 
 
 def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
@@ -46,9 +44,9 @@ def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
     spark = pages.sparkSession
     tables = {
         landed_records(spark, root): _records,
-        unsound_pages(spark, root): lambda assessed: assessed.where(~is_sound()).drop("record_count"),
+        unsound_pages(spark, root): lambda parsed: parsed.where(~is_sound()).drop("records", "record_count"),
     }
-    return split_into(assess(pages).drop("record_keys"), root, tables)
+    return split_into(parse(pages), root, tables)
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

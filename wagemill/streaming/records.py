@@ -18,19 +18,19 @@ from wagemill.operators.validation import check_rows, loadable, refused
 from wagemill.operators.wide import wide_amounts
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY, FACT_KEY
 from wagemill.streaming.replay import replay
-from wagemill.streaming.sinks import BatchTable, MergedTable, split_into, write_to
+from wagemill.streaming.sinks import AppendedTable, BatchTable, MergedTable, by_year_and_hash, split_into, write_to
 
 
-def clean_records(spark: SparkSession, root: str) -> MergedTable:
-    return MergedTable(spark, f"{root}/clean")
+def clean_records(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(spark, f"{root}/clean")
 
 
 def merged_facts(spark: SparkSession, root: str) -> MergedTable:
-    return MergedTable(spark, f"{root}/facts", first_facts)
+    return MergedTable(spark, f"{root}/facts", first_facts, by_year_and_hash(*EMPLOYEE_KEY))
 
 
-def refused_records(spark: SparkSession, root: str) -> MergedTable:
-    return MergedTable(spark, f"{root}/refused")
+def refused_records(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(spark, f"{root}/refused")
 
 
 def daily_counts(spark: SparkSession, root: str) -> BatchTable:
@@ -58,10 +58,7 @@ def append_distinct(raw: DataFrame, root: str) -> DataStreamWriter:
 def merge_facts(raw: DataFrame, root: str) -> DataStreamWriter:
     """Keep the lowest `src_row` per employee and year in `merged_facts`. Oversized records go to `refused_records`."""
     spark = raw.sparkSession
-    tables = {
-        merged_facts(spark, root): lambda checked: first_facts(loadable(checked)),
-        refused_records(spark, root): refused,
-    }
+    tables = {merged_facts(spark, root): loadable, refused_records(spark, root): refused}
     return split_into(check_rows(clean(raw, FIELD_STEPS)), root, tables)
 
 

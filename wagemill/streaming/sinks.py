@@ -3,14 +3,20 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wagemill.errors import ConfigurationError
+from wagemill.functions.money import or_zero
+from wagemill.operators.frames import checkpoint_and_measure
 from wagemill.session import run_together
 from wagemill.sources.releases import Releases
 
+# Tables that are already written depend on this number.
+PARTS_PER_YEAR = 8
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -31,49 +37,55 @@ class BatchTable:
             # The batch must still run in full, or its state stores would not commit.
             batch.write.format("noop").mode("append").save()
             return
-        segments = self._after(current.manifest.get("segments", []), batch)
-        manifest = {"batch_id": batch_id, "schema": batch.schema.jsonValue(), "segments": segments}
+        folders = self._after(current.manifest.get("folders", {}), batch, batch_id)
+        manifest = {"batch_id": batch_id, "schema": batch.schema.jsonValue(), "folders": folders}
         self._releases.publish(manifest, after=current)
 
-    def read(self) -> DataFrame:
-        manifest = self._releases.require("segments").manifest
-        return self._open(manifest["segments"], StructType.fromJson(manifest["schema"]))
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the table, for any reader."""
+        return list(map(self._releases.path, self._releases.require("folders").manifest["folders"].values()))
 
-    def _after(self, segments: list[dict], batch: DataFrame) -> list[dict]:
-        return [self._store(batch, level=0)]
+    def read(self) -> DataFrame:
+        schema = StructType.fromJson(self._releases.require("folders").manifest["schema"])
+        return self._spark.read.schema(schema).parquet(*self.folders())
 
-    def _store(self, rows: DataFrame, level: int) -> dict:
+    def _after(self, folders: dict[str, str], batch: DataFrame, batch_id: int) -> dict[str, str]:
         folder = self._releases.new_folder()
-        rows.write.parquet(self._releases.path(folder))
-        return {"path": folder, "level": level}
+        batch.write.parquet(self._releases.path(folder))
+        return {str(batch_id): folder}
+
 
-    def _open(self, segments: list[dict], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(self._releases.path(part["path"]) for part in segments))
+class AppendedTable(BatchTable):
+    """A table to which each batch adds its rows."""
+
+    def _after(self, folders: dict[str, str], batch: DataFrame, batch_id: int) -> dict[str, str]:
+        return folders | super()._after(folders, batch, batch_id)
 
 
 class MergedTable(BatchTable):
-    """A table that each batch adds to, with `combine` deciding which rows of a key remain.
+    """A table into which each batch is merged, with `combine` deciding which rows of a key remain.
 
-    Batches come already combined, and `combine` must give the same result however its input was split and
-    combined before. A batch then writes only its own rows. Every `fan_in` segments of one size are combined
-    into one, so a row is rewritten a logarithmic number of times instead of once per batch.
+    `partition` is a whole number that depends on the key alone. Only the partitions that a batch touches are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, combine: Combine = lambda rows: rows, fan_in: int = 8):
+    def __init__(self, spark: SparkSession, root: str, combine: Combine, partition: Column):
         super().__init__(spark, root)
         self._combine = combine
-        self._fan_in = fan_in
-
-    def _after(self, segments: list[dict], batch: DataFrame) -> list[dict]:
-        segments = [*segments, self._store(batch, level=0)]
-        while len(segments) >= self._fan_in and segments[-self._fan_in]["level"] == segments[-1]["level"]:
-            newest = self._open(segments[-self._fan_in :], batch.schema)
-            segments[-self._fan_in :] = [self._store(newest, level=segments[-1]["level"] + 1)]
-        return segments
-
-    def _open(self, segments: list[dict], schema: StructType) -> DataFrame:
-        rows = super()._open(segments, schema)
-        return self._combine(rows).select(*schema.names) if len(segments) > 1 else rows
+        self._partition = partition
+
+    def _after(self, folders: dict[str, str], batch: DataFrame, batch_id: int) -> dict[str, str]:
+        batch, seen = checkpoint_and_measure(batch, F.collect_set(self._partition).alias("parts"))
+        touched, folder = [str(part) for part in seen["parts"]], self._releases.new_folder()
+        if stored := [self._releases.path(folders[part]) for part in touched if part in folders]:
+            batch = batch.union(batch.sparkSession.read.schema(batch.schema).parquet(*stored))
+        merged = self._combine(batch).withColumn("part", self._partition).hint("rebalance", "part")
+        merged.write.parquet(self._releases.path(folder), partitionBy="part")
+        return folders | {part: f"{folder}/part={part}" for part in touched}
+
+
+def by_year_and_hash(*key: str) -> Column:
+    """A partition for `MergedTable`: `PARTS_PER_YEAR` for each fiscal year."""
+    return or_zero("fiscal_year").cast("long") * PARTS_PER_YEAR + F.pmod(F.xxhash64(*key), F.lit(PARTS_PER_YEAR))
 
 
 def write_to(stream: DataFrame, root: str, table: BatchTable, mode: str = "append") -> DataStreamWriter:
