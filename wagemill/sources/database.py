@@ -23,10 +23,11 @@ from wagemill.schema import (
 from wagemill.session import is_local
 
 URL_SETTING = "spark.wagemill.jdbc.url"
+PROPERTY_SETTINGS = "spark.wagemill.jdbc.property."
 BATCH_ROWS = 10_000
 
-# The type of a department or title under a unique key, since no database indexes text of any length.
-_INDEXED_TEXT = "VARCHAR(600)"
+# Derby cannot index a CLOB, so text under a unique key gets the longest VARCHAR that it has.
+_DERBY_TEXT, _DERBY_INDEXED_TEXT = "CLOB", "VARCHAR(32672)"
 
 
 @dataclass(frozen=True)
@@ -99,14 +100,15 @@ class Database:
 
     def _create(self, table: str, schema: StructType, indexed: Sequence[str]) -> None:
         """All whole numbers are BIGINT, because a foreign key must have the type of its parent."""
-        long_text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
 
         def kind(column: StructField) -> str:
             if column.name in FACT_AMOUNTS:
                 return STORED_MONEY
-            if column.dataType == StringType():
-                return f"{_INDEXED_TEXT if column.name in indexed else long_text} NOT NULL"
-            return "BIGINT NOT NULL"
+            if column.dataType != StringType():
+                return "BIGINT NOT NULL"
+            if self.url.startswith("jdbc:derby:"):
+                return f"{_DERBY_INDEXED_TEXT if column.name in indexed else _DERBY_TEXT} NOT NULL"
+            return "TEXT NOT NULL"
 
         columns = ", ".join(f"{_quoted(column.name)} {kind(column)}" for column in schema)
         self._execute(f"CREATE TABLE {table} ({columns})")
@@ -141,15 +143,24 @@ def _quoted(*columns: str) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
+def database_at(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> Database:
+    """The database at `url`. Connection properties, such as `user` and `password`, may also be session settings."""
+    settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(PROPERTY_SETTINGS)}
+    configured = {name.removeprefix(PROPERTY_SETTINGS): value for name, value in settings.items()}
+    return Database(spark, url, configured | dict(properties or {}))
+
+
 @contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
+def open_database(
+    spark: SparkSession, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> Iterator[Database]:
     """The database at `url` or in the session's `URL_SETTING`.
 
     Without either, a local session gets a Derby database in its own memory, which is gone afterwards.
     Executors in other processes could not see it, so on a cluster a URL is required.
     """
     if url := url or spark.conf.get(URL_SETTING, None):
-        yield Database(spark, url)
+        yield database_at(spark, url, properties)
         return
     if not is_local(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach")

@@ -1,12 +1,14 @@
-"""Opening the tables of a data folder."""
+"""Opening the tables of a data folder, or those of a warehouse in a database."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.operators.frames import broadcast_if_small
 from wagemill.operators.validation import check_rows, loadable
-from wagemill.operators.wide import wide_rows
+from wagemill.operators.wide import DEFAULT_DEPARTMENTS, Selection, default_selection, wide_rows
 from wagemill.schema import TABLE_SCHEMAS, WIDE_TABLES, Warehouse
+from wagemill.sources.database import database_at
 from wagemill.sources.warehouse_store import WarehouseStore
 
 
@@ -30,23 +32,51 @@ def read_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
-    """The named tables of the warehouse that a load published to `data_dir`, or else the plain ones lying there."""
+    """The named tables of the warehouse that a load published to `data_dir`, or else the plain ones lying there.
+
+    `data_dir` may also be the JDBC URL of a database that holds the tables, which is then only read.
+    """
+    if _is_database(data_dir):
+        stored = database_at(spark, data_dir).read_warehouse(tables)
+        # A database table has no file size to judge it by.
+        small = {name: rows for name, rows in stored.tables().items() if name in ("departments", "job_titles")}
+        return stored._replace(**{name: broadcast_if_small(rows) for name, rows in small.items()})
     store = WarehouseStore(spark, str(data_dir))
-    return store.read(tables) if store.exists() else _plain_tables(spark, data_dir, tables)
+    if store.exists():
+        return store.read(tables)
+    return Warehouse(**{name: read_table(spark, data_dir, name) for name in tables})
 
 
-def _plain_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Warehouse:
-    return Warehouse(**{name: read_table(spark, data_dir, name) for name in tables})
+def _is_database(data_dir: str) -> bool:
+    return str(data_dir).startswith("jdbc:")
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warehouse(spark, data_dir, ["compensation"]).compensation
 
 
-def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide view of the warehouse in `data_dir`."""
-    store = WarehouseStore(spark, str(data_dir))
-    return store.read_wide() if store.exists() else wide_rows(_plain_tables(spark, data_dir, WIDE_TABLES))
+def read_wide(spark: SparkSession, data_dir: str, departments: Sequence[str] = ()) -> DataFrame:
+    """The wide view of the warehouse in `data_dir`, for some departments or for all."""
+    if not _is_database(data_dir) and (store := WarehouseStore(spark, str(data_dir))).exists():
+        return store.read_wide(departments)
+    return wide_rows(read_warehouse(spark, data_dir, WIDE_TABLES), departments)
+
+
+def read_selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The wide rows of a selection. All its filters act before facts and employees are joined."""
+    return selection.of(read_wide(spark, data_dir, selection.departments))
+
+
+def read_default_selection(spark: SparkSession, data_dir: str) -> Selection:
+    """`default_selection` without the whole join: ever more departments are tried, until enough have rows."""
+    names = read_warehouse(spark, data_dir, ["departments"]).departments.select("name").dropna().orderBy("name")
+    tried = 2 * DEFAULT_DEPARTMENTS
+    while True:
+        first = [row.name for row in names.take(tried)]
+        selection = default_selection(read_wide(spark, data_dir, first))
+        if len(selection.departments) == DEFAULT_DEPARTMENTS or len(first) < tried:
+            return selection
+        tried *= 4
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> Warehouse:
