@@ -1,12 +1,16 @@
 """Edge cases and delivered files of the reports. The people are made up for the tests."""
 
+import json
+
 import pytest
 
-from tests.support import csv_rows, payroll, rows_of
+from tests.support import csv_rows, payroll, rows_of, write_table
+from wagemill.errors import OutputExistsError
 from wagemill.operators.wide import WIDE_COLUMNS, Selection
 from wagemill.plans.analysis.distribution import fence_trimming
 from wagemill.plans.reports import filters, pages, panels
-from wagemill.sources.tables import read_wide
+from wagemill.sources.delivery import FIGURES_FILE
+from wagemill.sources.tables import read_default_selection, read_wide
 
 RECORD_HEADINGS = ["Name", "Department", "Job Title", "Base Pay", "Overtime", "Total Compensation"]
 
@@ -87,6 +91,20 @@ def test_pages_are_delivered_under_their_headings_by_falling_total(spark, tmp_pa
     ]
     assert csv_rows(tmp_path / "detail") == detail
     assert csv_rows(tmp_path / "outliers") == detail[:2]
+    assert json.loads((tmp_path / "detail" / FIGURES_FILE).read_text()) == {"records": 3}
+    assert json.loads((tmp_path / "outliers" / FIGURES_FILE).read_text()) == {"threshold": 39_240.02, "rows_above": 1}
+
+
+def test_a_used_output_folder_is_refused_before_any_table_is_read(spark, tmp_path):
+    with pytest.raises(OutputExistsError):
+        filters.export_selection(spark, "no such folder", output=str(tmp_path))
+
+
+def test_the_default_view_passes_over_any_number_of_departments_without_facts(spark, tmp_path):
+    data_dir = payroll(tmp_path, [{"department": name} for name in "VWXYZ"])
+    idle = [(100 + number, f"Idle {number}") for number in range(20)]
+    write_table(tmp_path / "departments.parquet", "departments", [*enumerate("VWXYZ", 1), *idle])
+    assert read_default_selection(spark, data_dir).departments == tuple("VWXY")
 
 
 def test_the_overview_delivers_every_panel_and_its_trend_ignores_the_selection(spark, tmp_path):

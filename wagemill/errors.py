@@ -17,6 +17,10 @@ class MissingInputError(WagemillError):
     """A step's input was never written, or never finished."""
 
 
+class OutputExistsError(WagemillError):
+    """A job was told to deliver into a folder that is already there."""
+
+
 class ConcurrentWriteError(WagemillError):
     """Another job published to the same folder first."""
 

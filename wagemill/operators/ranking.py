@@ -1,8 +1,8 @@
 """Exact ranks that never sort a whole group in one task.
 
-A window over a department sends all of that department to one task. Here rows are first counted per
-distinct amount, the amounts are cut into blocks of a fixed width, and each block is ranked on its own
-and shifted by the count of the blocks before it. Group columns and amounts must not be null.
+A window over a department sends all of that department to one task. Here the amounts are cut into ranges, and
+each range is ranked on its own and shifted by the count of the ranges before it. Group columns and amounts must
+not be null.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero
-from wagemill.operators.frames import checkpoint
-from wagemill.operators.skew import salt
+from wagemill.operators.frames import broadcast_if_small, checkpoint
+from wagemill.operators.skew import HOT_KEYS, ROWS_PER_SALT, salt
 
 # Block widths as powers of two, innermost first. A block of money spans 65,536 cents.
 MONEY_BLOCKS = (16,)
 ID_BLOCKS = (21, 21)
+# Hot values are looked for in one of this many rows. That decides only how a sort is laid out, never a rank.
+_SAMPLE_STEP = 64
 
 
 def cents(amount: str) -> Column:
@@ -52,29 +54,69 @@ def running_total(
     )
 
 
-def value_ranks(rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str | None = None) -> DataFrame:
+def value_ranks(rows: DataFrame, amount: str, group: Sequence[str] = ()) -> DataFrame:
     """The distribution of an amount: per group and distinct `value`, its `ties`, `below` and `size`.
 
-    `ties` rows have the value and `below` rows a smaller one, out of `size` in the group. With
-    `spread_by`, each value is listed once per salt, as `attach_ranks` needs it.
+    `ties` rows have the value and `below` rows a smaller one, out of `size` in the group.
     """
-    salts = [salt(spread_by).alias("_salt")] if spread_by else []
-    counts = rows.groupBy(*group, F.col(amount).alias("value"), *salts).agg(F.count("*").alias("ties"))
+    counts = rows.groupBy(*group, F.col(amount).alias("value")).agg(F.count("*").alias("ties"))
     return running_total(counts, group, cents("value"), "ties", MONEY_BLOCKS)
 
 
-def attach_ranks(rows: DataFrame, ranks: DataFrame, amount: str, group: Sequence[str], spread_by: str) -> DataFrame:
-    """Give every row the `below` and `size` of its amount. The salt splits an amount that many share."""
-    salted = rows.withColumns({"value": F.col(amount), "_salt": salt(spread_by)})
-    return salted.join(ranks, [*group, "value", "_salt"]).select(*rows.columns, "below", "size")
+class Ranking:
+    """Rows sorted by group and a rising value, in a single shuffle, from which every row's rank follows.
+
+    Equal values stay in one task, where they learn the place of the first of them. Only those of a hot value are
+    spread by `spread_by`, and theirs comes with the small table of offsets. The rows are read three times, so
+    checkpoint them if they are costly.
+    """
+
+    def __init__(self, rows: DataFrame, value: Column, group: Sequence[str] = (), spread_by: str = "fact_id"):
+        self._columns, self._group = rows.columns, list(group)
+        valued = rows.withColumn("_value", value).withColumn("_key", F.xxhash64(*group, "_value"))
+        seen = valued.where(F.xxhash64(spread_by) % _SAMPLE_STEP == 0).groupBy("_key").agg(F.count("*").alias("_seen"))
+        hot = seen.where(F.col("_seen") * _SAMPLE_STEP > ROWS_PER_SALT).orderBy(F.desc("_seen"), "_key").limit(HOT_KEYS)
+        is_hot, tie = F.isnotnull("_seen"), [*group, "_value", "_spread"]
+        ordered = (
+            valued.join(F.broadcast(hot), "_key", "left")
+            .withColumn("_spread", F.when(is_hot, F.col(spread_by)))
+            .repartitionByRange(*tie)
+            .sortWithinPartitions(*tie, spread_by)
+            .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        )
+        first_tie = F.min("_place").over(Window.partitionBy(*tie)).alias("_first_tie")
+        hot_value = F.struct(F.when(is_hot, F.col("_value"))).alias("_hot")
+        self._sorted = checkpoint(ordered.select(*rows.columns, "_task", "_place", first_tie, hot_value))
+
+    def in_order(self) -> DataFrame:
+        return self._sorted.select(*self._columns)
+
+    def with_standing(self) -> DataFrame:
+        """The rows with `below`, the number of their group's rows with a smaller value, and the group's `size`."""
+        cell, group = ["_task", *self._group, "_hot"], Window.partitionBy(*self._group)
+        cells = self._sorted.groupBy(*cell).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+        tasks = Window.orderBy("_task")
+        earlier_rows = or_zero(F.sum("rows").over(tasks.rangeBetween(Window.unboundedPreceding, -1)))
+        cells = cells.withColumn("shift", earlier_rows - F.min("first").over(tasks.rangeBetween(0, 0)))
+        start = F.min(F.col("first") + F.col("shift"))
+        below_hot = start.over(Window.partitionBy(*self._group, "_hot")) - start.over(group)
+        offsets = cells.select(
+            *cell,
+            F.when(F.isnotnull("_hot.col1"), below_hot).alias("_below_hot"),
+            (F.col("shift") - start.over(group)).alias("_shift"),
+            F.sum("rows").over(group).alias("size"),
+        )
+        below = F.coalesce("_below_hot", F.col("_first_tie") + F.col("_shift")).alias("below")
+        return self._sorted.join(broadcast_if_small(offsets), cell).select(*self._columns, below, "size")
+
+    def with_rank(self, name: str) -> DataFrame:
+        """The rows with their rank from 1, which ties share."""
+        return self.with_standing().select(*self._columns, (F.col("below") + 1).alias(name))
 
 
 def with_pay_rank(rows: DataFrame, amount: str, group: Sequence[str] = (), spread_by: str = "fact_id") -> DataFrame:
     """Add `pay_rank`: 1 plus the number of the group's rows with a larger amount."""
-    negated = rows.withColumn("_negated", -F.col(amount))
-    ranks = value_ranks(negated, "_negated", group, spread_by)
-    ranked = attach_ranks(negated, ranks, "_negated", group, spread_by)
-    return ranked.select(*rows.columns, (F.col("below") + 1).alias("pay_rank"))
+    return Ranking(rows, -F.col(amount), group, spread_by).with_rank("pay_rank")
 
 
 def top_ranked(rows: DataFrame, amount: str, group: Sequence[str], k: int, spread_by: str = "fact_id") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.money import or_zero, percent, ratio
 from wagemill.operators.frames import broadcast_if_small, checkpoint
 from wagemill.operators.quantiles import quantile_columns, tail_floors, tail_thresholds, thresholds
-from wagemill.operators.ranking import attach_ranks, top_ranked, value_ranks
+from wagemill.operators.ranking import Ranking, top_ranked, value_ranks
 from wagemill.operators.trimming import trim_outliers
 from wagemill.operators.wide import FULL_RANGE
 from wagemill.schema import FACT_KEY
@@ -70,12 +70,11 @@ def yearly_outliers(rows: DataFrame, p: float = 0.99) -> DataFrame:
 
 def peer_positions(wide: DataFrame) -> DataFrame:
     """Each row's standing in total compensation among all rows of its title and year."""
-    rows = wide.select("fact_id", *TITLE_YEAR, "total_comp")
-    ranks = checkpoint(value_ranks(rows, "total_comp", TITLE_YEAR, spread_by="fact_id"))
-    medians = broadcast_if_small(ranks.groupBy(*TITLE_YEAR).agg(*quantile_columns({"median": 0.5})))
-    median = F.col("median")
-    placed = attach_ranks(rows, ranks, "total_comp", TITLE_YEAR, spread_by="fact_id").join(medians, TITLE_YEAR)
-    return placed.select(
+    rows = checkpoint(wide.select("fact_id", *TITLE_YEAR, "total_comp"))
+    placed = Ranking(rows, F.col("total_comp"), TITLE_YEAR).with_standing()
+    peers = placed.withColumnRenamed("total_comp", "value").groupBy(*TITLE_YEAR)
+    medians, median = broadcast_if_small(peers.agg(*quantile_columns({"median": 0.5}))), F.col("median")
+    return placed.join(medians, TITLE_YEAR).select(
         *rows.columns,
         F.col("size").alias("peer_count"),
         or_zero(ratio(F.col("below"), F.col("size") - 1)).alias("percentile_rank"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagemill.operators.frames import checkpoint
 from wagemill.operators.quantiles import QUARTILES
-from wagemill.operators.skew import salt
 from wagemill.operators.wide import FULL_RANGE, year_choice
 from wagemill.sources.tables import read_wide
 
@@ -32,23 +32,13 @@ def estimated_quartiles(selected: DataFrame, rank_error: float = 0.002) -> DataF
 def stratified_sample(selected: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """`size` rows of each department, or all it has, each with the `weight` of rows that it stands for.
 
-    The rows with the lowest seeded hashes are drawn, so row order and retries do not matter. They are
-    first drawn within salted shares of a department, so a large one never meets in a single task.
+    The rows with the lowest seeded hashes are drawn, so row order and retries do not matter. Each task passes on
+    only its own first `size` of a department. The rows are read twice, so checkpoint them if they are costly.
     """
-    draw = (F.xxhash64(F.lit(seed), "fact_id"), "fact_id")
-    share = Window.partitionBy("department", "_salt")
-    department = Window.partitionBy("department")
-    population = F.sum(F.when(F.col("place") == 1, F.col("share_rows"))).over(department)
-    return (
-        selected.withColumn("_salt", salt("fact_id"))
-        .withColumn("place", F.row_number().over(share.orderBy(*draw)))
-        .withColumn("share_rows", F.count("*").over(share))
-        .where(F.col("place") <= size)
-        .withColumn("weight", F.greatest(population / size, F.lit(1.0)))
-        .withColumn("place", F.row_number().over(department.orderBy(*draw)))
-        .where(F.col("place") <= size)
-        .select(*selected.columns, "weight")
-    )
+    draw = Window.partitionBy("department").orderBy(F.xxhash64(F.lit(seed), "fact_id"), "fact_id")
+    drawn = selected.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= size)
+    weights = selected.groupBy("department").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    return drawn.join(weights, "department").select(*selected.columns, "weight")
 
 
 def approx_p99_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +53,5 @@ def approx_box_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable weighted sample of 200 records from each department."""
-    selected = FULL_RANGE.of(read_wide(spark, data_dir))
-    return stratified_sample(selected.select("fact_id", "department", "fiscal_year", "total_comp"), seed=seed)
+    selected = FULL_RANGE.of(read_wide(spark, data_dir)).select("fact_id", "department", "fiscal_year", "total_comp")
+    return stratified_sample(checkpoint(selected), seed=seed)
