@@ -1,5 +1,6 @@
 """Models against exact solutions, held-out years and planted truth. All people here are made up."""
 
+import json
 from itertools import combinations
 from random import Random
 
@@ -16,6 +17,7 @@ from wagemill.plans.models.effects import FACTORS, department_title_effects
 from wagemill.plans.models.leavers import leaver_model, score_leavers
 from wagemill.plans.models.pay_mix import pay_mix_clusters
 from wagemill.plans.models.persons import person_resolution, resolve_persons
+from wagemill.sources.delivery import FIGURES_FILE
 from wagemill.sources.tables import read_wide
 
 
@@ -144,6 +146,21 @@ def test_barely_different_mixes_still_fill_the_clusters(spark, tmp_path, distinc
     assert set(found) == set(range(clusters)) and found[::2] == found[1::2]
 
 
+def test_five_close_mixes_are_told_apart(spark, tmp_path):
+    random = Random(3)
+    records = [
+        {"base_pay": 100_000, "overtime": 100 + 400 * (number % 5) + random.randrange(40)} for number in range(5000)
+    ]
+    found = [cluster for _, cluster, _ in rows_of(pay_mix_clusters(spark, payroll(tmp_path, records)))]
+    assert len(set(found[:5])) == 5 and found == found[:5] * 1000
+
+
+@pytest.mark.parametrize("job, figure", [(base_pay_model, "mean_absolute_error"), (leaver_model, "area_under_roc")])
+def test_a_model_delivers_its_quality(spark, tiny_dir, tmp_path, job, figure):
+    job(spark, tiny_dir, str(tmp_path / "model"))
+    assert json.loads((tmp_path / "model" / FIGURES_FILE).read_text())[figure] > 0
+
+
 def test_planted_anomalies_lead_the_audit_list(spark, tmp_path):
     random, records = Random(5), []
     for person in range(300):
@@ -162,6 +179,8 @@ def test_planted_anomalies_lead_the_audit_list(spark, tmp_path):
 
     ranked = pay_anomaly_scores(spark, payroll(tmp_path, records)).orderBy("audit_rank").collect()
     assert len(ranked) == len(records)
+    scores = [row.anomaly_score for row in ranked]
+    assert [row.audit_rank for row in ranked] == [1 + sum(other > score for other in scores) for score in scores]
     planted = {101: "base_pay", 201: "overtime", 301: "medical_dental_vision", 401: "cash_mismatch"}
     assert {row.fact_id: row.main_signal for row in ranked[:4]} == planted
 
@@ -191,6 +210,14 @@ def test_each_kind_of_case_is_resolved(spark):
         [raw_row("Poe,Cy", year, pension=0.2) for year in (2021, 2022)],
         [raw_row("Zoe,Di", year) for year in (2021, 2022)],
         [raw_row("Zoe,Di", year, "Zoo", "Vet") for year in (2021, 2022)],
+        [raw_row("Kim,Eve", 2021), raw_row("Kim,Eve", 2022, title="Chief", pension=0.11)],
+        [raw_row("Ito,Fay", 2021), raw_row("Ito,Fey", 2022, pension=0.11)],
+        [raw_row("Fox,Gil", 2021, title="Chief", pay=250_000)],
+        [raw_row("Fox,Gil", 2022, "Library", "Page", pay=9000)],
+        [raw_row("Fox,Gil", 2024, "Zoo", "Vet", pay=250_000)],
+        [raw_row("Orr,Hal", 2021), raw_row("Orr,Hal", 2022, title="Chief"), raw_row("Orr,Hak", 2023, title="Chief")],
+        [raw_row("Orr,Hal", 2022, "Zoo", "Vet", 9000), raw_row("Orr,Hal", 2023, "Zoo", "Vet", 9000)],
+        [raw_row("Ng,Ida", 1957), raw_row("Ng,Ida", 2021)],
         [raw_row("Lee,Ann", 2021)],
         [raw_row("Lee,Anne", 2021)],
         [raw_row("Withheld", 2021), raw_row("WITHHELD", 2021)],
@@ -224,6 +251,29 @@ def test_persons_are_recovered_from_a_noisy_population(spark):
     assert len(found & truth) / len(truth) >= 0.95
 
 
+def test_persons_are_recovered_despite_drifting_pension_rates_and_common_names(spark):
+    random = Random(7)
+    names = ["".join(random.choices("abcdefghijklmnop", k=9)) for _ in range(3000)]
+    people = []
+    for name in random.choices(names, [1 / (rank + 40) for rank in range(len(names))], k=2000):
+        pension, pay = random.uniform(0.05, 0.35), random.lognormvariate(11, 0.7)
+        job = random.choices("ABCDEFGHIJ", k=2)
+        first, last = sorted(random.choices(range(2018, 2026), k=2))
+        people.append([])
+        for year in range(first, last + 1):
+            if random.random() < 0.15:
+                job[random.randrange(2)] = random.choice("ABCDEFGHIJ")
+            pension, pay = pension + random.uniform(-0.005, 0.01), pay * random.uniform(1, 1.1)
+            slip = random.randrange(9) if random.random() < 0.03 else 9
+            people[-1].append(raw_row(name[:slip] + name[slip + 1 :], year, *job, round(pay), pension))
+
+    found, truth = (
+        {pair for rows in groups for pair in combinations(rows, 2)} for groups in resolved_groups(spark, people)
+    )
+    assert len(found & truth) / len(found) >= 0.9
+    assert len(found & truth) / len(truth) >= 0.9
+
+
 def test_every_raw_row_gets_the_lowest_row_of_its_person(spark, tiny_dir):
     found = person_resolution(spark, tiny_dir).toPandas()
     assert sorted(found.src_row) == sorted(row["src_row"] for row in read_rows(tiny_dir, "raw_pay"))

@@ -1,16 +1,13 @@
 """The base pay to expect for a job, learned from earlier years."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero
 from wagemill.operators.frames import broadcast_if_small, checkpoint_and_measure
+from wagemill.sources.delivery import output_folder, write_figures
 from wagemill.sources.tables import read_wide
 
-log = logging.getLogger(__name__)
-
 _JOB = ["department", "job_title"]
 # From coarse to fine. Each level's median is drawn towards the estimate so far by this many imaginary rows.
 _LEVELS = (["department"], ["job_title"], _JOB)
@@ -69,8 +66,9 @@ def score_latest_year(wide: DataFrame) -> tuple[DataFrame, dict]:
     return scored, errors.first().asDict()
 
 
-def base_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest year's base pay beside what earlier years predict for the job. The errors are logged."""
+def base_pay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The latest year's base pay beside what earlier years predict for the job. The errors are delivered."""
+    output = output_folder(spark, output, "base-pay-model")
     scored, errors = score_latest_year(read_wide(spark, data_dir))
-    log.info("Base pay model on the latest year: %s", errors)
+    write_figures(spark, output, errors)
     return scored

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import or_zero, total_benefits
-from wagemill.operators.frames import checkpoint_and_measure, computed_once
+from wagemill.operators.frames import checkpoint, computed_once
 from wagemill.schema import CASH_PARTS
-from wagemill.session import scratch_folder
 from wagemill.sources.csv_files import write_csv
+from wagemill.sources.delivery import output_folder
 from wagemill.sources.tables import read_facts
 
 COMPONENTS = (*CASH_PARTS, "benefits")
 
-# Mixes are pooled in grid cells of 2% a side for training. There are under two million such cells.
-_CELLS_PER_SIDE = 50
+# Lloyd steps end when no centre moves by more than this share of the mixes' spread.
+_TOLERANCE = 0.01
 
 Centres = list[list[float]]
 
@@ -47,14 +47,14 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _train(points: DataFrame, k: int, seed: int) -> Centres:
-    """Weighted k-means on the grid cells' centroids, so that its iterations never rescan the facts."""
-    cell = [F.floor(F.col(name) * _CELLS_PER_SIDE) for name in COMPONENTS]
-    centroid = [or_zero(F.avg(name)) for name in COMPONENTS]
-    pooled = points.groupBy(*cell).agg(F.array(*centroid).alias("features"), F.count("*").alias("weight"))
-    cells, size = checkpoint_and_measure(pooled.select("features", "weight"), F.count("*").alias("cells"))
-    if size["cells"] <= k:
-        return [cell.features for cell in cells.take(k)]
-    model = KMeans(k=k, weightCol="weight", seed=seed, tol=1e-3).fit(cells)
+    """Seed by k-means|| and take Lloyd steps, both over all mixes."""
+    spread = F.sqrt(sum(F.var_pop(name) for name in COMPONENTS))
+    spread, variety = points.select(spread, F.approx_count_distinct(F.xxhash64(*COMPONENTS))).first()
+    # MLlib fails on fewer distinct points than centres. Those points are then the exact solution.
+    if variety <= k and len(distinct := points.select(*COMPONENTS).distinct().take(k)) < k:
+        return sorted(map(list, distinct), reverse=True)
+    features = points.select(F.array(*map(or_zero, COMPONENTS)).alias("features"))
+    model = KMeans(k=k, seed=seed, initSteps=3, tol=_TOLERANCE * spread).fit(features)
     return sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
 
 
@@ -90,7 +90,8 @@ def _centre_table(spark: SparkSession, centres: Centres, sizes: list[int]) -> Da
 
 def pay_mix_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fact's nearest of five typical pay mixes. The centres are delivered as CSV with their sizes."""
-    points = mixes(read_facts(spark, data_dir))
+    output = output_folder(spark, output, "pay-mix-centres")
+    points = checkpoint(mixes(read_facts(spark, data_dir)))
     centres, sizes = learn_centres(points)
-    write_csv(_centre_table(spark, centres, sizes), output or scratch_folder(spark, "pay-mix-centres"))
+    write_csv(_centre_table(spark, centres, sizes), output)
     return assign(points, centres).select("fact_id", "cluster_no", "distance")

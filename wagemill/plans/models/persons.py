@@ -1,12 +1,13 @@
 """Deciding which raw records belong to the same real person.
 
-Records form stints, one person's years in one job under one spelling. Stints are then merged where their
-names and jobs suggest it and their years allow it. When in doubt, records stay apart.
+Records form stints, one person's years in one job under one spelling. A stint under a mistyped name joins the one
+whose gap it fills, and the end of one job is matched to the likeliest start of another. Each link is chosen against
+its own rivals, so a conflict costs only the worse link. When in doubt, records stay apart.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import ratio
@@ -24,33 +25,28 @@ PLACEHOLDER_NAMES = ("", "withheld", "redacted", "unknown", "vacant", "n/a", "no
 
 _CELL = (*EMPLOYEE_KEY, "tier")
 _UNKNOWN_TIER = 0
+# How many tiers a person's pension rate may move from one record to the next, and what an unknown one counts as.
+_MAX_DRIFT, _UNKNOWN_DRIFT = 4, 2
+# Someone who changes both department and title is believed only if their pay changes by less than this factor.
+_MAX_PAY_FACTOR = 2.5
+# A job's end is weighed against this many starts on either side of it in order of tier, so no name is quadratic.
+_NEIGHBOURS = 4
 
 
 def pension_tier() -> Column:
-    """The retirement contribution in half percents of base pay. Being set at hiring, it tells namesakes apart."""
+    """The retirement contribution in half percents of base pay. It drifts slowly, so it tells namesakes apart."""
     steps = F.rint(ratio(F.col("retirement_contributions_city_paid"), F.col("base_pay")) * 200)
     return F.when(steps.between(1, 200), steps).otherwise(_UNKNOWN_TIER).cast("int")
 
 
-def _with_history(stints: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the joint history of each group of stints. `years` is a set, with one bit per fiscal year."""
-    return with_group_figures(
-        stints,
-        keys,
-        spread_by="stint",
-        lowest=F.min("stint"),
-        stints=F.count("*"),
-        all_records=F.sum("records"),
-        all_years=F.bit_or("years"),
-        low_tier=F.min("known_tier"),
-        high_tier=F.max("known_tier"),
-    )
+def _drift(one: Column, other: Column) -> Column:
+    return F.coalesce(F.abs(one - other), F.lit(_UNKNOWN_DRIFT))
 
 
-def _fits_one_person(job_changes: Column) -> Column:
-    """One person has one tier, and one record a year plus at most one more for each change of job."""
-    extra_records = F.col("all_records") - F.bit_count("all_years")
-    return (extra_records <= job_changes) & F.col("low_tier").eqNullSafe(F.col("high_tier"))
+def _history() -> list[Column]:
+    """Aggregates that join histories: the set of `years`, the highest `pay`, and the first and last known tier."""
+    years = F.array_distinct(F.flatten(F.collect_list("years"))).alias("years")
+    return [years, F.max("pay").alias("pay"), F.min("opening").alias("opening"), F.max("closing").alias("closing")]
 
 
 def _with_record_ids(raw: DataFrame) -> DataFrame:
@@ -61,6 +57,7 @@ def _with_record_ids(raw: DataFrame) -> DataFrame:
         F.struct(*FACT_KEY).alias("cleaned"),
         *(loose_form(F.col(text)).alias(text) for text in EMPLOYEE_KEY),
         pension_tier().alias("tier"),
+        F.col("base_pay").cast("double").alias("pay"),
         F.xxhash64(*CLEAN_AMOUNTS).alias("amounts"),
     )
     return with_group_figures(checkpoint(rows), [*FACT_KEY, "amounts"], spread_by="src_row", record=F.min("src_row"))
@@ -69,63 +66,99 @@ def _with_record_ids(raw: DataFrame) -> DataFrame:
 def _stint_cells(records: DataFrame) -> DataFrame:
     """The `stint` of each name, job and tier whose records can be one person's.
 
-    A name and job with at most one record a year is a single stint. Otherwise it hides namesakes, who are
-    parted by tier; those whom even the tier leaves together get no stint.
+    A name and job with at most one record a year is a single stint. Otherwise it hides namesakes, who are parted
+    where their tiers lie further apart than a drift, or failing that by exact tier. Those whom even that leaves
+    together get no stint.
     """
-    year_bit = F.expr("shiftleft(1L, pmod(fiscal_year, 64))")
+    known = F.when(F.col("tier") != _UNKNOWN_TIER, F.struct("fiscal_year", "tier"))
     cells = records.groupBy(*_CELL).agg(
-        F.min("record").alias("first"), F.count("*").alias("records"), F.bit_or(year_bit).alias("years")
-    )
-    job = Window.partitionBy(*EMPLOYEE_KEY)
-    is_alone = F.sum("records").over(job) == F.bit_count(F.bit_or("years").over(job))
-    spelling = F.min("first").over(job)
-    stint = F.when(is_alone, spelling).otherwise(F.col("first"))
-    return cells.withColumns({"spelling": spelling, "stint": stint}).where(F.col("records") == F.bit_count("years"))
-
-
-def _stints(cells: DataFrame) -> DataFrame:
-    commonest_known = F.max_by("tier", F.when(F.col("tier") != _UNKNOWN_TIER, F.struct("records", "tier")))
-    return cells.groupBy("stint", "spelling", *EMPLOYEE_KEY).agg(
-        F.sum("records").alias("records"),
-        F.bit_or("years").alias("years"),
-        commonest_known.alias("known_tier"),
+        F.min("record").alias("first"),
+        F.count("*").alias("records"),
+        F.collect_set("fiscal_year").alias("years"),
+        F.max("pay").alias("pay"),
+        F.min(known).alias("opening"),
+        F.max(known).alias("closing"),
     )
+    job, band = Window.partitionBy(*EMPLOYEE_KEY), Window.partitionBy(*EMPLOYEE_KEY, "band")
+    leap = F.col("tier") - F.lag("tier").over(job.orderBy("tier")) > _MAX_DRIFT
+    cells = cells.withColumn("leap", leap).withColumn("band", F.count_if("leap").over(job.orderBy("tier")))
+
+    def first_if_one_person(group: WindowSpec) -> Column:
+        years = F.size(F.array_distinct(F.flatten(F.collect_list("years").over(group))))
+        return F.when(F.sum("records").over(group) == years, F.min("first").over(group))
+
+    alone = F.when(F.col("records") == F.size("years"), F.col("first"))
+    stint = F.coalesce(first_if_one_person(job), first_if_one_person(band), alone)
+    return cells.withColumns({"spelling": F.min("first").over(job), "stint": stint}).where("stint IS NOT NULL")
+
+
+def _best(links: DataFrame, *per: str) -> DataFrame:
+    """The link of least `cost` for each value of some of its columns."""
+    return links.groupBy(*per).agg(F.min(F.struct("cost", "a", "b")).alias("best")).select("best.*")
 
 
-def _block_links(stints: DataFrame) -> DataFrame:
-    """Edges within each block of stints that fits one person as a whole. No pairs are formed."""
-    without_initial = F.regexp_replace("name", r" \p{L}\.?\z", "")
-    within_a_job = F.xxhash64(without_initial, "department", "job_title")
-    across_jobs = [
-        F.xxhash64("name", "department"),
-        F.xxhash64("name", "job_title"),
-        F.xxhash64("name", "known_tier"),
-        F.xxhash64("name"),
-    ]
-    members = stints.select("*", F.posexplode(F.array(within_a_job, *across_jobs)).alias("rule", "block"))
-    job_changes = F.when(F.col("rule") == 0, 0).otherwise(F.col("stints") - 1)
-    judged = _with_history(members, ["block", "rule"])
-    return judged.where((F.col("stints") > 1) & _fits_one_person(job_changes)).selectExpr("stint AS a", "lowest AS b")
-
-
-def _slip_links(stints: DataFrame) -> DataFrame:
-    """Edges between stints in one job whose names are one edit apart, and whose years and tiers allow it."""
+def _variant_links(stints: DataFrame) -> DataFrame:
+    """From each stint `a` to the longer stint `b` in its job whose name differs by one edit or a dropped initial.
+
+    Their years must not overlap, and of several stints that would fill the same year only the closest does.
+    """
     spellings = stints.select("spelling", *EMPLOYEE_KEY).distinct()
-    pairs = one_edit_pairs(spellings, "name", ["department", "job_title"])
+    shortened = spellings.withColumn("name", F.regexp_replace("name", r" \p{L}\.?\z", ""))
+    initials = shortened.alias("long").join(spellings.alias("short"), list(EMPLOYEE_KEY))
+    initials = initials.selectExpr("long.spelling AS a", "short.spelling AS b").where("a != b")
+    slips = one_edit_pairs(spellings, "name", ["department", "job_title"])
+    pairs = slips.union(initials).selectExpr("stack(2, a, b, b, a) AS (a, b)")
     for end in "ab":
         pairs = pairs.join(stints.select(F.col("spelling").alias(end), F.struct("*").alias(f"stint_{end}")), end)
-    first, second = F.col("stint_a"), F.col("stint_b")
-    tiers_agree = F.coalesce(first.known_tier == second.known_tier, F.lit(True))
-    fitting = pairs.where((first.years.bitwiseAND(second.years) == 0) & tiers_agree)
-    return fitting.select(first.stint.alias("a"), second.stint.alias("b"))
-
-
-def _linked_persons(stints: DataFrame) -> DataFrame:
-    """The `person` of each linked stint. A chain of links that no longer fits one person is dissolved."""
-    components = connected_components(_block_links(stints).unionByName(_slip_links(stints)))
-    linked = checkpoint(stints.join(components.selectExpr("node AS stint", "component AS person"), "stint"))
-    judged = _with_history(linked, ["person"])
-    return judged.where(_fits_one_person(F.col("stints") - 1)).select("stint", "person")
+    variant, main = F.col("stint_a"), F.col("stint_b")
+    standing = [F.struct(F.size(stint.years).alias("years"), (-stint.stint).alias("age")) for stint in (variant, main)]
+    drift = F.least(_drift(variant.opening.tier, main.closing.tier), _drift(variant.closing.tier, main.opening.tier))
+    fits = (standing[0] < standing[1]) & ~F.arrays_overlap(variant.years, main.years) & (drift <= _MAX_DRIFT)
+    chosen = _best(pairs.where(fits).select(drift.alias("cost"), variant.stint.alias("a"), main.stint.alias("b")), "a")
+    claims = chosen.join(stints.select(F.col("stint").alias("a"), F.explode("years").alias("year")), "a")
+    wins = F.row_number().over(Window.partitionBy("b", "year").orderBy("cost", "a")) == 1
+    judged = claims.withColumn("wins", wins).groupBy("a", "b").agg(F.every("wins").alias("wins"))
+    return judged.where("wins").select("a", "b")
+
+
+def _move_links(jobs: DataFrame) -> DataFrame:
+    """From each job `a` to the job `b` that the same person took next. No job gets two successors or predecessors.
+
+    A job may start in the year in which the last one ended or up to two later. If both department and title change,
+    it must start by the next year, at plausible pay.
+    """
+    first_year, last_year = F.array_min("years"), F.array_max("years")
+    turns = F.posexplode(F.array(first_year, last_year, last_year + 1, last_year + 2)).alias("turn", "year")
+    shared = F.explode(F.array(F.xxhash64("department"), F.xxhash64(F.lit(1), "job_title"), F.lit(0))).alias("shared")
+    starts = F.col("turn") == 0
+    tier = F.when(starts, F.col("opening.tier")).otherwise(F.col("closing.tier")).alias("tier")
+    order = F.struct(first_year.alias("first"), last_year.alias("last"), "stint").alias("order")
+    events = jobs.select("*", turns).select("*", shared).withColumn("name", F.explode("names"))
+    own = F.struct(tier, "pay", order, "turn", "department", "job_title").alias("own")
+    events = events.select("name", "year", "shared", own)
+
+    by_tier = Window.partitionBy("name", "year", "shared").orderBy("own")
+    nearby = F.collect_list("own").over(by_tier.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS))
+    pairs = events.withColumn("nearby", nearby).where("own.turn > 0").select("own", F.explode("nearby").alias("next"))
+    old, new = F.col("own"), F.col("next")
+    changes = (old.department != new.department).cast("int") + (old.job_title != new.job_title).cast("int")
+    drift, years_between = _drift(old.tier, new.tier), new.order.first - old.order.last
+    pay_factor = F.greatest(old.pay, new.pay, F.lit(1.0)) / F.greatest(F.least(old.pay, new.pay), F.lit(1.0))
+    believable = (changes < 2) | ((years_between < 2) & (pay_factor <= _MAX_PAY_FACTOR))
+    possible = (new.turn == 0) & (old.order < new.order) & (changes + years_between > 0) & (drift <= _MAX_DRIFT)
+    cost = drift / 2 + changes + 2 * (years_between == 2).cast("int") + F.log(pay_factor) / 4
+    moves = pairs.where(possible & believable).select(cost, old.order.stint, new.order.stint).toDF("cost", "a", "b")
+    return _best(_best(moves, "a"), "b").select("a", "b")
+
+
+def _linked_persons(cells: DataFrame) -> DataFrame:
+    """The `person` of each linked stint."""
+    stints = checkpoint(cells.groupBy("stint", "spelling", *EMPLOYEE_KEY).agg(*_history()))
+    variants = checkpoint(_variant_links(stints))
+    whole = stints.join(variants.toDF("stint", "main"), "stint", "left")
+    whole = whole.withColumn("stint", F.coalesce("main", "stint"))
+    jobs = whole.groupBy("stint", "department", "job_title").agg(F.collect_set("name").alias("names"), *_history())
+    return connected_components(variants.union(_move_links(jobs))).selectExpr("node AS stint", "component AS person")
 
 
 def resolve_persons(raw: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NAMES) -> DataFrame:
@@ -137,7 +170,7 @@ def resolve_persons(raw: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NA
     rows = checkpoint(_with_record_ids(raw))
     records = rows.where((F.col("src_row") == F.col("record")) & ~F.col("name").isin(*placeholders))
     cells = checkpoint(_stint_cells(records))
-    persons = cells.select(*_CELL, "stint").join(_linked_persons(checkpoint(_stints(cells))), "stint", "left")
+    persons = cells.select(*_CELL, "stint").join(_linked_persons(cells), "stint", "left")
     basis = F.when(F.isnotnull("person"), "linked").when(F.isnotnull("stint"), "one_stint").otherwise("unidentifiable")
     return lookup(rows, persons, _CELL, spread_by="src_row").select(
         "src_row", F.coalesce("person", "stint", "record").alias("person_id"), "cleaned.*", basis.alias("basis")
