@@ -70,6 +70,13 @@ def test_passages_are_as_long_as_their_windows_occur_together(spark):
     assert rows_of(cut, "doc_id", "kept_text") == [(1, "a b c d e f"), (2, "x\ny  z"), (3, "q")]
 
 
+def test_a_very_long_copy_and_a_giant_word_are_matched(spark):
+    long, giant = prose(Random(3), 150_000), "é" * 500_000
+    docs = [(1, long), (2, long), (3, f"{giant} b c d"), (4, f"x {giant} b c y"), (5, f"{giant}z b c")]
+    found = remove_repeated_passages(frame(spark, docs), 3).where("doc_id > 1")
+    assert rows_of(found, "doc_id", "removed") == [(2, [(0, 150_000)]), (3, []), (4, [(1, 4)]), (5, [])]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 

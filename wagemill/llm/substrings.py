@@ -12,6 +12,8 @@ The documents are shuffled once, into shards of bounded size. Everything else th
 A shard reports each hash once, however often it holds it, so a passage that is everywhere loads no single task.
 """
 
+import hashlib
+import re
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,6 +33,10 @@ ANCHOR_WORDS = 8
 SHARD_BYTES = 4 * 2**20
 # A trie takes some 60 bytes for each byte of its passages.
 AUTOMATON_BYTES = 2**21
+# A trie is freed by recursion, so it must stay shallow: long passages are cut up, and giant words matched by digest.
+PASSAGE_BYTES = 8192
+_WORD_BYTES = 128
+_GIANT_WORD = re.compile(f"(?<= )[^ ]{{{_WORD_BYTES + 1},}}")
 _SHARDS_PER_BUCKET = 3
 _SHARDS_PER_ROUTE = 1024
 
@@ -46,7 +52,10 @@ _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint,
 
 
 class _Windows(NamedTuple):
-    """Windows with one of their occurrences. `follower` is a hash of the word after all of them, or else 0."""
+    """Windows with one of their occurrences.
+
+    `follower` is a hash of the word that comes after every occurrence, or else 0.
+    """
 
     fingerprint: np.ndarray
     doc_id: np.ndarray
@@ -119,9 +128,9 @@ def _list_windows(window: int, buckets: int, docs: pa.Table, recurring: pa.Table
     followers = np.append(shard.words.hashes.astype(np.int32) | 1, np.int32(0))
     followers[shard.words.first] = 0
     bucket, fingerprint = shard.identify(places, window, buckets)
-    once = np.ones_like(places)
-    windows = _Windows(fingerprint, *shard.locate(places), once * shard.number, places, once, followers[places + window])
-    windows = windows.merged()
+    (doc_id, start), once = shard.locate(places), np.ones_like(places)
+    where = doc_id, start, once * shard.number, places
+    windows = _Windows(fingerprint, *where, once, followers[places + window]).merged()
     # In text order, neighbours share their document and the shuffle's compression takes that out.
     order = np.argsort(windows.place)
     return tasks.pack(bucket[np.searchsorted(places, windows.place[order])], *(values[order] for values in windows))
@@ -138,7 +147,9 @@ def _chain_passages(window: int, buckets: int, docs: pa.Table, firsts: pa.Table)
     shard, columns = _Shard(docs), tasks.unpack(firsts, "place", "occurrences", "continues")
     order = np.argsort(columns[0])
     places, occurrences, continues = (values[order] for values in columns)
-    bounds = arrays.run_bounds(places - np.arange(len(places)), occurrences, arrays.offsets(~continues)[:-1])
+    chains = places - np.arange(len(places)), occurrences, arrays.offsets(~continues)[:-1]
+    distance = shard.words.spaces[places] - shard.words.spaces[places - shard.locate(places)[1]]
+    bounds = arrays.run_bounds(*chains, distance // PASSAGE_BYTES)
     heads, n_words = places[bounds[:-1]], np.diff(bounds) + window - 1
     texts = [shard.words.phrase(head, end)[1:-1].encode("latin-1") for head, end in zip(heads, heads + n_words)]
     return *shard.identify(heads, window, buckets), *shard.locate(heads), n_words, occurrences[bounds[:-1]], texts
@@ -154,17 +165,30 @@ def _route_passages(bucket: pa.Table, passages: pa.Table) -> tuple:
     return lists, *passages.select(["doc_id", "start", "n_words", "passage"]).take(routes >> 32).columns
 
 
-def _occurrences(words: Words, passages: pa.ChunkedArray) -> Iterator[tuple[int, int]]:
-    """Every occurrence of a passage: its number, and where in the stream of words it ends."""
-    for part in arrays.slices_within(pc.binary_length(passages).to_numpy(), AUTOMATON_BYTES):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, passage in enumerate(passages[part].cast(pa.large_binary()).to_pylist(), part.start):
-            automaton.add_word(f" {passage.decode('latin-1')} ", number)
-        automaton.make_automaton()
-        for first, last in zip(words.first, words.first[1:]):
-            origin = int(words.spaces[first])
-            for end, number in automaton.iter(words.phrase(first, last)):
-                yield number, origin + end
+def _abridged(phrase: str) -> str:
+    """The same words, with each giant one replaced by a digest of `_WORD_BYTES` characters."""
+    return _GIANT_WORD.sub(lambda word: hashlib.sha512(word[0].encode()).hexdigest()[1:] + "\n", phrase)
+
+
+def _occurrences(words: Words, passages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of a passage: the passage's number, and the place after its last word."""
+    lengths = words.ends - words.starts
+    spelt = _abridged if (lengths > _WORD_BYTES).any() else str
+    spaces = arrays.offsets(np.minimum(lengths, _WORD_BYTES) + 1)
+
+    def matches() -> Iterator[tuple[int, int]]:
+        for part in arrays.slices_within(pc.binary_length(passages).to_numpy(), AUTOMATON_BYTES):
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+            for number, passage in enumerate(passages[part].cast(pa.large_binary()).to_pylist(), part.start):
+                automaton.add_word(spelt(f" {passage.decode('latin-1')} "), number)
+            automaton.make_automaton()
+            for first, last in zip(words.first, words.first[1:]):
+                origin = int(spaces[first])
+                for end, number in automaton.iter(spelt(words.phrase(first, last))):
+                    yield number, origin + end
+
+    numbers, ends = np.fromiter(matches(), np.dtype((np.int64, 2))).T
+    return numbers, np.searchsorted(spaces, ends)
 
 
 def _without(words: Words, text: int, spans: np.ndarray) -> bytes:
@@ -182,9 +206,8 @@ def _without(words: Words, text: int, spans: np.ndarray) -> bytes:
 def _remove_repeats(docs: pa.Table, passages: pa.Table) -> tuple:
     shard = _Shard(docs)
     words = shard.words
-    passage, ends = np.fromiter(_occurrences(words, passages["passage"]), np.dtype((np.int64, 2))).T
+    passage, ends = _occurrences(words, passages["passage"])
     first_id, first_start, n_words = (passages[name].to_numpy()[passage] for name in ("doc_id", "start", "n_words"))
-    ends = np.searchsorted(words.spaces, ends)
     doc_id, start = shard.locate(ends - n_words)
     later = (doc_id > first_id) | ((doc_id == first_id) & (start > first_start))
 
