@@ -77,6 +77,8 @@ class Generator(NamedTuple):
 
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key)[\"']? ?[:=] ?"
+# The published prefixes of some providers' access keys.
+_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_)"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | AT )", r"(?: ?[\[(]dot[\])] ?| dot | DOT )"
 
 # The look-behinds and possessive repeats only keep matching linear in the length of a run.
@@ -147,6 +149,7 @@ GENERATORS = (
         "email mail contact write",
         lambda value: value.lower().endswith(("com", "org", "net", "edu", "gov", "io", "uk", "de", "fr")),
     ),
+    Generator("access_key", _KEY_PREFIX, rf"\b{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}", "key token access"),
     Generator(
         "secret",
         _SECRET_NAME,
@@ -209,7 +212,7 @@ def _describe(text: str, number: int, start: int, end: int) -> list[float]:
         len(value) - sum(map(str.isalnum, value)),
         value.count(" "),
         -sum(share * math.log2(share) for share in shares),
-        max(shares),
+        len(shares) <= 2,
         _attachment(before[::-1]),
         _attachment(after),
         before.rstrip().endswith(("$", "€", "£", "#")),

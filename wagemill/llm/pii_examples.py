@@ -16,6 +16,7 @@ _CLASSES = {
     "%": "2345678",
     "&": "0123456789abcdef",
     "^": "0123456789ABCDEF",
+    "?": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits * 2,
 }
 
@@ -32,6 +33,7 @@ _SHAPES = {
     "device": (["&&:&&:&&:&&:&&:&&", "^^-^^-^^-^^-^^-^^"], []),
     "birth_date": ([], ["19##-0%-1#", "1#/0%/19##", "%.%.200#", "% March 19##", "July 1#, 19##"]),
     "spelled_email": (["~ at ~ dot com", "~.~ [at] ~ [dot] org", "~(at)~(dot)net", "~ AT ~ DOT edu"], []),
+    "access_key": (["AKIA" + "?" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "AIza" + "*" * 35], []),
     "secret": ([], ["&" * 32, "&" * 40, "^" * 40, "&" * 64, "~_#" + "*" * 24, "#" + "*" * 42 + "="]),
 }
 _LOOK_ALIKES = [
@@ -48,6 +50,7 @@ _LOOK_ALIKES = [
     "~ at ~ dot ~",
     "~/~/~-~-20##/~/~",
     "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&",
+    "AKIA" + "X" * 16,
     "key: ~~",
     "token = ~.~()",
     "password: xxxxxxxx",
@@ -76,10 +79,15 @@ class _Writer(random.Random):
     def cue(self, words: list[str]) -> str:
         return self.choice([str.lower, str.title, str.upper])(self.choice(words)) + self.choice(_LINKS)
 
+    def distraction(self) -> str:
+        """Words that may stand before a value but are not about it: a distant cue, or another value with its own."""
+        distant = self.cue(IMPERSONAL_CUES) + " ".join(self.sample(_COMMON_WORDS, 4))
+        cues = [cue for generator in GENERATORS if generator.kind in ("email", "ip") for cue in generator.cues.split()]
+        other = self.cue(cues) + self.fill(self.choice(["~@~.org", "%#.%#.%.%", "~"]))
+        return self.choice([distant, other, other]) + " "
+
     def sentence(self, lead: str, value: str, kind: str | None) -> Example:
-        """A value amid prose. Now and then an impersonal cue stands nearby but too far off to be about it."""
-        stray = self.cue(IMPERSONAL_CUES) + " ".join(self.sample(_COMMON_WORDS, 4)) + " " if self.random() < 0.1 else ""
-        before = self.prose() + stray + lead
+        before = self.prose() + (self.distraction() if self.random() < 0.25 else "") + lead
         closing = lead[-1] if lead.endswith(("'", '"')) else ""
         after = closing + self.choice(_ENDINGS) + self.prose()
         return Example(before + value + after, [(kind, len(before), len(before) + len(value))] if kind else [])
