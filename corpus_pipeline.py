@@ -4,12 +4,14 @@ A stage takes the session, the documents that the stage before it kept, and the
 return the columns that they were given, extra ones unchanged whatever their names. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.llm import minhash, pii, quality, queries, substrings
 from wagemill.llm.tables import read_corpus_table
-from wagemill.session import scratch_folder
+from wagemill.session import scratch_folder, start_session
 
 # Shorter repeats are mostly idioms and formulas, which a model should see as often as they occur.
 REPEAT_WORDS = 50
@@ -94,3 +96,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the output of each stage")
+    args = parser.parse_args()
+    run(start_session(), args.corpus, args.output)
