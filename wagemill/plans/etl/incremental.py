@@ -90,11 +90,11 @@ def load_append_merge(
 
 
 def reload_fiscal_year(
-    spark: SparkSession, data_dir: str, year: int = 2024, output: str | None = None
+    spark: SparkSession, data_dir: str, year: int = 2024, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace a year's facts with those in `load_rows`, and total the warehouse by year and department."""
     store = _copy_of_warehouse(spark, data_dir, output)
-    reload_year(read_for_parsing(spark, data_dir, "load_rows"), store, year)
+    reload_year(read_for_parsing(spark, data_dir, "load_rows"), store, year, strict)
     return (
         wide_rows(store.read())
         .groupBy("fiscal_year", "department")
