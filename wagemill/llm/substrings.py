@@ -279,7 +279,7 @@ def remove_repeated_passages(
     """
     shards, windows, passages = _find_passages(docs, window, id_col, text_col, shard_bytes)
     routes = tasks.map_cogroups(windows, passages, ["bucket"], _ROUTES, _route_passages)
-    routes = routes.repartition("doc_id", "start", F.get("shards", 0))
+    routes = routes.repartition("doc_id", "start", F.array_min("shards"))
     delivered = routes.withColumn("shard", F.explode("shards")).drop("shards")
     result = tasks.map_cogroups(shards, delivered, ["shard"], tasks.extended(docs, _RESULT), _remove_repeats)
     return tasks.named_again(result, docs.columns)
