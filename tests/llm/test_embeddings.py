@@ -58,6 +58,11 @@ def test_links_are_those_of_all_pairs(spark):
     assert found == {key: (links, lowest[key], lowest[key] == key) for key, links in zip(ids, linked.sum(axis=1))}
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = frame(spark, [(1, [1, 0, 0, 0], 0), (2, [49, 7, 7, 1], 1)], "embeddings")
+    assert rows_of(near_duplicate_vectors(rows, label_col=None)) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     broken = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     alone = [*((vector, 1) for vector in broken * 2), ([1, 2], None), ([1, 2], None), ([1, 2], 2), ([1, 2, 0], 1)]

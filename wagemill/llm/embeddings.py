@@ -28,7 +28,7 @@ BLOCK_ROWS = 1024
 _VALUES_AT_ONCE = 2**21
 
 _TILE = ("space", "table", "bucket", "row", "col")
-_CODED = "node bigint, vec_id bigint, copies bigint, space bigint, unit array<double>, buckets array<bigint>"
+_CODED = "node bigint, vec_id bigint, copies bigint, space bigint, vector {}, buckets array<bigint>"
 _FOUND = "node bigint, links bigint, a bigint, b bigint"
 
 
@@ -54,16 +54,15 @@ def _encode(index: HammingIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[
             alike = batch.filter(dimensions == dimension)
             for part in arrays.slices_within(np.full(len(alike), dimension + index.planes.shape[1]), _VALUES_AT_ONCE):
                 chunk = alike[part]
-                units, rows = unit_rows(_matrix(chunk["vector"])), np.arange(len(chunk) + 1)
                 tables = arrays.mix(chunk["space"].to_numpy()[:, None] + np.arange(index.tables)).view(np.int64)
-                buckets = pa.ListArray.from_arrays(rows * index.tables, (tables + index.segments(units)).ravel())
-                vectors = pa.ListArray.from_arrays(rows * dimension, units.ravel())
-                yield chunk["node"], chunk["vec_id"], chunk["copies"], chunk["space"], vectors, buckets
+                keys = tables + index.segments(unit_rows(_matrix(chunk["vector"])))
+                buckets = pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * index.tables, keys.ravel())
+                yield chunk["node"], chunk["vec_id"], chunk["copies"], chunk["space"], chunk["vector"], buckets
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     """Each `node` in each tile of the buckets that it shares. A tile is a pair of blocks of one bucket."""
-    entries = coded.select("node", F.size("unit").alias("dimension"), F.posexplode("buckets").alias("table", "bucket"))
+    entries = coded.selectExpr("node", "size(vector) AS dimension", "posexplode(buckets) AS (`table`, bucket)")
     shared = with_group_figures(entries, ["bucket"], spread_by="node", size=F.count("*")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_rows)
     own, other = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -71,6 +70,15 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     return placed.withColumns({"row": F.least("own", "other"), "col": F.greatest("own", "other")}).drop("other")
 
 
+def _in_doubles(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All components end to end, their bounds, and the norms. Scaling by a power of two changes no cosine by a bit."""
+    values, lengths = pc.list_flatten(vectors).to_numpy().astype(np.float64), pc.list_value_length(vectors).to_numpy()
+    bounds = arrays.offsets(lengths)
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))
+    values = np.ldexp(values, -np.repeat(exponents, lengths))
+    return values, bounds, np.sqrt(np.add.reduceat(values**2, bounds[:-1]))
+
+
 def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
     """For each linked vector of some tiles: its `node`, its links in them, its id and the lowest id that it reaches.
 
@@ -79,15 +87,15 @@ def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
     lot = lot.sort_by([(name, "ascending") for name in (*_TILE, "own")])
     ids, copies = lot["vec_id"].to_numpy(), lot["copies"].to_numpy()
     own, row, col, table = (lot[name].to_numpy() for name in ("own", "row", "col", "table"))
-    values, buckets = pc.list_flatten(lot["unit"]).to_numpy(), _matrix(lot["buckets"])
-    value_bounds = arrays.offsets(pc.list_value_length(lot["unit"]).to_numpy())
+    (values, value_bounds, norms), buckets = _in_doubles(lot["vector"]), _matrix(lot["buckets"])
     counts, links = np.zeros(len(lot), np.int64), [np.empty((2, 0), np.int64)]
 
     bounds = arrays.run_bounds(*(lot[name].to_numpy() for name in _TILE)).tolist()
     for start, end in zip(bounds, bounds[1:]):
-        units = values[value_bounds[start] : value_bounds[end]].reshape(end - start, -1)
+        tile, lengths = values[value_bounds[start] : value_bounds[end]].reshape(end - start, -1), norms[start:end]
         split = np.searchsorted(own[start:end], col[start])
-        cosines = (units if row[start] == col[start] else units[:split]) @ units[split:].T
+        left, right = slice(None if row[start] == col[start] else split), slice(split, None)
+        cosines = tile[left] @ tile[right].T / np.outer(lengths[left], lengths[right])
         one, other = np.nonzero(cosines >= min_cosine)
         pairs = np.stack([start + one, start + split + other])[:, one < split + other]
         for earlier in buckets.T[: table[start]]:
@@ -96,7 +104,7 @@ def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
             pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
         if pairs.size:
             np.add.at(counts, pairs.ravel(), copies[pairs[::-1].ravel()])
-            links.append(np.stack(arrays.spanning_links(*pairs)) if pairs.shape[1] > len(units) else pairs)
+            links.append(np.stack(arrays.spanning_links(*pairs)) if pairs.shape[1] > len(tile) else pairs)
 
     linked = np.flatnonzero(counts)
     moved, roots = arrays.spanning_links(*ids[np.hstack(links)])
@@ -141,7 +149,8 @@ def near_duplicate_vectors(
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     distinct, size = checkpoint_and_measure(distinct, F.count("*").alias("rows"))
     index = _fit(distinct, size["rows"], min_cosine, recall, sample_rows)
-    coded = checkpoint(tasks.map_batches(distinct.drop("digest"), _CODED, partial(_encode, index)))
+    schema = _CODED.format(dict(distinct.dtypes)["vector"])
+    coded = checkpoint(tasks.map_batches(distinct.drop("digest"), schema, partial(_encode, index)))
 
     values = F.sum(F.col("dimension") + index.tables).alias("values")
     tiles, size = checkpoint_and_measure(_tiles(coded, block_rows), values)
