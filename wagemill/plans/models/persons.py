@@ -14,7 +14,7 @@ from wagemill.functions.money import ratio
 from wagemill.functions.text import loose_form
 from wagemill.operators.cleaning import KEY_STEPS, MONEY_STEPS, clean
 from wagemill.operators.components import connected_components
-from wagemill.operators.frames import checkpoint, computed_once
+from wagemill.operators.frames import checkpoint, computed_once, union_all
 from wagemill.operators.similarity import one_edit_pairs
 from wagemill.operators.skew import lookup, with_group_figures
 from wagemill.schema import CLEAN_AMOUNTS, EMPLOYEE_KEY, FACT_KEY
@@ -28,7 +28,7 @@ _UNKNOWN_TIER = 0
 # How many tiers a person's pension rate may move from one record to the next, and what an unknown one counts as.
 _MAX_DRIFT, _UNKNOWN_DRIFT = 4, 2
 # Someone who changes both department and title is believed only if their pay changes by less than this factor.
-_MAX_PAY_FACTOR = 2.5
+_MAX_PAY_FACTOR = 4
 # A job's end is weighed against this many starts on either side of it in order of tier, so no name is quadratic.
 _NEIGHBOURS = 4
 
@@ -98,16 +98,17 @@ def _best(links: DataFrame, *per: str) -> DataFrame:
 
 
 def _variant_links(stints: DataFrame) -> DataFrame:
-    """From each stint `a` to the longer stint `b` in its job whose name differs by one edit or a dropped initial.
+    """From each stint `a` to the longer stint `b` that differs by a slip, or by a missing initial, title or department.
 
     Their years must not overlap, and of several stints that would fill the same year only the closest does.
     """
     spellings = stints.select("spelling", *EMPLOYEE_KEY).distinct()
-    shortened = spellings.withColumn("name", F.regexp_replace("name", r" \p{L}\.?\z", ""))
-    initials = shortened.alias("long").join(spellings.alias("short"), list(EMPLOYEE_KEY))
-    initials = initials.selectExpr("long.spelling AS a", "short.spelling AS b").where("a != b")
+    lacking = {"name": F.regexp_replace("name", r" \p{L}\.?\z", ""), "department": F.lit(""), "job_title": F.lit("")}
+    reduced = union_all(spellings.withColumn(text, without) for text, without in lacking.items())
+    omissions = reduced.alias("whole").join(spellings.alias("part"), list(EMPLOYEE_KEY))
+    omissions = omissions.selectExpr("whole.spelling AS a", "part.spelling AS b").where("a != b")
     slips = one_edit_pairs(spellings, "name", ["department", "job_title"])
-    pairs = slips.union(initials).selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    pairs = slips.union(omissions).selectExpr("stack(2, a, b, b, a) AS (a, b)")
     for end in "ab":
         pairs = pairs.join(stints.select(F.col("spelling").alias(end), F.struct("*").alias(f"stint_{end}")), end)
     variant, main = F.col("stint_a"), F.col("stint_b")
@@ -146,7 +147,7 @@ def _move_links(jobs: DataFrame) -> DataFrame:
     pay_factor = F.greatest(old.pay, new.pay, F.lit(1.0)) / F.greatest(F.least(old.pay, new.pay), F.lit(1.0))
     believable = (changes < 2) | ((years_between < 2) & (pay_factor <= _MAX_PAY_FACTOR))
     possible = (new.turn == 0) & (old.order < new.order) & (changes + years_between > 0) & (drift <= _MAX_DRIFT)
-    cost = drift / 2 + changes + 2 * (years_between == 2).cast("int") + F.log(pay_factor) / 4
+    cost = drift / 2 + changes + years_between**2 / 2 + F.log(pay_factor) / 4
     moves = pairs.where(possible & believable).select(cost, old.order.stint, new.order.stint).toDF("cost", "a", "b")
     return _best(_best(moves, "a"), "b").select("a", "b")
 
@@ -157,7 +158,8 @@ def _linked_persons(cells: DataFrame) -> DataFrame:
     variants = checkpoint(_variant_links(stints))
     whole = stints.join(variants.toDF("stint", "main"), "stint", "left")
     whole = whole.withColumn("stint", F.coalesce("main", "stint"))
-    jobs = whole.groupBy("stint", "department", "job_title").agg(F.collect_set("name").alias("names"), *_history())
+    filled = [F.max(text).alias(text) for text in ("department", "job_title")]
+    jobs = whole.groupBy("stint").agg(F.collect_set("name").alias("names"), *filled, *_history())
     return connected_components(variants.union(_move_links(jobs))).selectExpr("node AS stint", "component AS person")
 
 
