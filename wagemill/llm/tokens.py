@@ -1,11 +1,11 @@
 """Token ids as a trainer reads them: packed into bytes, as little-endian unsigned 32-bit integers."""
 
-import itertools
 import os
 import struct
 from collections.abc import Sequence
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -14,8 +14,10 @@ from wagemill.errors import ConfigurationError
 
 ID_BYTES = 4
 # An encoder remembers the ids of the words that it has seen, and starts afresh when they take this much memory.
-CACHE_BYTES = 160 * 2**20
-_WORDS_PER_CALL = 1000
+CACHE_BYTES = 256 * 2**20
+_WORDS_PER_CALL = 250
+# A rare word. Words are encoded in one call with this between them, which costs far less than a call for each.
+_SEPARATOR = "^"
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -42,14 +44,24 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
         probe = "It's  one,\ttwo\n3 words "
-        if b"".join(self._encode(probe.split())) != self._encode([probe])[0]:
+        if [token for word in probe.split() for token in self._ids(word)] != self._ids(probe):
             raise ConfigurationError(f"The ids of {path} depend on the white space between words")
+        self._separator = self._ids(_SEPARATOR)
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _ids(self, text: str) -> list[int]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word. If one of them yields the separator's id too, they are encoded one by one."""
+        if len(self._separator) == 1:
+            ids = np.array(self._ids(f" {_SEPARATOR} ".join(words)), "<u4")
+            cuts = (np.flatnonzero(ids == self._separator[0]) * ID_BYTES).tolist()
+            if len(cuts) == len(words) - 1:
+                packed = ids.tobytes()
+                return [packed[start + ID_BYTES : end] for start, end in zip([-ID_BYTES, *cuts], [*cuts, None])]
+        return [pack_ids(self._ids(word)) for word in words]
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
@@ -57,11 +69,13 @@ class WordEncoder:
             self._known, self._known_bytes = {}, 0
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = list(itertools.filterfalse(self._known.__contains__, distinct))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(packed, None))
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode(some)))
-        self._known_bytes += cache_bytes(len(new), sum(map(len, new)))
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+            packed[some] = np.array(self._encode(distinct[some].tolist()), object)
+        self._known.update(zip(distinct[new], packed[new]))
+        self._known_bytes += cache_bytes(len(new), sum(map(len, distinct[new])))
+        ids = pa.array(packed, pa.large_binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
