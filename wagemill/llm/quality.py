@@ -162,7 +162,7 @@ class QualityModel:
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
         return cls(centre, weights)
 
-    def judge(self, texts: pa.Array) -> tuple:
+    def score(self, texts: pa.Array) -> tuple:
         """The score of each text, and the attention that each of its passages got."""
         features, counts = passage_features(texts)
         forward = Forward(self.weights, features - self.centre, counts)
@@ -212,4 +212,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     itself, without a shuffle, so repeated rows repeat and an empty table stays empty. The new columns replace any of
     the same names, and all others pass through.
     """
-    return tasks.annotate(docs, text_col, "score double, attention array<float>", model.judge)
+    return tasks.annotate(docs, text_col, "score double, attention array<float>", model.score)

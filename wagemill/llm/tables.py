@@ -1,4 +1,8 @@
-"""Opening the tables of a corpus, and finding tokenizer files."""
+"""Opening the tables of a corpus, and finding tokenizer files.
+
+A corpus folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `embeddings` (vec_id, embedding, label)
+and `conversations` (conv_id, turn, role, text), or those of them that its jobs need. Each may have further columns.
+"""
 
 import os
 
@@ -6,16 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.errors import ConfigurationError
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<name>.parquet`, which has at least the columns in `CORPUS_SCHEMAS`."""
+    """The Parquet file or folder `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
