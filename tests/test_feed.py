@@ -31,11 +31,11 @@ UNSOUND = [
 ]
 
 
-@pytest.mark.parametrize("judge", [assess, parse])
-def test_only_lists_of_flat_records_are_sound(spark, judge):
+@pytest.mark.parametrize("examine", [assess, parse])
+def test_only_lists_of_flat_records_are_sound(spark, examine):
     expected = RECORD_COUNTS | dict.fromkeys(UNSOUND)
     pages = frame(spark, "feed_pages", [page(number, body) for number, body in enumerate(expected)])
-    assert dict(rows_of(judge(pages), "body", "record_count")) == expected
+    assert dict(rows_of(examine(pages), "body", "record_count")) == expected
 
 
 def test_values_and_odd_keys_are_landed_as_written(spark, tmp_path):
