@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wagemill.llm import arrays, tasks
 from wagemill.llm.words import Words
+from wagemill.session import shuffle_tasks
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -37,6 +38,7 @@ AUTOMATON_BYTES = 2**21
 PASSAGE_BYTES = 8192
 _WORD_BYTES = 128
 _GIANT_WORD = re.compile(f"(?<= )[^ ]{{{_WORD_BYTES + 1},}}")
+_SHARDS_PER_CORE = 4
 _SHARDS_PER_BUCKET = 3
 _SHARDS_PER_ROUTE = 1024
 
@@ -236,8 +238,9 @@ def _find_passages(
     doc_id = F.coalesce(F.col(f"c{docs.columns.index(id_col)}").cast("bigint"), F.lit(2**63 - 1))
     rows = tasks.numbered(docs).withColumnRenamed(f"c{docs.columns.index(text_col)}", "text")
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + tasks.ROW_BYTES)
-    n_shards = tasks.parts_for(rows.select(size).first()[0], shard_bytes)
-    layout = window, tasks.parts_for(n_shards, _SHARDS_PER_BUCKET)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(tasks.parts_for(rows.select(size).first()[0], shard_bytes), _SHARDS_PER_CORE * cores)
+    layout = window, max(tasks.parts_for(n_shards, _SHARDS_PER_BUCKET), shuffle_tasks(docs.sparkSession))
     shard = F.pmod(F.xxhash64(doc_id, "text"), F.lit(n_shards)).cast("int")
     shards = rows.withColumns({"doc_id": doc_id, "shard": shard})
 
