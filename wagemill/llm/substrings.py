@@ -44,7 +44,7 @@ _SHARDS_PER_ROUTE = 1024
 
 _ANCHORS = "bucket int, anchor array<bigint>, repeated array<boolean>, shard array<int>"
 _WINDOWS = (
-    "bucket int, fingerprint array<bigint>, doc_id array<bigint>, start array<int>, shard array<int>, "
+    "bucket int, fingerprint array<bigint>, doc_id array<bigint>, origin array<int>, shard array<int>, "
     "place array<int>, occurrences array<bigint>, follower array<int>"
 )
 _FIRSTS = "shard int, place array<int>, occurrences array<bigint>, continues array<boolean>"
@@ -54,14 +54,14 @@ _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint,
 
 
 class _Windows(NamedTuple):
-    """Windows with one of their occurrences.
+    """Windows with one of their occurrences, whose document starts at the place `origin`.
 
     `follower` is a hash of the word that comes after every occurrence, or else 0.
     """
 
     fingerprint: np.ndarray
     doc_id: np.ndarray
-    start: np.ndarray
+    origin: np.ndarray
     shard: np.ndarray
     place: np.ndarray
     occurrences: np.ndarray
@@ -69,7 +69,7 @@ class _Windows(NamedTuple):
 
     def merged(self) -> "_Windows":
         """One entry per fingerprint, with its first occurrence."""
-        order = np.lexsort((self.shard, self.start, self.doc_id, self.fingerprint))
+        order = np.lexsort((self.shard, self.place - self.origin, self.doc_id, self.fingerprint))
         runs = arrays.run_bounds(self.fingerprint[order])[:-1]
         least, most = (extreme.reduceat(self.follower[order], runs) for extreme in (np.minimum, np.maximum))
         return _Windows(*(values[order[runs]] for values in self))._replace(
@@ -131,7 +131,7 @@ def _list_windows(window: int, buckets: int, docs: pa.Table, recurring: pa.Table
     followers[shard.words.first] = 0
     bucket, fingerprint = shard.identify(places, window, buckets)
     (doc_id, start), once = shard.locate(places), np.ones_like(places)
-    where = doc_id, start, once * shard.number, places
+    where = doc_id, places - start, once * shard.number, places
     windows = _Windows(fingerprint, *where, once, followers[places + window]).merged()
     # In text order, neighbours share their document and the shuffle's compression takes that out.
     order = np.argsort(windows.place)
