@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 
 from wagemill.errors import ConfigurationError
 from wagemill.llm import arrays, tasks
-from wagemill.llm.tokens import CACHE_BYTES, ID_BYTES, cache_bytes, pack_ids
+from wagemill.llm.tokens import ID_BYTES, pack_ids
 
 # The pre-tokens of GPT-2: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A vocabulary remembers the pre-tokens that it has merged, and starts afresh when they take about this much memory.
+CACHE_BYTES = 192 * 2**20
+_ENTRY_BYTES, _BYTES_PER_CHARACTER = 130, 3
 
 
 class RankQueue:
@@ -121,7 +124,7 @@ class ByteBpe:
         if self._known_bytes > CACHE_BYTES:
             self._known.clear()
             self._known_bytes = 0
-        self._known_bytes += cache_bytes(1, len(pre_token))
+        self._known_bytes += _ENTRY_BYTES + _BYTES_PER_CHARACTER * len(pre_token)
         ids = self._known[pre_token] = pack_ids(self.merge(pre_token.encode()))
         return ids
 

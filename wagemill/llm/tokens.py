@@ -14,7 +14,8 @@ from wagemill.errors import ConfigurationError
 
 ID_BYTES = 4
 # An encoder remembers the ids of the words that it has seen, and starts afresh when they take this much memory.
-CACHE_BYTES = 256 * 2**20
+CACHE_BYTES = 64 * 2**20
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 250
 # A rare word. Words are encoded in one call with this between them, which costs far less than a call for each.
 _SEPARATOR = "^"
@@ -24,11 +25,6 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def cache_bytes(words: int, characters: int) -> int:
-    """About how much memory a dictionary from words to their packed ids takes."""
-    return 130 * words + 3 * characters
-
-
 class Encoder(Protocol):
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
@@ -41,8 +37,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN.empty_table()
         probe = "It's  one,\ttwo\n3 words "
         if [token for word in probe.split() for token in self._ids(word)] != self._ids(probe):
             raise ConfigurationError(f"The ids of {path} depend on the white space between words")
@@ -65,17 +60,14 @@ class WordEncoder:
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = pc.ascii_split_whitespace(texts)
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = _KNOWN.empty_table()
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            packed[some] = np.array(self._encode(distinct[some].tolist()), object)
-        self._known.update(zip(distinct[new], packed[new]))
-        self._known_bytes += cache_bytes(len(new), sum(map(len, distinct[new])))
-        ids = pa.array(packed, pa.large_binary()).take(coded.indices)
+        seen = self._known.filter(pc.is_in(self._known["word"], coded.dictionary))
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, seen["word"])))
+        calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
+        learnt = pa.table([new, [ids for some in calls for ids in self._encode(some)]], schema=_KNOWN)
+        self._known, needed = (pa.concat_tables([old, learnt]) for old in (self._known, seen))
+        ids = needed["ids"].combine_chunks().take(pc.index_in(coded.dictionary, needed["word"])).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
