@@ -38,9 +38,10 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width, block_docs", [(2, 8), (5, 512)])
-def test_groups_are_those_of_all_pairs(spark, width, block_docs):
+@pytest.mark.parametrize("width, block_docs, crowd_size", [(2, 8, 20), (5, 512, 2000)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, block_docs, crowd_size):
     """A crowd on both sides of the threshold, a chain whose ends share nothing, pairs right at it, and odd rows."""
+    monkeypatch.setattr("wagemill.llm.minhash.ROWS_PER_SALT", crowd_size)
     random = Random(3)
     original, chain = prose(random, 120), [prose(random, 100)]
     for _ in range(40):

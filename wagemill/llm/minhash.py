@@ -1,6 +1,6 @@
 """Near-duplicate documents by banded MinHash and odd sketches (Mitzenmacher, Pagh and Pham, 2014).
 
-Documents with equal shingle sets are first reduced to one. The lowest id in a band's bucket is its *leader*, and
+Documents with equal shingle sets are first reduced to one. One id of each band's bucket is its *leader*, and
 all documents in the buckets that it leads form its *circle*. Every banded candidate pair lies in some circle, yet
 circles take one row per member, not per pair. They are verified in tiles of bounded size: the odd sketches discard
 pairs that are clearly too far apart, the full sets confirm the rest, and only a spanning forest leaves the tile.
@@ -18,12 +18,14 @@ from wagemill.llm import arrays, tasks
 from wagemill.llm.links import LINKS, lowest_reachable
 from wagemill.llm.words import LOWER_CASE, Words
 from wagemill.operators.frames import broadcast_if_small, checkpoint, checkpoint_and_measure
-from wagemill.operators.skew import with_group_figures
+from wagemill.operators.skew import ROWS_PER_SALT, with_group_figures
 
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 400_000
 # A pair is discarded if its estimate lies this many standard deviations below the threshold.
 _DEVIATIONS = 5.5
+_SAMPLE_STEP = 32
+_CROWDED_BUCKETS = 2**16
 
 _SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch binary"
 _TILE = ("leader", "row", "col")
@@ -132,10 +134,21 @@ def _bit_sets(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _circles(sets: DataFrame) -> DataFrame:
-    """Each `leader` with each other `node` of its circle."""
-    entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    led = with_group_figures(entries, ["bucket"], spread_by="node", leader=F.min("node"))
-    return led.where("node != leader").select("leader", "node").distinct()
+    """Each `leader` with each other `node` of its circle.
+
+    A crowded bucket shows in a sample of the nodes. It is led by its lowest node there, so it need not meet in a task.
+    """
+
+    def entries(nodes: DataFrame) -> DataFrame:
+        return nodes.select("node", F.explode("buckets").alias("bucket"))
+
+    sampled = entries(sets.where(F.xxhash64("node") % _SAMPLE_STEP == 0)).groupBy("bucket")
+    sampled = sampled.agg((F.count("*") * _SAMPLE_STEP).alias("size"), F.min("node").alias("appointed"))
+    crowded = sampled.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), "bucket").limit(_CROWDED_BUCKETS)
+    bucket = Window.partitionBy("bucket", F.when(F.isnotnull("appointed"), F.col("node")))
+    leader = F.coalesce("appointed", F.min("node").over(bucket)).alias("leader")
+    led = entries(sets).join(F.broadcast(crowded), "bucket", "left").select(leader, "node")
+    return led.where("node != leader").distinct()
 
 
 def _block(blocks: Column) -> Column:
