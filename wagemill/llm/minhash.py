@@ -218,8 +218,8 @@ def near_duplicate_groups(
         return tasks.map_groups(tiles.join(suspects, "node"), _TILE, LINKS, method.verify)
 
     members = circles.join(suspects.groupBy("node").agg(F.sum("load").alias("load")), "node")
-    members = with_group_figures(members, ["leader"], spread_by="node", blocks=F.sum("load"))
-    members = members.withColumn("blocks", F.ceil(F.col("blocks") / BLOCK_SHINGLES))
+    blocks = members.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"))
+    members = members.join(broadcast_if_small(blocks.where("blocks > 1")), "leader", "left").fillna({"blocks": 1})
     members, large = checkpoint_and_measure(members, F.count_if(F.col("blocks") > 1).alias("members"))
     components = lowest_reachable(confirmed(_inner_tiles(members)).union(copies.select("a", "b")))
     if large["members"]:
