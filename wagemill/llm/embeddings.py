@@ -160,9 +160,10 @@ def near_duplicate_vectors(
 
     classes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classes = classes.selectExpr("digest", "vec_id AS b", "copies - 1 + coalesce(links, 0) AS n_links")
-    members = checkpoint(lookup(linkable.selectExpr("digest", "vec_id AS a"), classes, ["digest"], spread_by="a"))
+    members = checkpoint(rows.select(F.col("vec_id").alias("a"), F.when(usable, digest).alias("digest")))
+    members = checkpoint(lookup(members, classes, ["digest"], spread_by="a"))
     components = lowest_reachable(found.select("a", "b").union(members.select("a", "b")))
-    everyone = members.selectExpr("a AS node", "n_links").union(rows.where(~usable).select("vec_id", F.lit(0)))
+    everyone = members.selectExpr("a AS node", "coalesce(n_links, 0) AS n_links")
     return everyone.join(components, "node", "left").selectExpr(
         "node AS vec_id", "n_links", "coalesce(component, node) AS component_id", "component IS NULL AS kept"
     )
