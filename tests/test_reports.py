@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.support import csv_rows, payroll, rows_of, write_table
+from tests.support import csv_rows, frame, money, payroll, rows_of, write_table
 from wagemill.errors import OutputExistsError
 from wagemill.operators.wide import WIDE_COLUMNS, Selection
 from wagemill.plans.analysis.distribution import fence_trimming
+from wagemill.plans.analysis.workforce import raises
 from wagemill.plans.reports import filters, pages, panels
 from wagemill.sources.delivery import FIGURES_FILE
 from wagemill.sources.tables import read_default_selection, read_wide
@@ -120,3 +121,9 @@ def test_the_overview_delivers_every_panel_and_its_trend_ignores_the_selection(s
 def test_the_ten_largest_departments_come_by_rising_total(spark, sample_dir):
     totals = [row.total_comp for row in panels.top_ten_departments(spark, sample_dir).collect()]
     assert len(totals) == 10 and totals == sorted(totals)
+
+
+def test_of_several_facts_in_a_year_the_lowest_id_decides_the_raise(spark):
+    pay = [(4, 1, 2021, 1), (2, 1, 2021, 100), (9, 1, 2022, 5), (3, 1, 2022, 110), (5, 1, 2024, 7)]
+    facts = frame(spark, "compensation", [(*key, money(base_pay)) for *key, base_pay in pay])
+    assert rows_of(raises(facts), "fiscal_year", "base_pay", "prior_base_pay") == [(2022, money(110), money(100))]

@@ -5,6 +5,7 @@ WITH pay AS (
         misc_employment_related_costs
     ]), 0) AS comp
     FROM compensation
+    QUALIFY row_number() OVER (PARTITION BY employee_id, fiscal_year ORDER BY id) = 1
 )
 SELECT later.employee_id, later.fiscal_year, later.base_pay, earlier.base_pay AS prior_base_pay,
     CASE WHEN prior_base_pay > 0 THEN 100 * (later.base_pay - prior_base_pay)::DOUBLE / prior_base_pay END AS raise_pct,
