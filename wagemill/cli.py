@@ -24,6 +24,7 @@ from wagemill.sources.warehouse_store import WarehouseStore
 
 _RESOURCE_LIST = "fiscal_year int, resource_id bigint, url string"
 _FILTERS = ("year", "departments", "min_comp", "max_comp")
+_JOB_OPTIONS = (*_FILTERS, "output", "strict", "url", "clean_csv")
 
 
 def _etl(args: argparse.Namespace) -> None:
@@ -64,7 +65,7 @@ def _publish(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in (*_FILTERS, "output", "strict") if (value := getattr(args, name)) is not None}
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
     filters = {name: options[name] for name in _FILTERS if name in options}
     if filters and "selection" in accepted:
         options = {name: options[name] for name in options.keys() - filters} | {"selection": Selection(**filters)}
@@ -145,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--min-comp", type=Decimal)
     run.add_argument("--max-comp", type=Decimal)
     run.add_argument("--strict", action="store_true", default=None, help="fail on bad rows or broken rules")
+    run.add_argument("--database", dest="url", metavar="JDBC_URL", help="the database of a job that uses one")
+    run.add_argument("--clean-csv", help="for load_to_database: load these files instead of the table load_rows")
     run.add_argument("--output", help="the folder for the files that the job itself delivers")
     run.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing its start")
 

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,17 @@ BATCH_ROWS = 10_000
 
 # Derby cannot index a CLOB, so text under a unique key gets the longest VARCHAR that it has.
 _DERBY_TEXT, _DERBY_INDEXED_TEXT = "CLOB", "VARCHAR(32672)"
+# Derby ignores trailing spaces when it compares. A unique key on text tells them apart by also covering this column.
+_DERBY_LENGTH = "text_length"
+
+
+class Rule(NamedTuple):
+    """A `primary_key`, `unique` key or `foreign_key` that a database enforces."""
+
+    table: str
+    kind: str
+    columns: tuple[str, ...]
+    parent: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,23 +60,36 @@ class Database:
         tables = warehouse.tables()
         self._execute(*(f"DROP TABLE {name}" for name in reversed(tables) if self._has_table(name)))
         for name, rows in tables.items():
-            self._create(name, rows.schema, indexed=UNIQUE_KEYS.get(name, ()) if constraints else ())
+            unique = self._create(name, rows.schema, UNIQUE_KEYS.get(name, ()) if constraints else ())
             self._fill(name, rows)
-        if constraints:
-            self._execute(
-                *(f"ALTER TABLE {name} ADD UNIQUE ({_quoted(*key)})" for name, key in UNIQUE_KEYS.items()),
-                *(
-                    f"ALTER TABLE {key.table} ADD FOREIGN KEY ({_quoted(key.column)}) REFERENCES {key.parent}"
-                    for key in FOREIGN_KEYS
-                ),
-            )
+            if unique:
+                self._execute(f"ALTER TABLE {name} ADD UNIQUE ({_quoted(*unique)})")
+        for key in FOREIGN_KEYS if constraints else ():
+            self._execute(f"ALTER TABLE {key.table} ADD FOREIGN KEY ({_quoted(key.column)}) REFERENCES {key.parent}")
+
+    def rules(self, table: str) -> list[Rule]:
+        """The keys of a table, as the database's own catalog lists them."""
+        with self._connect() as connection:
+            catalog, place = connection.getMetaData(), _place(connection, table)
+            primary = _keys(catalog.getPrimaryKeys(*place), "KEY_SEQ", "PK_NAME").values()
+            unique = _keys(catalog.getIndexInfo(*place, True, True), "ORDINAL_POSITION", "INDEX_NAME").values()
+            foreign = _keys(catalog.getImportedKeys(*place), "KEY_SEQ", "FK_NAME", "PKTABLE_NAME", of="FKCOLUMN_NAME")
+        return [
+            *(Rule(table, "primary_key", columns) for columns in primary),
+            *(Rule(table, "unique", columns) for columns in unique if columns not in primary),
+            *(Rule(table, "foreign_key", columns, parent) for (_, parent), columns in foreign.items()),
+        ]
 
     def read_warehouse(self, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
         return Warehouse(**{table: self.read(table) for table in tables})
 
     def read(self, table: str, min_rows_per_task: int = BATCH_ROWS) -> DataFrame:
-        """A table in key ranges of equal row counts. Equal widths would starve most tasks when ids have gaps."""
-        key = _quoted(PRIMARY_KEYS[table])
+        """A table in key ranges of equal row counts. Equal widths would starve most tasks when ids have gaps.
+
+        Its columns may be stored in any order and case, and those that the warehouse does not know are left out.
+        """
+        stored = self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).columns
+        key = _quoted(*(column for column in stored if column.lower() == PRIMARY_KEYS[table]))
         (size,) = self._numbers(f"SELECT COUNT(*) FROM {table}")
         step = max(min_rows_per_task, size // self.connections + 1)
         cuts = self._numbers(
@@ -75,7 +100,8 @@ class Database:
         ends = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{start} AND {end}" for start, end in zip(starts, ends)]
         options = {**self.properties, "fetchsize": str(BATCH_ROWS), "customSchema": TABLE_SCHEMAS[table]}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        return rows.to(StructType.fromDDL(TABLE_SCHEMAS[table]))
 
     def _fill(self, table: str, rows: DataFrame) -> None:
         """Insert every row exactly once, and then build the primary key.
@@ -98,20 +124,29 @@ class Database:
         options = {**self.properties, "batchsize": str(BATCH_ROWS), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
-    def _create(self, table: str, schema: StructType, indexed: Sequence[str]) -> None:
-        """All whole numbers are BIGINT, because a foreign key must have the type of its parent."""
+    def _create(self, table: str, schema: StructType, unique: Sequence[str]) -> Sequence[str]:
+        """Create a table without keys, and return the columns that a key must cover to keep `unique` so.
+
+        All whole numbers are BIGINT, because a foreign key must have the type of its parent.
+        """
+        is_derby = self.url.startswith("jdbc:derby:")
 
         def kind(column: StructField) -> str:
             if column.name in FACT_AMOUNTS:
                 return STORED_MONEY
             if column.dataType != StringType():
                 return "BIGINT NOT NULL"
-            if self.url.startswith("jdbc:derby:"):
-                return f"{_DERBY_INDEXED_TEXT if column.name in indexed else _DERBY_TEXT} NOT NULL"
+            if is_derby:
+                return f"{_DERBY_INDEXED_TEXT if column.name in unique else _DERBY_TEXT} NOT NULL"
             return "TEXT NOT NULL"
 
-        columns = ", ".join(f"{_quoted(column.name)} {kind(column)}" for column in schema)
-        self._execute(f"CREATE TABLE {table} ({columns})")
+        columns = [f"{_quoted(column.name)} {kind(column)}" for column in schema]
+        text = next((name for name in unique if schema[name].dataType == StringType()), None)
+        if is_derby and text:
+            columns.append(f"{_quoted(_DERBY_LENGTH)} INT NOT NULL GENERATED ALWAYS AS (LENGTH({_quoted(text)}))")
+            unique = (*unique, _DERBY_LENGTH)
+        self._execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+        return unique
 
     def _connect(self):
         """A connection opened the way Spark opens its own, so jars given to the session are found."""
@@ -133,9 +168,7 @@ class Database:
 
     def _has_table(self, table: str) -> bool:
         with self._connect() as connection:
-            catalog = connection.getMetaData()
-            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
+            with closing(connection.getMetaData().getTables(*_place(connection, table), None)) as found:
                 return found.next()
 
 
@@ -143,6 +176,23 @@ def _quoted(*columns: str) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
+def _place(connection, table: str) -> tuple[None, str, str]:
+    """The catalog, schema and name under which a connection's metadata knows a table."""
+    in_capitals = connection.getMetaData().storesUpperCaseIdentifiers()
+    return None, connection.getSchema(), table.upper() if in_capitals else table
+
+
+def _keys(listing, position: str, *naming: str, of: str = "COLUMN_NAME") -> dict[tuple, tuple[str, ...]]:
+    """The ordered columns of each key in a metadata listing, by the values of the fields `naming` the key."""
+    keys = {}
+    with closing(listing):
+        while listing.next():
+            column, *name = (listing.getString(label).lower() for label in (of, *naming))
+            if column != _DERBY_LENGTH:
+                keys.setdefault(tuple(name), []).append((listing.getInt(position), column))
+    return {name: tuple(column for _, column in sorted(columns)) for name, columns in keys.items()}
+
+
 def database_at(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> Database:
     """The database at `url`. Connection properties, such as `user` and `password`, may also be session settings."""
     settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(PROPERTY_SETTINGS)}
@@ -150,17 +200,27 @@ def database_at(spark: SparkSession, url: str, properties: Mapping[str, str] | N
     return Database(spark, url, configured | dict(properties or {}))
 
 
+def configured_url(spark: SparkSession) -> str | None:
+    """The address of the database that the session names for jobs which are given none."""
+    return spark.conf.get(URL_SETTING, None)
+
+
 @contextmanager
 def open_database(
-    spark: SparkSession, url: str | None = None, properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    user: str | None = None,
+    password: str | None = None,
 ) -> Iterator[Database]:
-    """The database at `url` or in the session's `URL_SETTING`.
+    """The database at `url` or in the session's `URL_SETTING`. `user` and `password` override the `properties`.
 
     Without either, a local session gets a Derby database in its own memory, which is gone afterwards.
     Executors in other processes could not see it, so on a cluster a URL is required.
     """
-    if url := url or spark.conf.get(URL_SETTING, None):
-        yield database_at(spark, url, properties)
+    if url := url or configured_url(spark):
+        login = {name: value for name, value in {"user": user, "password": password}.items() if value is not None}
+        yield database_at(spark, url, dict(properties or {}) | login)
         return
     if not is_local(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach")

@@ -8,7 +8,7 @@ from wagemill.operators.frames import broadcast_if_small
 from wagemill.operators.validation import check_rows, loadable
 from wagemill.operators.wide import DEFAULT_DEPARTMENTS, Selection, default_selection, wide_rows
 from wagemill.schema import TABLE_SCHEMAS, WIDE_TABLES, Warehouse
-from wagemill.sources.database import database_at
+from wagemill.sources.database import Database, database_at
 from wagemill.sources.warehouse_store import WarehouseStore
 
 
@@ -36,18 +36,22 @@ def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = W
 
     `data_dir` may also be the JDBC URL of a database that holds the tables, which is then only read.
     """
-    if _is_database(data_dir):
-        stored = database_at(spark, data_dir).read_warehouse(tables)
-        # A database table has no file size to judge it by.
-        small = {name: rows for name, rows in stored.tables().items() if name in ("departments", "job_titles")}
-        return stored._replace(**{name: broadcast_if_small(rows) for name, rows in small.items()})
+    if is_database(data_dir):
+        return read_database(database_at(spark, data_dir), tables)
     store = WarehouseStore(spark, str(data_dir))
     if store.exists():
         return store.read(tables)
     return Warehouse(**{name: read_table(spark, data_dir, name) for name in tables})
 
 
-def _is_database(data_dir: str) -> bool:
+def read_database(database: Database, tables: Sequence[str] = Warehouse._fields) -> Warehouse:
+    """The named tables of a database. Departments and titles are measured, having no file size to be judged by."""
+    stored = database.read_warehouse(tables)
+    small = {name: rows for name, rows in stored.tables().items() if name in ("departments", "job_titles")}
+    return stored._replace(**{name: broadcast_if_small(rows) for name, rows in small.items()})
+
+
+def is_database(data_dir: str) -> bool:
     return str(data_dir).startswith("jdbc:")
 
 
@@ -57,7 +61,7 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_wide(spark: SparkSession, data_dir: str, departments: Sequence[str] = ()) -> DataFrame:
     """The wide view of the warehouse in `data_dir`, for some departments or for all."""
-    if not _is_database(data_dir) and (store := WarehouseStore(spark, str(data_dir))).exists():
+    if not is_database(data_dir) and (store := WarehouseStore(spark, str(data_dir))).exists():
         return store.read_wide(departments)
     return wide_rows(read_warehouse(spark, data_dir, WIDE_TABLES), departments)
 
