@@ -2,7 +2,7 @@
 
 Equal vectors are first reduced to one. Only ids pass through the tables, and a vector is fetched just for the
 buckets that it shares. A crowded bucket is cut into tiles, and a tile gives back link counts and a spanning forest
-instead of its pairs.
+instead of its pairs. The members of a large, tight crowd are known to be linked, and are compared only with others.
 """
 
 import math
@@ -12,10 +12,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.llm import arrays, tasks
+from wagemill.llm.crowds import NO_CLIQUE, Cliques, crowded_buckets
 from wagemill.llm.links import lowest_reachable
 from wagemill.llm.quantisation import HammingIndex, fit_index, unit_rows
 from wagemill.operators.frames import checkpoint, checkpoint_and_measure
@@ -26,9 +27,10 @@ RECALL = 0.999
 SAMPLE_ROWS = 4096
 BLOCK_ROWS = 1024
 _VALUES_AT_ONCE = 2**21
+_MIN_SAMPLED_MEMBERS = 4
 
 _TILE = ("space", "table", "bucket", "row", "col")
-_CODED = "node bigint, vec_id bigint, copies bigint, space bigint, vector {}, buckets array<bigint>"
+_CODED = "node bigint, vec_id bigint, copies bigint, space bigint, vector {}, clique int, buckets array<bigint>"
 _FOUND = "node bigint, links bigint, a bigint, b bigint"
 
 
@@ -36,40 +38,67 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _fit(distinct: DataFrame, rows: int, min_cosine: float, recall: float, sample_rows: int) -> HammingIndex:
-    """Fit the index to the vectors of the commonest dimension among the `sample_rows` of lowest digest."""
+def _sample(distinct: DataFrame, sample_rows: int) -> np.ndarray:
+    """The vectors of the commonest dimension among the `sample_rows` of lowest digest, or a stand-in for none."""
     sample = distinct.orderBy("digest").limit(sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
-        return fit_index(np.ones((1, 1)), rows, min_cosine, recall)
+        return np.ones((1, 1))
     dimensions = pc.list_value_length(sample)
-    usual = sample.filter(pc.equal(dimensions, pc.mode(dimensions)[0]["mode"]))
-    return fit_index(_matrix(usual), rows, min_cosine, recall)
+    return _matrix(sample.filter(pc.equal(dimensions, pc.mode(dimensions)[0]["mode"])))
 
 
-def _encode(index: HammingIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Give each vector its bucket in each table. Vectors of another label or dimension never share one."""
+def _encode(index: HammingIndex, cliques: Cliques, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Give each vector its clique and its bucket in each table. No bucket mixes labels or dimensions."""
+    products = index.planes.shape[1] + len(cliques.centres)
     for batch in batches:
         dimensions = pc.list_value_length(batch["vector"]).to_numpy()
         for dimension in np.unique(dimensions).tolist():
-            alike = batch.filter(dimensions == dimension)
-            for part in arrays.slices_within(np.full(len(alike), dimension + index.planes.shape[1]), _VALUES_AT_ONCE):
+            alike = batch.filter(dimensions == dimension).select(["node", "vec_id", "copies", "space", "vector"])
+            for part in arrays.slices_within(np.full(len(alike), dimension + products), _VALUES_AT_ONCE):
                 chunk = alike[part]
+                units = unit_rows(_matrix(chunk["vector"]))
                 tables = arrays.mix(chunk["space"].to_numpy()[:, None] + np.arange(index.tables)).view(np.int64)
-                keys = tables + index.segments(unit_rows(_matrix(chunk["vector"])))
+                keys = tables + index.segments(units)
                 buckets = pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * index.tables, keys.ravel())
-                yield chunk["node"], chunk["vec_id"], chunk["copies"], chunk["space"], chunk["vector"], buckets
+                yield *chunk.columns, cliques.of(units), buckets
+
+
+def _shared_buckets(coded: DataFrame, crowd_rows: int) -> DataFrame:
+    """Each `node` in each `bucket` where it has someone to be compared with.
+
+    In a bucket of more than about `crowd_rows`, the largest clique is the `main` one and has `mains` members. All
+    other members of a bucket are its `strays`. Crowded buckets are counted in parts, so they never meet in a task.
+    """
+    in_tables = F.posexplode("buckets").alias("table", "bucket")
+    entries = coded.select("node", F.size("vector").alias("dimension"), "clique", in_tables)
+    sizes = entries.join(crowded_buckets(coded, crowd_rows), "bucket", "semi").groupBy("bucket", "clique").count()
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    crowd = F.struct(F.sum("count").alias("size"), largest["clique"].alias("main"), largest["count"].alias("mains"))
+    entries = entries.join(F.broadcast(sizes.groupBy("bucket").agg(crowd.alias("crowd"))), "bucket", "left")
+
+    bucket = Window.partitionBy("bucket", F.when(F.isnotnull("crowd"), F.col("node")))
+    size, mains = F.coalesce("crowd.size", F.count("*").over(bucket)), F.coalesce("crowd.mains", F.lit(0))
+    counted = entries.withColumns({"main": F.col("crowd.main"), "mains": mains, "strays": size - mains})
+    return counted.where("strays > 0 AND strays + mains > 1").drop("crowd")
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """Each `node` in each tile of the buckets that it shares. A tile is a pair of blocks of one bucket."""
-    entries = coded.selectExpr("node", "size(vector) AS dimension", "posexplode(buckets) AS (`table`, bucket)")
-    shared = with_group_figures(entries, ["bucket"], spread_by="node", size=F.count("*")).where("size > 1")
-    blocks = F.ceil(F.col("size") / block_rows)
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    placed = shared.select("node", "dimension", "table", "bucket", own.alias("own"), other.alias("other"))
+    """Each `node` in each of its tiles. A tile is a pair of blocks of one bucket, not both of the main clique."""
+    is_main, spread = F.col("clique").eqNullSafe(F.col("main")), F.xxhash64("node")
+    strays, mains = (F.ceil(F.col(members) / block_rows) for members in ("strays", "mains"))
+    own = F.when(is_main, strays + F.pmod(spread, mains)).otherwise(F.pmod(spread, strays)).alias("own")
+    other = F.explode(F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)).alias("other")
+    placed = _shared_buckets(coded, 2 * block_rows).select("node", "dimension", "table", "bucket", own, other)
     return placed.withColumns({"row": F.least("own", "other"), "col": F.greatest("own", "other")}).drop("other")
 
 
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """What `_rerank` would find within the cliques, where each member links with all the others of its label."""
+    members = coded.where(F.col("clique") != NO_CLIQUE).selectExpr("space", "clique", "node", "copies", "vec_id AS a")
+    members = with_group_figures(members, ["space", "clique"], spread_by="node", size=F.sum("copies"), b=F.min("a"))
+    return members.selectExpr("node", "size - copies AS links", "a", "b")
+
+
 def _in_doubles(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All components end to end, their bounds, and the norms. Scaling by a power of two changes no cosine by a bit."""
     values, lengths = pc.list_flatten(vectors).to_numpy().astype(np.float64), pc.list_value_length(vectors).to_numpy()
@@ -82,10 +111,10 @@ def _in_doubles(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.nd
 def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
     """For each linked vector of some tiles: its `node`, its links in them, its id and the lowest id that it reaches.
 
-    A pair that meets in several tables counts only in the first of them.
+    A pair that meets in several tables counts only in the first of them, and a pair within a clique in none.
     """
     lot = lot.sort_by([(name, "ascending") for name in (*_TILE, "own")])
-    ids, copies = lot["vec_id"].to_numpy(), lot["copies"].to_numpy()
+    ids, copies, clique = (lot[name].to_numpy() for name in ("vec_id", "copies", "clique"))
     own, row, col, table = (lot[name].to_numpy() for name in ("own", "row", "col", "table"))
     (values, value_bounds, norms), buckets = _in_doubles(lot["vector"]), _matrix(lot["buckets"])
     counts, links = np.zeros(len(lot), np.int64), [np.empty((2, 0), np.int64)]
@@ -98,6 +127,7 @@ def _rerank(min_cosine: float, lot: pa.Table) -> tuple:
         cosines = tile[left] @ tile[right].T / np.outer(lengths[left], lengths[right])
         one, other = np.nonzero(cosines >= min_cosine)
         pairs = np.stack([start + one, start + split + other])[:, one < split + other]
+        pairs = pairs[:, (clique[pairs[0]] != clique[pairs[1]]) | (clique[pairs[0]] == NO_CLIQUE)]
         for earlier in buckets.T[: table[start]]:
             if not pairs.size:
                 break
@@ -127,8 +157,8 @@ def near_duplicate_vectors(
 
     Two rows of equal label and dimension are linked if their cosine, in double precision, is at least `min_cosine`.
     No pair below it is linked, and one exactly at it is found with probability `recall`; closer pairs more surely.
-    The codes are learnt from at most `sample_rows` vectors, and every vector is indexed. Without a `label_col` all
-    rows are compared.
+    The codes and the centres of crowds are learnt from at most `sample_rows` vectors, and every vector is indexed.
+    Without a `label_col` all rows are compared.
 
     A row links with nothing, and is kept, if its id or label is null, or its vector is null, empty, zero or holds a
     null or a number that is not finite. A repeated row links with its twin, and rows that share an id share their
@@ -148,15 +178,19 @@ def near_duplicate_vectors(
     distinct = linkable.groupBy("digest").agg(*figures).toDF("digest", "vec_id", "copies", "space", "vector")
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     distinct, size = checkpoint_and_measure(distinct, F.count("*").alias("rows"))
-    index = _fit(distinct, size["rows"], min_cosine, recall, sample_rows)
+    sample = _sample(distinct, sample_rows)
+    index = fit_index(sample, size["rows"], min_cosine, recall)
+    sampled_of_block = block_rows * len(sample) // max(size["rows"], 1)
+    cliques = Cliques.find(sample, min_cosine, max(sampled_of_block, _MIN_SAMPLED_MEMBERS))
     schema = _CODED.format(dict(distinct.dtypes)["vector"])
-    coded = checkpoint(tasks.map_batches(distinct.drop("digest"), schema, partial(_encode, index)))
+    coded = checkpoint(tasks.map_batches(distinct.drop("digest"), schema, partial(_encode, index, cliques)))
 
     values = F.sum(F.col("dimension") + index.tables).alias("values")
     tiles, size = checkpoint_and_measure(_tiles(coded, block_rows), values)
     lot = F.pmod(F.xxhash64("bucket", "row", "col"), F.lit(tasks.parts_for(size["values"], _VALUES_AT_ONCE)))
     lots = tiles.join(coded, "node").withColumn("lot", lot)
-    found = checkpoint(tasks.map_groups(lots, ["lot"], _FOUND, partial(_rerank, min_cosine)))
+    reranked = tasks.map_groups(lots, ["lot"], _FOUND, partial(_rerank, min_cosine))
+    found = checkpoint(reranked.union(_clique_links(coded)) if len(cliques.centres) else reranked)
 
     classes = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classes = classes.selectExpr("digest", "vec_id AS b", "copies - 1 + coalesce(links, 0) AS n_links")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.llm import arrays, tasks
+from wagemill.llm.crowds import crowded_buckets
 from wagemill.llm.links import LINKS, lowest_reachable
 from wagemill.llm.words import LOWER_CASE, Words
 from wagemill.operators.frames import broadcast_if_small, checkpoint, checkpoint_and_measure
@@ -24,8 +25,6 @@ BLOCK_DOCS = 512
 BLOCK_SHINGLES = 400_000
 # A pair is discarded if its estimate lies this many standard deviations below the threshold.
 _DEVIATIONS = 5.5
-_SAMPLE_STEP = 32
-_CROWDED_BUCKETS = 2**16
 
 _SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch binary"
 _TILE = ("leader", "row", "col")
@@ -138,16 +137,11 @@ def _circles(sets: DataFrame) -> DataFrame:
 
     A crowded bucket shows in a sample of the nodes. It is led by its lowest node there, so it need not meet in a task.
     """
-
-    def entries(nodes: DataFrame) -> DataFrame:
-        return nodes.select("node", F.explode("buckets").alias("bucket"))
-
-    sampled = entries(sets.where(F.xxhash64("node") % _SAMPLE_STEP == 0)).groupBy("bucket")
-    sampled = sampled.agg((F.count("*") * _SAMPLE_STEP).alias("size"), F.min("node").alias("appointed"))
-    crowded = sampled.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), "bucket").limit(_CROWDED_BUCKETS)
+    entries = sets.select("node", F.explode("buckets").alias("bucket"))
+    crowded = crowded_buckets(sets, ROWS_PER_SALT, F.min("node").alias("appointed"))
     bucket = Window.partitionBy("bucket", F.when(F.isnotnull("appointed"), F.col("node")))
     leader = F.coalesce("appointed", F.min("node").over(bucket)).alias("leader")
-    led = entries(sets).join(F.broadcast(crowded), "bucket", "left").select(leader, "node")
+    led = entries.join(crowded, "bucket", "left").select(leader, "node")
     return led.where("node != leader").distinct()
 
 
