@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, frame, with_extras
 from tests.support import read_rows, rows_of
 from wagemill.llm import bpe
+from wagemill.llm.compiled_bpe import SHORT_BYTES, CompiledBpe
 from wagemill.llm.queries import BYTE_VOCABULARY, bpe_round_trip
 from wagemill.llm.tables import tokenizer_file
 from wagemill.llm.tokens import pack_ids
@@ -48,6 +49,12 @@ def test_ids_are_those_of_the_library(vocabulary, expected, text):
     assert vocabulary.encode(text) == expected(text)
 
 
+def test_compiled_merging_gives_the_same_ids_for_short_and_long_pre_tokens(vocabulary):
+    runs = (sign * length for sign in ("ab", "é", "😀", "\n", " ") for length in (1, 7, SHORT_BYTES, SHORT_BYTES + 1))
+    text = "It's <|endoftext|> 12".join(runs)
+    assert CompiledBpe(vocabulary.ranks).encode(text) == vocabulary.encode(text)
+
+
 def test_every_assigned_character_is_classed_as_the_library_does(vocabulary, expected):
     chars = [char for char in map(chr, range(sys.maxunicode)) if unicodedata.category(char) not in ("Cs", "Co", "Cn")]
     text = "".join(f"{char}'s" for char in chars[:3000] + chars[3000::11])

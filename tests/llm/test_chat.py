@@ -6,7 +6,7 @@ import pyarrow as pa
 from tests.llm.corpus import frame, with_extras
 from tests.support import read_rows, rows_of
 from wagemill.llm.bpe import ByteBpe
-from wagemill.llm.chat import END, START, rotate_perspectives
+from wagemill.llm.chat import END, START, rotate_perspectives, with_token_masks
 from wagemill.llm.queries import BYTE_VOCABULARY, chat_perspectives
 from wagemill.llm.tables import tokenizer_file
 
@@ -68,3 +68,11 @@ def test_the_masks_of_the_report_select_just_what_the_speaker_says(spark, tiny_d
         said = "".join(text + END for key, _, role, text in turns if (key, role) == row[:2])
         decoded = vocabulary.decode_all(pa.array([ids.tobytes(), ids[mask].tobytes()]))
         assert decoded.to_pylist() == [row.text.encode(), said.encode()] and row.n_trained == mask.sum()
+
+
+def test_a_message_has_the_same_ids_in_every_perspective(spark):
+    vocabulary, said = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY)), "\n\n  indented\n"
+    turns = frame(spark, [(1, 0, "Al", said), (1, 1, "Bo", "Yo"), (1, 2, "Cy", None)], "conversations")
+    examples = with_token_masks(rotate_perspectives(turns), vocabulary).collect()
+    assert len(examples) == 3
+    assert all(vocabulary.encode("\n") + vocabulary.encode(said) in row.token_ids for row in examples)

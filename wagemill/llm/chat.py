@@ -1,7 +1,8 @@
 """Turning each dialogue into one training example per participant, with that participant as the assistant."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ PART_BYTES = 2**21
 _MESSAGE_BYTES = 1024
 
 _PART = ["conversation", "stretch", "part"]
-_MARKERS = re.compile(f"({re.escape(START)}|{re.escape(END)})")
+# What stands around a message: the start marker, the line that names the role, and the end marker.
+_FRAME = re.compile(rf"({re.escape(START)})(.*\n)?|({re.escape(END)})")
 
 
 def _in_parts(lines: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
@@ -125,25 +127,25 @@ def rotate_perspectives(
 def with_token_masks(examples: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Give rendered dialogues their packed `token_ids`, a `loss_mask` of one byte per token, and its sum `n_trained`.
 
-    The two markers take the first ids after the vocabulary. No token straddles the edge of a loss span.
+    The two markers take the first ids after the vocabulary. No token straddles the edge of a message or of a loss
+    span. A message therefore has the same ids in every perspective, and neighbouring rows encode it only once.
     """
     shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
     markers = {START: pack_ids([vocabulary.size]), END: pack_ids([vocabulary.size + 1])}
     text_at, spans_at = examples.columns.index("text"), examples.columns.index("loss_spans")
 
-    def tokenise(text: str, spans: list[dict]) -> tuple[bytes, bytes, int]:
+    def tokenise(encode: Callable[[str], bytes], text: str, spans: list[dict]) -> tuple[bytes, bytes, int]:
         edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
-        runs = [
-            b"".join(markers.get(piece) or shared.value.encode(piece) for piece in _MARKERS.split(text[start:end]))
-            for start, end in zip(edges, edges[1:])
-        ]
+        pieces = (filter(None, _FRAME.split(text[start:end])) for start, end in zip(edges, edges[1:]))
+        runs = [b"".join(map(encode, run)) for run in pieces]
         mask = b"".join(bytes([number % 2]) * (len(ids) // ID_BYTES) for number, ids in enumerate(runs))
         return b"".join(runs), mask, mask.count(1)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in tasks.text_chunks(batches, text_at):
-            rows = map(tokenise, chunk.column(text_at).to_pylist(), chunk.column(spans_at).to_pylist())
-            yield *chunk.columns, *zip(*rows)
+            encode = cache(lambda piece: markers.get(piece) or shared.value.encode(piece))
+            texts, spans = chunk.column(text_at).to_pylist(), chunk.column(spans_at).to_pylist()
+            yield *chunk.columns, *zip(*map(partial(tokenise, encode), texts, spans))
 
     schema = tasks.extended(examples, "token_ids binary, loss_mask binary, n_trained bigint")
     return tasks.named_again(tasks.map_batches(tasks.numbered(examples), schema, work), examples.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.llm import bpe, chat, embeddings, hamming, licenses, minhash, packing, pii, quality, substrings
+from wagemill.llm.compiled_bpe import CompiledBpe
 from wagemill.llm.pii_candidates import CERTAIN_KINDS
 from wagemill.llm.tables import read_corpus_table, read_texts, tokenizer_file
 from wagemill.llm.tokens import WordEncoder
@@ -115,4 +116,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each conversation as each of its participants would be trained on it: text, token ids and loss masks."""
     examples = chat.rotate_perspectives(read_corpus_table(spark, data_dir, "conversations")).drop("messages")
-    return chat.with_token_masks(examples, bpe.ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
+    return chat.with_token_masks(examples, CompiledBpe.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
