@@ -60,6 +60,30 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, block_docs, cr
     assert Counter(rows_of(found)) == groups_by_hand(docs, width)
 
 
+def test_pairs_are_found_among_many_documents_that_share_boilerplate(spark):
+    """With so few words of their own, the pairs meet almost only in the large circles of the boilerplate."""
+    random = Random(5)
+    boilerplate = prose(random, 100)
+    tails = [[f"d{doc}w{word}" for word in range(random.choice((11, 13, 14, 16, 60, 80)))] for doc in range(150)]
+    docs = list(enumerate(" ".join([boilerplate, *tail]) for tail in [*tails, *(tail[:-5] for tail in tails[:20])]))
+    found = near_duplicate_groups(frame(spark, docs), block_docs=4)
+    assert Counter(rows_of(found)) == groups_by_hand(docs, 5)
+
+
+@pytest.mark.parametrize(
+    "col, probes, close",
+    [(0, range(6), [0, 1]), (1, [0, 2, 4], [0, 1]), (1, [0, 1], []), (1, range(6), []), (1, [], [])],
+)
+def test_screening_keeps_only_close_sketches_of_different_components(col, probes, close):
+    random, method = Random(6), MinHash()
+    boilerplate = prose(random, 200)
+    first, second, *others = (f"{boilerplate} {prose(random, 120)}" for _ in range(4))
+    texts = [first, edited(random, first, 5), second, edited(random, second, 5), *others]
+    columns = {"leader": [9] * 6, "row": [0] * 6, "col": [col] * 6, "node": range(6), "component": [0, 1, 2, 2, 4, 5]}
+    columns |= {"probes": [node in probes for node in range(6)], "sketch": method.sign(pa.array(texts))[3]}
+    assert method.screen(pa.table(columns))[1].to_pylist() == close
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     random, method = Random(4), MinHash(shingle_words=2)
     original = prose(random, 1000)

@@ -4,10 +4,14 @@ Documents with equal shingle sets are first reduced to one. One id of each band'
 all documents in the buckets that it leads form its *circle*. Every banded candidate pair lies in some circle, yet
 circles take one row per member, not per pair. They are verified in tiles of bounded size: the odd sketches discard
 pairs that are clearly too far apart, the full sets confirm the rest, and only a spanning forest leaves the tile.
+
+A large circle is screened on sketches alone before any text is sent to its tiles. Documents that merely share
+boilerplate fill such circles, and they leave here at the cost of a sketch each.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +27,15 @@ from wagemill.operators.skew import ROWS_PER_SALT, with_group_figures
 
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 400_000
+# A block of bare sketches takes this many times the documents of a block of texts.
+_SKETCHES_PER_TEXT = 8
+_PAIRS_AT_ONCE = 2**16
 # A pair is discarded if its estimate lies this many standard deviations below the threshold.
 _DEVIATIONS = 5.5
 
 _SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch binary"
 _TILE = ("leader", "row", "col")
+_MEMBER = "leader bigint, node bigint"
 
 
 @dataclass(frozen=True)
@@ -103,18 +111,36 @@ class MinHash:
         folding = bits / 4 * (1 - math.exp(-load) * (1 + load))
         return self.estimate(bits / 2 * (1 - math.exp(-load / 2)) + _DEVIATIONS * math.sqrt(sampling + folding))
 
+    @cached_property
+    def max_differing_bits(self) -> int:
+        """The largest population count of two sketches' XOR whose estimate reaches the cutoff."""
+        return int(np.count_nonzero(self.estimate(np.arange(self.sketch_bits + 1)) >= self.cutoff)) - 1
+
+    def screen(self, tile: pa.Table) -> list:
+        """The `leader` and `node` of a tile's documents whose sketch is close to one of another `component`."""
+        sketches, component, probes = _sketches(tile), tile["component"].to_numpy(), tile["probes"].to_numpy()
+        ones, others = np.flatnonzero(probes), np.flatnonzero(probes if tile["row"][0] == tile["col"][0] else ~probes)
+        their_words, close = sketches[others].T.copy(), np.zeros(len(tile), bool)
+        for part in arrays.slices_within(np.full(len(ones), len(others)), _PAIRS_AT_ONCE):
+            some = ones[part]
+            differing = np.zeros((len(some), len(others)), np.min_scalar_type(self.sketch_bits))
+            for own, theirs in zip(sketches[some].T, their_words):
+                differing += np.bitwise_count(own[:, None] ^ theirs)
+            near = (differing <= self.max_differing_bits) & (component[some, None] != component[others])
+            close[some[near.any(axis=1)]] = close[others[near.any(axis=0)]] = True
+        return tile.select(["leader", "node"]).filter(close).columns
+
     def verify(self, tile: pa.Table) -> tuple:
         """Links that join the `component`s of a tile's documents wherever two of them are near duplicates."""
-        sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
-        before = tile["component"].to_numpy()
-        after, cutoff = before.copy(), self.cutoff
+        sketches, before = _sketches(tile), tile["component"].to_numpy()
+        after = before.copy()
         shingles, sizes = self.shingle_sets(tile["text"])
         sets = _bit_sets(shingles, sizes)
         for one in np.flatnonzero(tile["probes"].to_numpy()):
             others = np.flatnonzero(after != after[one])
             if not len(others):
                 break
-            others = others[self.estimate(np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1)) >= cutoff]
+            others = others[np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= self.max_differing_bits]
             shared = np.bitwise_count(sets[others] & sets[one]).sum(axis=1, dtype=np.int64)
             linked = others[100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)]
             if len(linked):
@@ -122,6 +148,11 @@ class MinHash:
         return arrays.spanning_links(before, after)
 
 
+def _sketches(tile: pa.Table) -> np.ndarray:
+    """One row of 64-bit words per document."""
+    return np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
+
+
 def _bit_sets(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One row of bits per set, with a column for each shingle that several sets hold. No other can be shared."""
     _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -156,13 +187,11 @@ def _inner_tiles(members: DataFrame) -> DataFrame:
     return placed.union(leaders).withColumns({"col": F.col("row"), "component": F.col("node"), "probes": F.lit(True)})
 
 
-def _outer_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
+def _outer_tiles(members: DataFrame) -> DataFrame:
     """What is left of large circles: the *strays*, which are outside the circle's main component, against all.
 
     Pairs within the main component, which is most of a large group of near copies, are never looked at.
     """
-    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = checkpoint(members)
     loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
     layout = loads.groupBy("leader").agg(
         F.max(F.struct("load", "component"))["component"].alias("main"),
@@ -208,6 +237,10 @@ def near_duplicate_groups(
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_docs)).alias("load")
     suspects = checkpoint(suspects.select("node", "sketch", "text", load))
 
+    def screened(members: DataFrame, tiles: DataFrame) -> DataFrame:
+        close = tasks.map_groups(tiles.join(suspects.select("node", "sketch"), "node"), _TILE, _MEMBER, method.screen)
+        return members.join(close, ["leader", "node"], "semi")
+
     def confirmed(tiles: DataFrame) -> DataFrame:
         return tasks.map_groups(tiles.join(suspects, "node"), _TILE, LINKS, method.verify)
 
@@ -215,9 +248,14 @@ def near_duplicate_groups(
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(broadcast_if_small(blocks.where("blocks > 1")), "leader", "left").fillna({"blocks": 1})
     members, large = checkpoint_and_measure(members, F.count_if(F.col("blocks") > 1).alias("members"))
-    components = lowest_reachable(confirmed(_inner_tiles(members)).union(copies.select("a", "b")))
+    crowd = members.where("blocks > 1")
+    inner = _inner_tiles(members.where("blocks = 1").unionByName(screened(crowd, _inner_tiles(crowd))))
+    components = lowest_reachable(confirmed(inner).union(copies.select("a", "b")))
     if large["members"]:
-        further = confirmed(_outer_tiles(members.where("blocks > 1"), components))
+        crowd = crowd.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        crowd = checkpoint(crowd)
+        bare = crowd.withColumn("load", F.lit(tasks.parts_for(BLOCK_SHINGLES, block_docs * _SKETCHES_PER_TEXT)))
+        further = confirmed(_outer_tiles(checkpoint(screened(crowd, _outer_tiles(bare)))))
         components = lowest_reachable(further.union(components))
 
     return signed.join(components, "node", "left").selectExpr(
