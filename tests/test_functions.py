@@ -71,6 +71,14 @@ def test_money_is_read_exactly(spark, texts):
     assert evaluate(spark, parse_money, texts) == [python_money(text) for text in texts]
 
 
+def test_a_long_exponent_counts_where_as_many_digits_make_up_for_it(spark):
+    texts = []
+    for zeros in (800, 950, 9_990, 12_345, 123_456):
+        for exponent in (zeros, zeros + 3, 10 * zeros + 7):
+            texts += [f"125{'0' * zeros}e-{exponent}", f" -.{'0' * zeros}125E+00{exponent} "]
+    assert evaluate(spark, parse_money, texts) == [python_money(text) for text in texts]
+
+
 def test_money_at_the_edges(spark):
     texts = [
         *["$1,234.50", "-100.005", "1e3", "300.", ".5", "(500.00)", "-", "1d", "inf", "nan", "0x1F", "1\n", "1e"],

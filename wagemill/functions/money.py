@@ -13,10 +13,12 @@ from wagemill.schema import CLEAN_MONEY, FACT_BENEFITS, GROUP_TOTAL, ROW_TOTAL,
 STORAGE_LIMIT = 10**10
 
 # The part of a padded number that goes to the cast. Spark refuses a zero with a large exponent, and labours
-# over exponents of five digits and more, so the part ends where the rest can no longer change the cents.
+# over long exponents, so the part ends where the rest can no longer change the cents: after four digits of the
+# exponent, and one more for each tenfold of the number's length from 900 characters on.
 _PLAIN = r"\d++\.?+\d*+\z"
 _ZERO = rf"[+-]?(?:0++\.?0*+|\.0++)(?=[eE][+-]?\d++{SPACE}*+\z)"
-_GENERAL = rf"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,4}})?(?=\d*+{SPACE}*+\z)"
+_EXPONENT = r"[eE][+-]?0*\d{1,4}" + "".join(rf"(?:(?<=\S{{{9 * 10**power}}})\d)?+" for power in range(2, 9))
+_GENERAL = rf"[+-]?(?:\d++\.?\d*+|\.\d++)(?:{_EXPONENT})?+(?=\d*+{SPACE}*+\z)"
 _NUMBER = rf"^{SPACE}*+({_PLAIN}|{_ZERO}|{_GENERAL})"
 
 
