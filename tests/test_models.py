@@ -1,6 +1,7 @@
 """Models against exact solutions, held-out years and planted truth. All people here are made up."""
 
 import json
+import math
 from itertools import combinations
 from random import Random
 
@@ -16,7 +17,7 @@ from wagemill.plans.models.base_pay import base_pay_model, score_latest_year
 from wagemill.plans.models.effects import FACTORS, department_title_effects
 from wagemill.plans.models.leavers import leaver_model, score_leavers
 from wagemill.plans.models.pay_mix import pay_mix_clusters
-from wagemill.plans.models.persons import person_resolution, resolve_persons
+from wagemill.plans.models.persons import _move_links, person_resolution, resolve_persons
 from wagemill.sources.delivery import FIGURES_FILE
 from wagemill.sources.tables import read_wide
 
@@ -229,6 +230,50 @@ def test_each_kind_of_case_is_resolved(spark):
     assert found == truth
 
 
+def test_a_promotion_is_found_past_namesakes_paid_in_between(spark):
+    promoted = [raw_row("Doe,Jo", 2022, "Fire", "Captain", 80_000), raw_row("Doe,Jo", 2023, "Fire", "Chief", 120_000)]
+    namesakes = [
+        [raw_row("Doe,Jo", year, "Fire", f"Grade {step}", 90_000 + 5000 * step) for year in (2020, 2021)]
+        for step in range(5)
+    ]
+    found, truth = resolved_groups(spark, [promoted, *namesakes])
+    assert set(truth[0]) <= set(found[0])
+
+
+def moves_by_brute_force(jobs: list[tuple]) -> list[tuple[int, int]]:
+    """The links that follow from weighing every job against every other."""
+    claims = {}
+    for a, names, *job, years, pay, _, (tier,) in jobs:
+        offers = []
+        for b, new_names, *new_job, new_years, new_pay, (new_tier,), _ in jobs:
+            gap, changes = new_years[0] - years[-1], sum(one != other for one, other in zip(job, new_job))
+            drift = 2 if None in (tier, new_tier) else abs(tier - new_tier)
+            factor = max(pay, new_pay, 1) / max(min(pay, new_pay), 1)
+            follows = 0 <= gap <= 2 and (years[0], years[-1], a) < (new_years[0], new_years[-1], b)
+            believable = changes + gap > 0 and drift <= 4 and (changes < 2 or (gap < 2 and factor <= 4))
+            if follows and believable and set(names) & set(new_names):
+                offers.append((drift / 2 + changes + gap**2 / 2 + math.log(factor) / 4, b))
+        if offers:
+            cost, b = min(offers)
+            claims.setdefault(b, []).append((cost, a))
+    return sorted((min(rivals)[1], b) for b, rivals in claims.items())
+
+
+@pytest.mark.parametrize("titles, tiers", [(2, [20]), (6, [None, 20, 21]), (40, [None, *range(15, 30)])])
+def test_moves_under_names_with_hundreds_of_holders_equal_brute_force(spark, titles, tiers):
+    random, jobs = Random(titles), []
+    for stint in range(1200):
+        names = random.choice([["doe"], ["doe"], ["doe", "roe"], ["roe"], [f"rare {random.randrange(40)}"]])
+        job = f"Unit {random.randrange(titles)}", f"Grade {random.randrange(titles)}"
+        first = random.randrange(2019, 2025)
+        years = list(range(first, first + random.choice([1, 1, 2, 3])))
+        pay = float(random.choice([random.randrange(-1, 4) * 20_000, round(random.lognormvariate(11, 1.5))]))
+        jobs.append((stint, names, *job, years, pay, (random.choice(tiers),), (random.choice(tiers),)))
+    schema = """stint bigint, names array<string>, department string, job_title string, years array<int>, pay double,
+        opening struct<tier: int>, closing struct<tier: int>"""
+    assert rows_of(_move_links(spark.createDataFrame(jobs, schema))) == moves_by_brute_force(jobs)
+
+
 def test_persons_are_recovered_from_a_noisy_population(spark):
     random = Random(6)
     names = ["".join(random.choices("abcdefghijklmnop", k=9)) for _ in range(15_000)]

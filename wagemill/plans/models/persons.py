@@ -29,8 +29,8 @@ _UNKNOWN_TIER = 0
 _MAX_DRIFT, _UNKNOWN_DRIFT = 4, 2
 # Someone who changes both department and title is believed only if their pay changes by less than this factor.
 _MAX_PAY_FACTOR = 4
-# A job's end is weighed against this many starts on either side of it in order of tier, so no name is quadratic.
-_NEIGHBOURS = 4
+# The starts of one pool are all equally far from a given end in years and in tiers.
+_POOL = ("name", "year", "tier")
 
 
 def pension_tier() -> Column:
@@ -122,33 +122,76 @@ def _variant_links(stints: DataFrame) -> DataFrame:
     return judged.where("wins").select("a", "b")
 
 
+def _pooled_events(jobs: DataFrame) -> DataFrame:
+    """Each job's start in its own pool, and its end in every pool that is near enough in years and tiers."""
+    order = F.struct(F.array_min("years").alias("first"), F.array_max("years").alias("last"), "stint").alias("order")
+
+    def events(tier: str, is_start: bool) -> DataFrame:
+        pay, job = F.greatest("pay", F.lit(1.0)).alias("pay"), F.struct("department", "job_title").alias("job")
+        own = F.struct(F.col(tier).alias("tier"), pay, order, job).alias("own")
+        return jobs.select(F.explode("names").alias("name"), own, F.lit(is_start).alias("is_start"))
+
+    starts = events("opening.tier", True).withColumns({"year": F.col("own.order.first"), "tier": F.col("own.tier")})
+    last_year = F.col("own.order.last")
+    ends = events("closing.tier", False).withColumn("year", F.explode(F.sequence(last_year, last_year + 2)))
+    ends = ends.join(starts.select(*_POOL).distinct(), ["name", "year"])
+    return starts.unionByName(ends.where(_drift(F.col("own.tier"), F.col("tier")) <= _MAX_DRIFT))
+
+
+def _in_spans(events: DataFrame) -> DataFrame:
+    """Copy the events of each pool into `span`s, in which an end meets just the starts of jobs later than its own.
+
+    Counted from the latest, those are the starts whose place is below the end's. At the highest bit in which two such
+    places differ, the start has 0 and the end 1. That bit and those above it name their span, as in a Fenwick tree,
+    so the copies of an event grow only with the logarithm of its pool.
+    """
+    pool, is_start, place, reach = Window.partitionBy(*_POOL), F.col("is_start"), F.col("place"), F.col("reach")
+    later = pool.orderBy(F.desc("own.order"), "is_start").rowsBetween(Window.unboundedPreceding, -1)
+    events = events.withColumn("place", F.count_if(is_start).over(later))
+    events = events.withColumn("reach", F.max(F.when(~is_start, place)).over(pool))
+    events = events.where(F.when(is_start, place < reach).otherwise(place > 0))
+    events = events.withColumn("top", F.ceil(F.log2(reach)).cast("int"))
+    # An end that may meet all starts needs only one span.
+    events = events.withColumn("place", F.when(place == reach, F.expr("shiftleft(1L, top)")).otherwise(place))
+    events = events.withColumn("bit", F.explode(F.sequence(F.lit(0), "top")))
+    span = F.struct("bit", F.expr("shiftright(place, bit + 1)").alias("above")).alias("span")
+    return events.where((F.getbit(place, "bit") == 0) == is_start).select(*_POOL, span, "own", is_start)
+
+
+def _move_candidates(jobs: DataFrame) -> DataFrame:
+    """Pairs of a job's end `old` and a start `new`, among which is the best start for every end.
+
+    Within a pool, only nearer pay or a shared department or title makes a start better. So an end takes the nearest
+    start below and above its pay among all starts, and among those of its department, its title and both. As its own
+    job may be ruled out, it also takes the nearest start of another job than that one's. Ties go to the lowest stint.
+    """
+    department, title, anything = F.col("own.job.department"), F.col("own.job.job_title"), F.lit(None).cast("string")
+    shared = F.array(*(F.array(one, other) for one in (department, anything) for other in (title, anything)))
+    events = _in_spans(_pooled_events(jobs)).withColumn("shared", F.explode(shared))
+    rivals, is_start, own = Window.partitionBy(*_POOL, "span", "shared"), F.col("is_start"), F.col("own")
+    for side, by_pay in {"below": own.pay.asc(), "above": own.pay.desc()}.items():
+        passed = rivals.orderBy(by_pay, ~is_start, own.order.stint.desc()).rowsBetween(Window.unboundedPreceding, -1)
+        events = events.withColumn(side, F.last(F.when(is_start, own), ignorenulls=True).over(passed))
+        other_job = F.when(is_start & (own.job != F.col(side).job), F.col(side))
+        events = events.withColumn(f"other_{side}", F.last(other_job, ignorenulls=True).over(passed))
+    nearest = F.explode(F.array("below", "other_below", "above", "other_above"))
+    return events.where(~is_start).select(own.alias("old"), nearest.alias("new")).where("new IS NOT NULL")
+
+
 def _move_links(jobs: DataFrame) -> DataFrame:
     """From each job `a` to the job `b` that the same person took next. No job gets two successors or predecessors.
 
     A job may start in the year in which the last one ended or up to two later. If both department and title change,
     it must start by the next year, at plausible pay.
     """
-    first_year, last_year = F.array_min("years"), F.array_max("years")
-    turns = F.posexplode(F.array(first_year, last_year, last_year + 1, last_year + 2)).alias("turn", "year")
-    shared = F.explode(F.array(F.xxhash64("department"), F.xxhash64(F.lit(1), "job_title"), F.lit(0))).alias("shared")
-    starts = F.col("turn") == 0
-    tier = F.when(starts, F.col("opening.tier")).otherwise(F.col("closing.tier")).alias("tier")
-    order = F.struct(first_year.alias("first"), last_year.alias("last"), "stint").alias("order")
-    events = jobs.select("*", turns).select("*", shared).withColumn("name", F.explode("names"))
-    own = F.struct(tier, "pay", order, "turn", "department", "job_title").alias("own")
-    events = events.select("name", "year", "shared", own)
-
-    by_tier = Window.partitionBy("name", "year", "shared").orderBy("own")
-    nearby = F.collect_list("own").over(by_tier.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS))
-    pairs = events.withColumn("nearby", nearby).where("own.turn > 0").select("own", F.explode("nearby").alias("next"))
-    old, new = F.col("own"), F.col("next")
-    changes = (old.department != new.department).cast("int") + (old.job_title != new.job_title).cast("int")
+    old, new = F.col("old"), F.col("new")
+    changes = sum((old.job[text] != new.job[text]).cast("int") for text in ("department", "job_title"))
     drift, years_between = _drift(old.tier, new.tier), new.order.first - old.order.last
-    pay_factor = F.greatest(old.pay, new.pay, F.lit(1.0)) / F.greatest(F.least(old.pay, new.pay), F.lit(1.0))
+    pay_factor = F.greatest(old.pay, new.pay) / F.least(old.pay, new.pay)
     believable = (changes < 2) | ((years_between < 2) & (pay_factor <= _MAX_PAY_FACTOR))
-    possible = (new.turn == 0) & (old.order < new.order) & (changes + years_between > 0) & (drift <= _MAX_DRIFT)
     cost = drift / 2 + changes + years_between**2 / 2 + F.log(pay_factor) / 4
-    moves = pairs.where(possible & believable).select(cost, old.order.stint, new.order.stint).toDF("cost", "a", "b")
+    pairs = _move_candidates(checkpoint(jobs)).where((changes + years_between > 0) & believable)
+    moves = pairs.select(cost, old.order.stint, new.order.stint).toDF("cost", "a", "b")
     return _best(_best(moves, "a"), "b").select("a", "b")
 
 
