@@ -57,6 +57,28 @@ def test_long_dialogues_come_whole_in_parts_of_bounded_size(spark):
     assert sorted(int(text) for key, _, _, texts in parts if key == 2 for text in texts) == list(range(300))
 
 
+def test_a_dialogue_within_the_bounds_is_one_example_however_it_is_numbered(spark):
+    numbers = {1: [510, 511, 512, 513], 2: [-(2**62), 0, 1000, 2**62], 3: range(1, 513)}
+    turns = [(key, turn, "ab"[at % 2], f"{turn}") for key in numbers for at, turn in enumerate(numbers[key])]
+    examples = rotate_perspectives(frame(spark, turns * 2, "conversations")).where("speaker = 'b'")
+    assert rows_of(examples, "conv_id", "messages.content") == [(key, list(map(str, numbers[key]))) for key in numbers]
+
+
+def test_later_parts_repeat_the_system_messages_and_the_prompt_untrained(spark):
+    said = [("system", "Be brief."), ("a", "Q1"), ("b", "A1"), ("a", "Q2"), ("b", "A2"), ("a", "Q3")]
+    said += [("a", "Q4"), ("system", "Be kind."), ("b", "A4")]
+    turns = frame(spark, [(1, turn, *line) for turn, line in enumerate(said)], "conversations")
+    examples = {(row.speaker, row.first_turn): row for row in rotate_perspectives(turns, part_turns=4).collect()}
+    assert examples["b", 8].text == (
+        f"{START}system\nBe brief.{END}\n{START}user name=a\nQ4{END}\n{START}system\nBe kind.{END}\n"
+        f"{START}assistant\nA4{END}\n"
+    )
+    assert examples["a", 4].context == [("system", None, "Be brief."), ("assistant", None, "Q2")]
+    for name in "ab":
+        learnt = [text for first in (0, 4, 8) for text in trained(examples[name, first])]
+        assert learnt == [text + END for speaker, text in said if speaker == name]
+
+
 def test_the_masks_of_the_report_select_just_what_the_speaker_says(spark, tiny_dir):
     plain = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
     vocabulary = ByteBpe(plain.ranks | {START.encode(): plain.size, END.encode(): plain.size + 1})

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.llm import tasks
@@ -20,26 +20,41 @@ PART_BYTES = 2**21
 # What a message weighs besides its text, so that a part of very many empty messages is bounded too.
 _MESSAGE_BYTES = 1024
 
-_PART = ["conversation", "stretch", "part"]
+_DIALOGUE = ["conversation", "numbered"]
+_PART = [*_DIALOGUE, "part"]
 # What stands around a message: the start marker, the line that names the role, and the end marker.
 _FRAME = re.compile(rf"({re.escape(START)})(.*\n)?|({re.escape(END)})")
 
 
-def _in_parts(lines: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
-    """Give each line the `stretch` of turns and the `part` of that stretch in which it is rendered."""
-    lines = lines.withColumn("stretch", F.struct(F.expr(f"turn DIV {int(part_turns)}").alias("number")))
-    size = F.sum(F.octet_length("text") + _MESSAGE_BYTES)
-    sizes = lines.groupBy("conversation", "stretch").agg(F.ceil(size / part_bytes).alias("ways"))
-    lines = lines.join(broadcast_if_small(sizes.where("ways > 1")), ["conversation", "stretch"], "left")
-
-    heavy = lines.where("ways > 1").groupBy("conversation", F.struct("turn").alias("tie"))
-    ties = heavy.agg(F.ceil(size / part_bytes).alias("parts"), F.count("*").alias("lines"))
-    lines = lines.withColumn("tie", F.struct("turn"))
-    lines = lines.join(broadcast_if_small(ties.where("parts > 1 AND lines > 1")), ["conversation", "tie"], "left")
-    turns = F.greatest(F.expr(f"{int(part_turns)} DIV coalesce(ways, 1)"), F.lit(1))
-    stretch = F.struct("stretch.number", F.call_function("div", F.col("turn"), turns).alias("section"))
-    part = F.pmod(F.xxhash64("speaker", "text"), F.coalesce("parts", F.lit(1)))
-    return lines.select("conversation", stretch.alias("stretch"), part.alias("part"), "turn", "speaker", "text")
+def _placed(outline: DataFrame, system: str, part_turns: int, part_bytes: int) -> DataFrame:
+    """The `own_part` of each message in an outline, and the `last_part` that needs it as context."""
+    order = ("key.turn", "speaker", "key.digest")
+    dialogue, is_system = Window.partitionBy(*_DIALOGUE), F.col("speaker") == system
+    earlier = dialogue.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    turns, size = F.count("*").over(earlier), F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
+    outline = outline.withColumn("bounds_passed", F.floor(turns / part_turns) + F.floor(size / part_bytes))
+    outline = outline.withColumn("own_part", F.dense_rank().over(dialogue.orderBy("bounds_passed")) - 1)
+    answered_in = F.lead("own_part").over(Window.partitionBy(*_DIALOGUE, is_system).orderBy(*order))
+    last_part = F.when(is_system, F.max("own_part").over(dialogue)).otherwise(F.coalesce(answered_in, "own_part"))
+    return outline.select(*_DIALOGUE, "key", "own_part", last_part.alias("last_part"))
+
+
+def _in_parts(lines: DataFrame, system: str, part_turns: int, part_bytes: int) -> DataFrame:
+    """Give each line the `part` in which it is rendered, and copy it to the later ones in which it is `repeated`."""
+    lines = lines.withColumn("numbered", F.isnotnull("turn"))
+    size = F.octet_length("text").cast("bigint") + _MESSAGE_BYTES
+    too_long = (F.count("*") > part_turns) | (F.sum(size) > part_bytes)
+    long = broadcast_if_small(lines.groupBy(*_DIALOGUE).agg(too_long.alias("too_long")).where("too_long"))
+    whole = lines.join(long, _DIALOGUE, "left_anti")
+    whole = whole.withColumns({"part": F.lit(0).cast("bigint"), "repeated": F.lit(False)})
+
+    # The cuts are chosen on an outline without texts, so the texts of a long dialogue never meet in one task.
+    key = F.struct("turn", F.xxhash64("speaker", "text").alias("digest"))
+    cut = lines.join(long, _DIALOGUE, "left_semi").withColumn("key", key)
+    outline = cut.groupBy(*_DIALOGUE, "key", "speaker").agg(F.max(size).alias("bytes"))
+    cut = cut.join(_placed(outline, system, part_turns, part_bytes), [*_DIALOGUE, "key"])
+    cut = cut.withColumn("part", F.explode(F.sequence("own_part", "last_part")))
+    return whole.unionByName(cut.withColumn("repeated", F.col("part") > F.col("own_part")).select(*whole.columns))
 
 
 def _defused(text: Column) -> Column:
@@ -56,7 +71,11 @@ def _body(message: Column) -> Column:
     return F.concat(_defused(message["content"]), F.lit(END))
 
 
-def _loss_spans(messages: Column) -> Column:
+def _rendered(messages: Column) -> Column:
+    return F.array_join(F.transform(messages, lambda one: F.concat(_header(one), _body(one), F.lit("\n"))), "")
+
+
+def _loss_spans(messages: Column, offset: Column) -> Column:
     def step(so_far: Column, message: Column) -> Column:
         start = so_far["position"] + F.length(_header(message))
         end = start + F.length(_body(message))
@@ -65,7 +84,7 @@ def _loss_spans(messages: Column) -> Column:
         return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    outset = F.struct(F.lit(0).cast("bigint").alias("position"), none.alias("spans"))
+    outset = F.struct(offset.cast("bigint").alias("position"), none.alias("spans"))
     return F.aggregate(messages, outset, step)["spans"]
 
 
@@ -81,12 +100,15 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each dialogue once per participant, who becomes the assistant while the others become named users.
 
-    Returns `conv_id`, `speaker`, `first_turn`, `part`, the `messages` (`role`, `name`, `content`), their ChatML `text`,
-    and `loss_spans`: the code points of what the speaker says, each with its end marker. The speaker `system` keeps
-    that role and takes no turn as assistant. A marker inside a message is broken up by a space.
+    Returns `conv_id`, `speaker`, `first_turn`, `part`, the `messages` (`role`, `name`, `content`), the `context` that
+    precedes them, the ChatML `text` of both, and `loss_spans`: the code points of what the speaker says in `messages`,
+    each with its end marker. The speaker `system` keeps that role and takes no turn as assistant. A marker inside a
+    message is broken up by a space.
 
-    No task holds a whole long dialogue. It comes in several rows, of `part_turns` turn numbers, or fewer where those
-    exceed `part_bytes`. In the order of `first_turn` and `part`, these rows hold every message, uncut.
+    A dialogue of at most `part_turns` messages and `part_bytes` is one row without context, however it is numbered.
+    A longer one comes in several rows, each within those bounds but for its context and its last message's bytes. In
+    the order of `first_turn` and `part`, their `messages` hold every message once, uncut. The `context` of a later row
+    repeats all earlier system messages and the last message that a participant spoke, and is not trained on.
 
     A null text is empty, a null speaker is `unknown`, and rows without a conversation form one with a null id.
     Messages without a turn come in a row of their own with a null `first_turn`. Tied turns are ordered by speaker and
@@ -101,10 +123,10 @@ def rotate_perspectives(
         F.coalesce(tasks.column(text_col), F.lit("")).alias("text"),
     )
     speakers = lines.where(F.col("speaker") != system).selectExpr("conversation", "speaker AS participant").distinct()
-    lines = _in_parts(lines, part_turns, part_bytes)
-    # The participants travel to each part as rows of their own, so the texts are shuffled only once.
+    lines = _in_parts(lines, system, part_turns, part_bytes)
+    # The participants travel to each part as rows of their own, so the texts are not shuffled for them.
     rosters = lines.select(*_PART).distinct().join(speakers, "conversation")
-    spoken = lines.select(*_PART, F.struct("turn", "speaker", "text").alias("line"))
+    spoken = lines.select(*_PART, F.struct("turn", "speaker", "text", "repeated").alias("line"))
     parts = spoken.unionByName(rosters, allowMissingColumns=True).groupBy(*_PART)
     parts = parts.agg(F.sort_array(F.collect_set("line")).alias("lines"), F.collect_set("participant").alias("roster"))
 
@@ -113,15 +135,18 @@ def rotate_perspectives(
         role = F.when(name == system, "system").when(name == F.col("speaker"), "assistant").otherwise("user")
         return F.struct(role.alias("role"), F.when(role == "user", name).alias("name"), line["text"].alias("content"))
 
+    own, repeated = F.filter("lines", lambda line: ~line["repeated"]), F.filter("lines", lambda line: line["repeated"])
     views = parts.withColumn("speaker", F.explode("roster")).select(
         "conversation.conv_id",
         "speaker",
-        F.get("lines", 0)["turn"].alias("first_turn"),
+        F.get(own, 0)["turn"].alias("first_turn"),
         "part",
-        F.transform("lines", message).alias("messages"),
+        F.transform(own, message).alias("messages"),
+        F.transform(repeated, message).alias("context"),
     )
-    text = F.array_join(F.transform("messages", lambda one: F.concat(_header(one), _body(one), F.lit("\n"))), "")
-    return computed_once(views).withColumns({"text": text, "loss_spans": _loss_spans(F.col("messages"))})
+    context, messages = _rendered(F.col("context")), F.col("messages")
+    text, loss_spans = F.concat(context, _rendered(messages)), _loss_spans(messages, F.length(context))
+    return computed_once(views).withColumns({"text": text, "loss_spans": loss_spans})
 
 
 def with_token_masks(examples: DataFrame, vocabulary: ByteBpe) -> DataFrame:

@@ -115,5 +115,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each conversation as each of its participants would be trained on it: text, token ids and loss masks."""
-    examples = chat.rotate_perspectives(read_corpus_table(spark, data_dir, "conversations")).drop("messages")
+    examples = chat.rotate_perspectives(read_corpus_table(spark, data_dir, "conversations")).drop("messages", "context")
     return chat.with_token_masks(examples, CompiledBpe.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
