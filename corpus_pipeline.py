@@ -13,8 +13,7 @@ from wagemill.llm import minhash, pii, quality, queries, substrings
 from wagemill.llm.tables import read_corpus_table
 from wagemill.session import scratch_folder, start_session
 
-# Shorter repeats are mostly idioms and formulas, which a model should see as often as they occur.
-REPEAT_WORDS = 50
+REPEAT_WORDS = substrings.WINDOW_WORDS
 
 
 def _working_names(docs: DataFrame) -> list[str]:

@@ -35,6 +35,14 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest_alone(spark, tm
     assert {row.doc_id for row in pieces.collect()} == {*clean, 202, 204}
 
 
+def test_repeats_are_cut_from_twenty_words_on(spark, tmp_path):
+    words = [f"w{number}" for number in range(200)]
+    passages = {1: words[:19], 2: words[30:50], 3: words[100:149]}
+    docs = [(0, " ".join(words)), *((key, f"in{key} {' '.join(run)} out{key}") for key, run in passages.items())]
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, docs), write_corpus(tmp_path))
+    assert rows_of(cut) == [*docs[:2], (2, "in2 out2"), (3, "in3 out3")]
+
+
 def test_stages_take_odd_rows_and_keep_clashing_columns(spark, tmp_path):
     long = prose(Random(10), 40_000)
     docs = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, long, None, None, 7)]
