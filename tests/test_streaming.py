@@ -2,17 +2,27 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, read_rows, rows_of, settings_changed, without_broadcasts, write_table
+from tests.support import (
+    assert_same_rows,
+    frame,
+    page,
+    read_rows,
+    rows_of,
+    settings_changed,
+    without_broadcasts,
+    write_table,
+)
 from wagemill.errors import ConfigurationError
 from wagemill.sources.releases import Releases
 from wagemill.sources.tables import read_warehouse
-from wagemill.streaming import facts, landing, records
+from wagemill.streaming import facts, landing, records, sinks
 from wagemill.streaming.replay import catch_up, read_arrivals, replay
 from wagemill.streaming.sinks import BatchTable, MergedTable
 
@@ -75,6 +85,43 @@ def test_a_merged_table_holds_one_row_per_key_and_rewrites_only_what_a_batch_tou
         table.write(frame(spark, "key string, total bigint", []), 0)
 
 
+def _file_rows(table: BatchTable) -> list[int]:
+    return [pq.read_metadata(file).num_rows for folder in table.folders() for file in Path(folder).glob("*.parquet")]
+
+
+def test_a_growing_partition_is_merged_by_more_tasks_not_by_larger_ones(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows, (F.col("id") % 1000 == 0).cast("int"))
+    for batch_id, total in enumerate([600_000, 1_200_000]):
+        table.write(spark.range(total - 600_000, total, numPartitions=1), batch_id)
+        assert max(_file_rows(table)) <= 250_000
+        assert sum(_file_rows(table)) == table.read().distinct().count() == total
+
+
+def test_few_but_wide_rows_are_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BYTES_PER_TASK", 2**16)
+    text = F.concat(*(F.sha2((F.col("id") * 8 + piece).cast("string"), 512) for piece in range(8)))
+    table = MergedTable(spark, str(tmp_path / "wide rows"), lambda rows: rows, F.length("text"))
+    table.write(spark.range(500, numPartitions=1).withColumn("text", text), 0)
+    assert sum(_file_rows(table)) == 500 and max(_file_rows(table)) < 125
+
+
+def test_the_records_parsed_from_one_split_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    pages = [page(n, [{"Name": f"Person {n}-{row}"} for row in range(1000)], skip=1000 * n) for n in range(20)]
+    write_table(tmp_path / "inbox" / "all.parquet", "feed_pages", [*pages, page(20, "busy", status=503)])
+    combine, task_rows = landing._without_superseded, []
+
+    def counting(rows):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return combine(rows)
+
+    monkeypatch.setattr(landing, "_without_superseded", counting)
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "32k", "parquet.block.size": "32768"}):
+        catch_up(landing.land_pages(read_arrivals(spark, str(tmp_path / "inbox"), "feed_pages"), str(tmp_path)))
+    assert sum(task_rows) == landing.landed_records(spark, str(tmp_path)).read().count() == 20_000
+    assert max(task_rows) < 10_000
+    assert rows_of(landing.unsound_pages(spark, str(tmp_path)).read(), "page_id", "body") == [(20, "busy")]
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_takes_several_batches_and_every_row_once(spark, tiny_dir, tmp_path, files):
     rows = read_rows(tiny_dir, "raw_pay")

@@ -34,9 +34,15 @@ def unsound_pages(spark: SparkSession, root: str) -> AppendedTable:
     return AppendedTable(spark, f"{root}/unsound")
 
 
-def _records(parsed: DataFrame) -> DataFrame:
-    listed = F.posexplode_outer("records").alias("position", "fields")
-    return parsed.where(is_sound()).select(*PAGE, "page_id", listed).withColumn("position", F.col("position") + 1)
+def _listed(pages: DataFrame) -> DataFrame:
+    """One small row per record, and one for each page without any. Only an unsound page keeps its body."""
+    parsed = parse(pages).withColumn("body", F.when(~is_sound(), F.col("body")))
+    return parsed.select("*", F.posexplode_outer("records").alias("record_index", "record")).drop("records")
+
+
+def _records(listed: DataFrame) -> DataFrame:
+    position = (F.col("record_index") + 1).alias("position")
+    return listed.where(is_sound()).select(*PAGE, "page_id", position, F.col("record").alias("fields"))
 
 
 def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
@@ -44,9 +50,9 @@ def land_pages(pages: DataFrame, root: str) -> DataStreamWriter:
     spark = pages.sparkSession
     tables = {
         landed_records(spark, root): _records,
-        unsound_pages(spark, root): lambda parsed: parsed.where(~is_sound()).drop("records", "record_count"),
+        unsound_pages(spark, root): lambda listed: listed.where(~is_sound()).select(*pages.columns),
     }
-    return split_into(parse(pages), root, tables)
+    return split_into(_listed(pages), root, tables)
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

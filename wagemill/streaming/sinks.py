@@ -1,7 +1,11 @@
 """Parquet tables that micro-batches change exactly once, even when Spark delivers a batch twice."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import accumulate
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +14,15 @@ from pyspark.sql.types import StructType
 
 from wagemill.errors import ConfigurationError
 from wagemill.functions.money import or_zero
-from wagemill.operators.frames import checkpoint_and_measure
+from wagemill.operators.frames import estimated_bytes, staged
 from wagemill.session import run_together
 from wagemill.sources.releases import Releases
 
 # Tables that are already written depend on this number.
 PARTS_PER_YEAR = 8
+# A merge takes as many tasks as keep each one's share within about this many rows and bytes of Parquet.
+ROWS_PER_TASK = 250_000
+BYTES_PER_TASK = 64 * 2**20
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -74,14 +81,43 @@ class MergedTable(BatchTable):
         self._partition = partition
 
     def _after(self, folders: dict[str, str], batch: DataFrame, batch_id: int) -> dict[str, str]:
-        batch, seen = checkpoint_and_measure(batch, F.collect_set(self._partition).alias("parts"))
-        touched, folder = [str(part) for part in seen["parts"]], self._releases.new_folder()
+        # The batch is scanned several times, so one that comes straight from a stream is stored first.
+        batch = batch if batch.inputFiles() else staged(batch, "batch")
+        sizes, folder = self._partition_sizes(batch), self._releases.new_folder()
+        if not sizes:
+            return folders
+        touched, reader = [str(part) for part in sizes], batch.sparkSession.read.schema(batch.schema)
         if stored := [self._releases.path(folders[part]) for part in touched if part in folders]:
-            batch = batch.union(batch.sparkSession.read.schema(batch.schema).parquet(*stored))
-        merged = self._combine(batch).withColumn("part", self._partition).hint("rebalance", "part")
+            held = reader.parquet(*stored)
+            batch, sizes = batch.union(held), sizes + self._partition_sizes(held)
+        file_bytes = estimated_bytes(reader.parquet(*map(unquote, batch.inputFiles())))
+        merged = _dealt_evenly(self._combine(batch).withColumn("part", self._partition), sizes, file_bytes)
         merged.write.parquet(self._releases.path(folder), partitionBy="part")
         return folders | {part: f"{folder}/part={part}" for part in touched}
 
+    def _partition_sizes(self, rows: DataFrame) -> Counter[int]:
+        return Counter(dict(rows.groupBy(self._partition.alias("part")).count().collect()))
+
+
+def _dealt_evenly(rows: DataFrame, sizes: Counter[int], file_bytes: int) -> DataFrame:
+    """Deal rows to tasks in equal, bounded shares, given how many rows each `part` has at most.
+
+    The partitions are laid end to end and cut at equal steps, so a large one spreads over many tasks, small ones
+    share a task, and each cut adds only one file.
+    """
+
+    def of_part(numbers: list[int]) -> Column:
+        keys, values = (F.lit(listed).cast("array<long>") for listed in (list(sizes), numbers))
+        return F.map_from_arrays(keys, values)[F.col("part")]
+
+    *starts, total = accumulate(sizes.values(), initial=0)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(sizes)), ceil(total / ROWS_PER_TASK), ceil(file_bytes / BYTES_PER_TASK))
+    # Spark cannot hash a map.
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    place = of_part(starts) + F.pmod(row_hash, of_part(list(sizes.values())))
+    return rows.repartitionById(tasks, (place / ceil(total / tasks)).cast("int"))
+
 
 def by_year_and_hash(*key: str) -> Column:
     """A partition for `MergedTable`: `PARTS_PER_YEAR` for each fiscal year."""
@@ -94,15 +130,16 @@ def write_to(stream: DataFrame, root: str, table: BatchTable, mode: str = "appen
 
 
 def split_into(stream: DataFrame, root: str, tables: Mapping[BatchTable, Combine]) -> DataStreamWriter:
-    """A writer that computes each batch once, and gives every table the part that its function picks."""
+    """A writer that computes each batch once, and gives every table the part that its function picks.
+
+    The batch is kept as Parquet, which is split anew by size and read by column. A cache would hand one task all
+    that a compressed input split has grown into.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            writes = [partial(table.write, pick(batch), batch_id) for table, pick in tables.items()]
-            run_together(batch.sparkSession, *writes)
-        finally:
-            batch.unpersist()
+        rows = staged(batch, "batch")
+        writes = [partial(table.write, pick(rows), batch_id) for table, pick in tables.items()]
+        run_together(batch.sparkSession, *writes)
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", _progress(root))
 
