@@ -15,7 +15,7 @@ from wagemill.errors import (
     UnloadableRowsError,
 )
 from wagemill.operators.cleaning import FIELD_STEPS
-from wagemill.operators.constraints import enforce
+from wagemill.operators.constraints import enforce, foreign_key_report
 from wagemill.operators.wide import wide_rows
 from wagemill.plans.etl.incremental import dim_insert_missing, merge_rows, publish_staged_rows, reload_year
 from wagemill.plans.etl.load import load, load_whole_files
@@ -25,7 +25,7 @@ from wagemill.plans.quality.raw_files import header_mapping
 from wagemill.plans.quality.warehouse import check_foreign_keys, check_keys_and_nulls
 from wagemill.plans.reports.pages import outliers_page
 from wagemill.plans.reports.panels import overview_kpis
-from wagemill.schema import Warehouse
+from wagemill.schema import FOREIGN_KEYS, Warehouse
 from wagemill.sources.foreign_csv import read_clean_csv
 from wagemill.sources.headers import YEAR_ALIAS
 from wagemill.sources.raw import from_lines, read_raw_csv
@@ -179,6 +179,36 @@ def test_tables_that_break_a_rule_replace_nothing(spark, store):
     assert contents(spark, store.releases.root) == before
 
 
+def test_references_are_counted_with_null_and_repeated_keys_and_empty_tables(spark, empty_dir):
+    empty = read_warehouse(spark, empty_dir)
+    assert rows_of(foreign_key_report(empty, empty)) == [(key.name, 0, 0, 0, None) for key in FOREIGN_KEYS]
+
+    tables = empty._replace(
+        departments=frame(spark, "departments", [(1, "Fire"), (1, "Zoo"), (None, "Parks")]),
+        employees=frame(spark, "employees", [(2, "Al", 1, 1), (2, "Bo", 2, 1), (None, "Cy", None, None)]),
+        compensation=frame(spark, "compensation", [(1, 2, None), (2, 1, None), (3, 7, None), (4, None, None)]),
+    )
+    assert rows_of(foreign_key_report(tables, tables)) == [
+        ("employee_department", 2, 1, 1, 2),
+        ("employee_job_title", 2, 2, 1, 1),
+        ("fact_employee", 3, 2, 2, 1),
+        ("fact_year", 0, 0, 0, None),
+    ]
+
+
+def test_a_load_takes_null_texts_repeated_rows_and_no_rows(spark, tmp_path):
+    rows = [(3, "Al", "Fire", None, "2022", "5"), (5, None, None, None, "2021", ""), (8, "Al", None, "Vet", "2022", "")]
+    assert load(frame(spark, CLEAN_ROWS, rows * 2), str(tmp_path))["facts"] == 3
+    assert contents(spark, tmp_path)[:-1] == [
+        [(3, "Fire"), (5, "")],
+        [(3, ""), (8, "Vet")],
+        [(2021,), (2022,)],
+        [(3, "Al", 3, 3), (5, "", 5, 3), (8, "Al", 5, 8)],
+    ]
+    assert load(frame(spark, CLEAN_ROWS, []), str(tmp_path))["facts"] == 0
+    assert contents(spark, tmp_path) == [[]] * 5
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     rival = WarehouseStore(spark, store.releases.root)
     store.append(Warehouse(fiscal_years=frame(spark, "fiscal_years", [(2030,)])))
