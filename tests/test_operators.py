@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from itertools import accumulate, combinations, product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from wagemill.operators.components import connected_components
 from wagemill.operators.quantiles import linear_position, midpoint_position, quantile_columns
 from wagemill.operators.ranking import ID_BLOCKS, running_total, top_ranked, value_ranks, with_pay_rank
 from wagemill.operators.skew import lookup, with_group_figures
+from wagemill.plans.analysis import identity
 from wagemill.plans.analysis.identity import careers, similar_names
 
 
@@ -149,6 +151,42 @@ def test_similar_names_are_compared_whole_however_long(spark):
     assert rows_of(found, "id_a", "id_b") == [(0, 1), (0, 2)]
 
 
+def test_a_slip_is_found_at_every_place_of_names_of_every_length(spark):
+    slips = [
+        (name, name[:place] + typed + name[place + 1 :])
+        for name in accumulate("abcdéfgh😀jklmnopq")
+        for place in range(len(name))
+        for typed in ("", "x")
+    ]
+    employees = [(2 * job + side, name, 1, job) for job, pair in enumerate(slips) for side, name in enumerate(pair)]
+    expected = [(2 * job, 2 * job + 1, *pair, 1) for job, pair in enumerate(slips) if all(pair)]
+    assert rows_of(similar_names(frame(spark, "employees", employees))) == expected
+
+
+def test_only_names_with_a_possible_partner_are_grouped_and_paired(spark, monkeypatch):
+    grouping = Mock(wraps=with_group_figures)
+    monkeypatch.setattr(identity, "with_group_figures", grouping)
+    names = ["Doe,Jo", "Doe,Joe", "Roe,Sam", "Roe,Sam", "Poe,Al", "Moe,Christine", "Moe,Christopher"]
+    employees = [*((key, name, 1, 1) for key, name in enumerate(names)), (9, "Poe,Al", 1, 2)]
+    assert rows_of(similar_names(frame(spark, "employees", employees)), "id_a", "id_b") == [(0, 1), (2, 3)]
+    assert rows_of(grouping.call_args.args[0], "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_slip_is_found_among_thousands_of_names_that_begin_alike(spark):
+    random = Random(4)
+    names = [f"Vacant post {random.getrandbits(64):x}" for _ in range(3000)]
+    employees = [(key, name, 1, 1) for key, name in enumerate([*names, names[7] + "x"])]
+    assert rows_of(similar_names(frame(spark, "employees", employees)), "id_a", "id_b") == [(7, 3000)]
+
+
+def test_similar_names_with_nulls_and_repeated_ids(spark):
+    nameless = [(1, None, 1, 1), (2, None, 1, 1), (3, "", 1, 1), (4, "", 1, 1), (5, "A", 1, 1)]
+    null_keys = [(6, "Doe,Jo", None, 2), (7, "Doe,Joe", None, 2), (None, "Doe,Jo", None, 2)]
+    repeated = [(8, "Roe,Sam", 1, 3), (9, "Roe,Sam", 1, 3), (9, "Roe,Sam", 1, 3), (9, "Poe,Al", 1, 3)]
+    found = similar_names(frame(spark, "employees", nameless + null_keys + repeated))
+    assert rows_of(found, "id_a", "id_b", "edits") == [(None, 7, 1), (6, 7, 1), (8, 9, 0), (8, 9, 0)]
+
+
 def test_every_pair_of_a_much_repeated_name_comes_once(spark):
     employees = [(key, "Withheld" if key < 1200 else "Witheld", 1, 1) for key in range(1800)]
     pairs = similar_names(frame(spark, "employees", employees))

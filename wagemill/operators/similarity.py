similar_employee_names: leave out partnerless names first

Symptom: Finding near-equal names shuffled about twenty times the size of the employee table.
Evidence: On tenfold tables (5 MB), screening names on eight hashes each wrote 60 MB, and grouping and joining all employees wrote 32 MB, though only 8,459 of 294,170 can have a partner.
Fix: Each name is sent once by its first and once by its last letters and is screened where it lands; only employees with a possible partner are grouped and paired. Names with a very common start or end are spread over tasks and kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 473 -> 422 s, shuffle 0.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 114 MB; at 6 GB of input CPU 1389 -> 796 s, shuffle 6.42 -> 3.47 GB, spill 3.19 -> 0.00 GB, read 1.01 -> 1.46 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 405 -> 384 s, shuffle 0.91 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.24 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 336 -> 114 MB.

@@ -6,23 +6,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.operators.frames import checkpoint
+from wagemill.operators.skew import with_hot_parts
 from wagemill.session import shuffle_tasks
 
+# An even number, so that no segment straddles the middle of a text.
 _SEGMENTS = 4
+# Texts are brought together by so many of their first or last letters. No result depends on it.
+_END_LETTERS = 6
 
 
-def _with_possible_partners(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
-    """Leave out the texts that provably have no partner, which are usually most.
+def _outlined(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Repeat each row for every `outline` of its text: a hash of all that lies before and after a `segment`.
 
-    One edit touches one segment of the longer text, so partners agree before and after that segment. Each
-    text is tried as the longer and as the shorter one, and goes if it is alone in every such outline.
+    One edit touches one segment of the longer text, so partners share an outline. Each text is tried as the
+    longer and as the shorter one.
     """
     start, end = (F.expr(f"INT(longer * {cut} DIV {_SEGMENTS})") for cut in ("segment", "(segment + 1)"))
     outline = F.xxhash64(*block, "longer", "segment", F.left(text, start), F.right(text, F.col("longer") - end))
-    lonely = (
-        spellings.withColumn("longer", F.explode(F.array(F.length(text), F.length(text) + 1)))
+    return (
+        rows.withColumn("longer", F.explode(F.array(F.length(text), F.length(text) + 1)))
         .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .groupBy(outline)
+        .withColumn("outline", outline)
+    )
+
+
+def without_loners(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Leave out each `id` whose text provably is neither equal to another of its block nor one edit from it.
+
+    An edit in one half of a text leaves the other end alone. A text is therefore shuffled once by each end,
+    instead of once per outline, and the outlines are compared where it lands. Texts with a very common end
+    are all kept, so that they need not meet in one task.
+    """
+    # An end reaches no further than the middle of the longer text, which may be this one or its partner.
+    reaches = [F.least(F.floor((F.length(text) + extra) / 2), F.lit(_END_LETTERS)) for extra in (0, 1)]
+    intact = [F.xxhash64(*block, half, side(text, "reach")) for half, side in ((F.lit(0), F.right), (F.lit(1), F.left))]
+    ends = rows.withColumn("reach", F.explode(F.sequence(*reaches))).select(
+        "id", text, F.posexplode(F.array(*intact)).alias("edited_half", "end")
+    )
+    met = with_hot_parts(ends, ["end"], spread_by="id").repartition(shuffle_tasks(rows.sparkSession), "end", "part")
+    kept = (
+        _outlined(met, text, block=[])
+        .where(f"2 * segment DIV {_SEGMENTS} = edited_half")
+        .withColumn("texts", F.count("*").over(Window.partitionBy("outline", "end", "part")))
+        .where("texts > 1 OR part IS NOT NULL")
+        .select(F.col("id").alias("kept_id"))
+    )
+    return rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+
+def _with_possible_partners(spellings: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Leave out the texts that are alone in all their outlines, however many others begin or end as they do."""
+    lonely = (
+        _outlined(spellings, text, block)
+        .groupBy("outline")
         .agg(F.count("*").alias("texts"), F.min("spelling").alias("spelling"))
         .where("texts = 1")
         .groupBy("spelling")

@@ -24,6 +24,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFra
     return F.broadcast(counted.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS))
 
 
+def with_hot_parts(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Add `part`, which is null unless the key is hot. A shuffle by keys and `part` scatters only the hot keys."""
+    marked = rows.join(_hot_keys(rows, keys), list(keys), "left")
+    return marked.select(*rows.columns, F.when(F.isnotnull("_rows"), F.hash(spread_by)).alias("part"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join rows to a table that has one row per key, with key columns of the same types.
 

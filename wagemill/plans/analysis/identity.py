@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagemill.operators.components import connected_components
 from wagemill.operators.frames import checkpoint
-from wagemill.operators.similarity import one_edit_pairs
+from wagemill.operators.similarity import one_edit_pairs, without_loners
 from wagemill.operators.skew import with_group_figures
 from wagemill.session import shuffle_tasks
 from wagemill.sources.tables import read_warehouse
@@ -17,11 +17,13 @@ _HOLDERS_PER_TILE = 500
 def similar_names(employees: DataFrame) -> DataFrame:
     """Every pair of employees in one job whose non-empty names are equal or one edit apart.
 
-    Edits are sought among distinct spellings. Only then are spellings expanded to their holders, who are
-    cut into tiles, so that the many pairs of a much repeated name are written by many tasks.
+    Most employees have no name near theirs, and are left out first. Edits are sought among the distinct
+    spellings of the rest. Only then are spellings expanded to their holders, who are cut into tiles, so that
+    the many pairs of a much repeated name are written by many tasks.
     """
+    candidates = checkpoint(without_loners(employees.where(F.col("name") != ""), "name", _JOB))
     figures = {"spelling": F.min("id"), "holders": F.count("*")}
-    named = with_group_figures(employees.where(F.col("name") != ""), [*_JOB, "name"], spread_by="id", **figures)
+    named = with_group_figures(candidates, [*_JOB, "name"], spread_by="id", **figures)
     holders = checkpoint(named.withColumn("tiles", F.ceil(F.col("holders") / _HOLDERS_PER_TILE)))
     spellings = holders.where(F.col("id") == F.col("spelling"))
 
