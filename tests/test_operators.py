@@ -13,9 +13,10 @@ from tests.support import assert_same_rows, frame, money, rows_of, without_broad
 from wagemill.operators.components import connected_components
 from wagemill.operators.quantiles import linear_position, midpoint_position, quantile_columns
 from wagemill.operators.ranking import ID_BLOCKS, running_total, top_ranked, value_ranks, with_pay_rank
-from wagemill.operators.skew import lookup, with_group_figures
+from wagemill.operators.skew import lookup, with_group_figures, without_hot_keys
 from wagemill.plans.analysis import identity
 from wagemill.plans.analysis.identity import careers, similar_names
+from wagemill.plans.analysis.workforce import moves
 
 
 @pytest.fixture(autouse=True)
@@ -111,6 +112,26 @@ def test_group_figures_spread_a_hot_key(mostly_one_key):
     assert largest_task_share(found) < 0.35
 
 
+def test_a_hot_key_is_left_out_and_every_key_held_once_stays(mostly_one_key):
+    assert rows_of(without_hot_keys(mostly_one_key, ["key"]), "id") == [(row,) for row in range(90_000, 100_000)]
+
+
+def test_moves_with_a_crowded_name_nulls_and_repeated_rows(spark):
+    columns = "name string, fiscal_year int, department string, job_title string, total_comp decimal(17,2)"
+    names = ["Al", "Bo", "Withheld", "", None]
+    rows = [(name, *job) for name in names for job in [(2021, "Fire", "Clerk", 5), (2022, "Zoo", "Vet", 8)]]
+    rows += [("Al", None, "Zoo", "Chief", 1), ("Bo", 2021, "Fire", "Clerk", 5), ("Withheld", 2024, "Zoo", "Chief", 9)]
+    rows += [("Cy", 2021, None, "Clerk", 5), ("Cy", 2022, "Zoo", "Vet", None), ("Cy", 2023, "Zoo", None, 5)]
+    rows += [("Withheld", 2023, "Fire", "Clerk", 0)] * 5000
+    wide = frame(spark, f"employee_id bigint, {columns}", [(key // 2, *row) for key, row in enumerate(rows)])
+    assert rows_of(moves(wide)) == [
+        ("Al", 2022, "Fire", "Clerk", "Zoo", "Vet", "both", 3),
+        ("Cy", 2022, None, "Clerk", "Zoo", "Vet", "title", None),
+        ("Withheld", 2022, "Fire", "Clerk", "Zoo", "Vet", "both", 3),
+    ]
+    assert moves(wide.limit(0)).isEmpty()
+
+
 def test_components_of_chains_hubs_and_random_graphs(spark):
     random = Random(3)
     edges = [(node, node + 1) for node in range(-200, 200)] + [(5000, leaf) for leaf in range(1000, 3000)]

job_moves: shuffle the wide rows once, by name

Symptom: Recovering promotions and transfers shuffled over three times its input.
Evidence: On tenfold tables (31 MB), rows with their department and title texts were shuffled by name and year to count holders (38 MB), and again by name to compare years (50 MB).
Fix: One shuffle by name serves both steps. The crowded years of a placeholder name, which can give no move, are left out before it through a list of at most 4,096 keys, so they do not meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 245 -> 266 s, shuffle 1.09 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 193 -> 143 MB; at 6 GB of input CPU 694 -> 583 s, shuffle 6.44 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 772 -> 437 MB; with hot keys, at 1 GB of input CPU 283 -> 274 s, shuffle 1.08 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 193 -> 143 MB.

@@ -30,6 +30,16 @@ def with_hot_parts(rows: DataFrame, keys: Sequence[str], spread_by: str) -> Data
     return marked.select(*rows.columns, F.when(F.isnotnull("_rows"), F.hash(spread_by)).alias("part"))
 
 
+def without_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the most repeated keys without shuffling the rows, for a job that wants only keys held once.
+
+    A hot key whose rows differ in any column repeats even within a single salt, so only that one is counted.
+    A key held once is never left out. Other repeats may stay, and the caller must still rule them out.
+    """
+    repeated = rows.where(salt(*rows.columns) == 0).groupBy(*keys).count().where("count > 1")
+    return rows.join(F.broadcast(repeated.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)), list(keys), "left_anti")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join rows to a table that has one row per key, with key columns of the same types.
 
